@@ -62,13 +62,15 @@ def parse_entries(
     file_col: str = "source_file",
     pattern: str = HEADER,
     groups: Mapping[str, int] = HEADER_GROUPS,
+    header_flag: bool = False,
 ) -> DataFrame:
     """Split each row's log text into entries and parse their headers.
 
     ``texts`` has one row per log object: its path in ``file_col`` and its whole text in
     ``text_col``. The result has one row per entry with the columns of ``schemas.ENTRIES``;
     ``entry_index`` is the entry's 0-based position in its file. Identical texts under two
-    paths give their entries twice.
+    paths give their entries twice. With ``header_flag`` a column ``header_matched`` tells
+    whether the entry's first line started with a timestamp.
     """
     chunks = F.filter(
         F.split(normalise_newlines(F.col(text_col)), ENTRY_SPLIT, -1), lambda c: has_text(c)
@@ -77,8 +79,10 @@ def parse_entries(
         F.col(file_col).alias("source_file"),
         F.posexplode(chunks).alias("entry_index", "chunk"),
     )
+    flag = [F.col("chunk").rlike(pattern).alias("header_matched")] if header_flag else []
     return exploded.select(
         *header_columns(F.col("chunk"), pattern, groups),
         "source_file",
         F.col("entry_index").cast("int"),
-    ).select(*ENTRY_COLUMNS)
+        *flag,
+    ).select(*ENTRY_COLUMNS, *(["header_matched"] if header_flag else []))
