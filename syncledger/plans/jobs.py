@@ -248,3 +248,164 @@ def run_approx_loss_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_top_error_reasons(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_error_reasons(_logs(spark, root).errors)
+
+
+# Whole jobs that write several tables
+
+REPORT_NAMES = ("balance_sync_report", "errors_over_time", "top_error_reasons", "loss_by_currency")
+
+
+def relevant_entries(entries: DataFrame) -> DataFrame:
+    """Entries that any report reads: transactions under either rule set, and errors."""
+    from syncledger.operators.extract import is_error, transaction_fields
+
+    msg = F.col("message")
+    keep = (
+        msg.rlike(transaction_fields("parity")["transaction_id"])
+        | msg.rlike(transaction_fields("exact")["transaction_id"])
+        | is_error()
+    )
+    return entries.where(keep)
+
+
+def run_reports(spark: SparkSession, root: str, output_dir: str | None = None, mode: str = "parity") -> DataFrame:
+    """The whole job: parse the gzipped log objects, link and write the four reports and the
+    chart data to ``output_dir`` (replacing earlier output); returns (report, rows).
+
+    When no entry was parsed nothing is written and no rows are returned. Entries are parsed
+    once: the ones the reports read are checkpointed to the shared folder and reused.
+    """
+    from syncledger.session import shared_dir
+
+    logs = _logs(spark, root)
+    out = (output_dir or table_dir(spark, "reports")).rstrip("/")
+    empty = spark.createDataFrame([], "report string, rows bigint")
+    if logs.entries.isEmpty():
+        return empty
+    shared_dir(spark)
+    parsed = LogSet(relevant_entries(logs.entries).checkpoint(eager=True))
+    suffix = "" if mode == "parity" else "_exact"
+    tx = parsed.transactions(mode)
+    balance = write_and_read(
+        reports.balance_sync_report(tx, parsed.sync_errors(mode), mode), f"{out}/balance_sync_report{suffix}"
+    )
+    monthly = write_and_read(reports.errors_over_time(parsed.errors), f"{out}/errors_over_time")
+    reasons = write_and_read(
+        reports.top_error_reasons(parsed.errors, tx, mode), f"{out}/top_error_reasons{suffix}"
+    )
+    losses = write_and_read(reports.loss_by_currency(balance), f"{out}/loss_by_currency{suffix}")
+    write_and_read(reports.report_chart_data(monthly, reasons, losses), f"{out}/report_chart_data{suffix}")
+    counts = [
+        table.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+        for name, table in zip(REPORT_NAMES, (balance, monthly, reasons, losses))
+    ]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+PARSED_TABLES = ("entries", "transactions", "errors", "sync_errors")
+
+
+def run_write_parsed_tables(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Write entries, transactions, errors and sync errors (exact rules) as tables partitioned
+    by the UTC day of their time, replacing earlier output; returns rows per table and day.
+
+    The entries are parsed once; the other three tables are extracted from the stored entries.
+    """
+    logs = _logs(spark, root)
+    out = (output_dir or table_dir(spark, "parsed")).rstrip("/")
+
+    def with_day(df: DataFrame) -> DataFrame:
+        return df.withColumn("day", F.to_date("time"))
+
+    entries = write_and_read(with_day(logs.entries), f"{out}/entries", ["day"]).drop("day")
+    stored = LogSet(entries)
+    tables = {
+        "entries": entries,
+        "transactions": stored.transactions("exact"),
+        "errors": stored.errors,
+        "sync_errors": stored.sync_errors("exact"),
+    }
+    results = []
+    for name in PARSED_TABLES:
+        table = tables[name] if name == "entries" else write_and_read(with_day(tables[name]), f"{out}/{name}", ["day"]).drop("day")
+        results.append(
+            spark.read.parquet(f"{out}/{name}").groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("table_name"), "day", "rows")
+        )
+    result = results[0]
+    for r in results[1:]:
+        result = result.unionByName(r)
+    return result
+
+
+def run_export_log_folder_round_trip(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Write each log object's entries back as a gzipped text file in the entry grammar, parse
+    the files again and compare: per object, entries, entries equal in all ten columns, ok."""
+    from syncledger.operators.render import entry_text
+    from syncledger.schemas import ENTRY_COLUMNS
+    from syncledger.session import run_dir
+
+    use_utc(spark)
+    out = (output_dir or run_dir(spark, "export")).rstrip("/")
+    objects = spread(log_objects_from_table(load_table(spark, root, "log_files")))
+    flagged = parse_entries(objects, header_flag=True)
+    first = write_and_read(flagged, f"{out}/first_parse")
+    texts = entry_text(first)
+    # one gzipped file per object, its entries in order: an object is one file, as delivered
+    (
+        texts.repartition("source_file")
+        .sortWithinPartitions("source_file", "entry_index")
+        .select("source_file", "text")
+        .write.mode("overwrite")
+        .partitionBy("source_file")
+        .option("compression", "gzip")
+        .text(f"{out}/logs")
+    )
+    again = parse_entries(
+        spark.read.option("basePath", f"{out}/logs").text(f"{out}/logs", wholetext=True)
+        .select(F.col("source_file").cast("string"), F.col("value").alias("text"))
+    )
+    a, b = first.select(*ENTRY_COLUMNS).alias("a"), again.alias("b")
+    same = F.lit(True)
+    for c in ENTRY_COLUMNS:
+        same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    compared = a.join(
+        b, (F.col("a.source_file") == F.col("b.source_file")) & (F.col("a.entry_index") == F.col("b.entry_index")), "left"
+    ).select(F.col("a.source_file").alias("source_file"), same.alias("same"))
+    per_object = compared.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("entries"), F.count(F.when(F.col("same"), F.lit(1))).alias("same")
+    )
+    return objects.select("source_file").join(per_object, "source_file", "left").select(
+        "source_file",
+        F.coalesce("entries", F.lit(0)).cast("long").alias("entries"),
+        F.coalesce("same", F.lit(0)).cast("long").alias("same"),
+        (F.coalesce("entries", F.lit(0)) == F.coalesce("same", F.lit(0))).alias("ok"),
+    )
+
+
+# A caller-supplied header grammar: the application line's second timestamp is read as the
+# secondary time instead of the category. Groups: time, secondary_time, category, req_id,
+# ver, secondary_req_id, level.
+APPLICATION_HEADER = (
+    r"(?U)^(\d{4}-\d{2}-\d{2}T[0-9:.]+Z)"
+    r"(?:\s+(?:(\d{4}-\d{2}-\d{2}T[0-9:.]+Z)|(\S+)))?"
+    r"(?:\s+RequestId:\s*([\w-]+))?"
+    r"(?:\s+Version:\s*(\S+))?"
+    r"(?:\t([\w-]+))?"
+    r"(?:\t(\w+))?"
+)
+APPLICATION_HEADER_GROUPS = {
+    "time": 1, "secondary_time": 2, "category": 3, "req_id": 4, "ver": 5, "secondary_req_id": 6, "level": 7,
+}
+
+
+def run_custom_header_parse(
+    spark: SparkSession, root: str, pattern: str = APPLICATION_HEADER, groups: dict | None = None
+) -> DataFrame:
+    """Entries of the gzipped log objects parsed with a caller-supplied header grammar."""
+    use_utc(spark)
+    objects = spread(log_objects_from_table(load_table(spark, root, "log_files")))
+    return parse_entries(objects, pattern=pattern, groups=groups or APPLICATION_HEADER_GROUPS)
