@@ -41,12 +41,12 @@ def transaction_fields(mode: str) -> dict[str, str]:
     return {name: "(?U)" + p for name, p in fields.items()}
 
 
-def extract_transactions(entries: DataFrame, mode: str = "parity") -> DataFrame:
+def extract_transactions(entries: DataFrame, mode: str = "parity", keep: tuple[str, ...] = ()) -> DataFrame:
     """One transaction per entry whose message carries a transaction id.
 
     Every field is the first match of its pattern in the message, NULL when absent; an entry
     with two transaction dumps still gives one row. ``request_id`` is the entry's
-    ``secondary_req_id`` and ``time`` its time.
+    ``secondary_req_id`` and ``time`` its time. Entry columns named in ``keep`` are carried along.
     """
     fields = transaction_fields(mode)
     msg = F.col("message")
@@ -66,8 +66,9 @@ def extract_transactions(entries: DataFrame, mode: str = "parity") -> DataFrame:
             "time",
             "source_file",
             "entry_index",
+            *keep,
         )
-        .select(*TRANSACTION_OUTPUT)
+        .select(*TRANSACTION_OUTPUT, *keep)
     )
 
 
