@@ -409,3 +409,45 @@ def run_custom_header_parse(
     use_utc(spark)
     objects = spread(log_objects_from_table(load_table(spark, root, "log_files")))
     return parse_entries(objects, pattern=pattern, groups=groups or APPLICATION_HEADER_GROUPS)
+
+
+# Models
+
+
+def run_error_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    from syncledger.plans import models
+
+    return models.hourly_error_model(_logs(spark, root).errors)
+
+
+def run_user_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    from syncledger.plans import models
+
+    logs = _logs(spark, root)
+    return models.user_anomaly_scores(logs.transactions("exact"), logs.sync_errors("exact"))
+
+
+def run_error_message_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from syncledger.plans import models
+
+    return models.error_message_clusters(_logs(spark, root).errors)
+
+
+def run_balance_chain_reconstruction(spark: SparkSession, root: str) -> DataFrame:
+    from syncledger.plans import models
+
+    return models.balance_chains(_logs(spark, root).transactions("exact"))
+
+
+def run_incremental_file_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the log objects into a new entries table, then run again: the second run finds
+    nothing new, so the table holds every entry once."""
+    from syncledger.session import run_dir
+    from syncledger.streaming.incremental import ingest_new_objects
+
+    use_utc(spark)
+    base = run_dir(spark, "incremental")
+    objects = load_table(spark, root, "log_files")
+    ingest_new_objects(objects, f"{base}/entries", f"{base}/manifest")
+    ingest_new_objects(objects, f"{base}/entries", f"{base}/manifest")
+    return spark.read.parquet(f"{base}/entries")
