@@ -35,8 +35,15 @@ def run_parse_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_read_log_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The batch entry job: entries of the gzipped log objects, stored as the entries table."""
-    return write_and_read(_logs(spark, root).entries, table_dir(spark, "entries"))
+    """The batch entry job: entries of the gzipped log objects, stored as the entries table.
+
+    Objects whose text is not readable are skipped and listed in the ``unreadable_objects`` table.
+    """
+    from syncledger.sources.log_objects import unreadable_objects
+
+    logs = _logs(spark, root)
+    write_and_read(unreadable_objects(load_table(spark, root, "log_files")), table_dir(spark, "unreadable_objects"))
+    return write_and_read(logs.entries, table_dir(spark, "entries"))
 
 
 def run_parse_log_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +54,7 @@ def run_parse_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def run_entries_per_file(spark: SparkSession, root: str) -> DataFrame:
     logs = _logs(spark, root)
-    objects = log_objects_from_table(load_table(spark, root, "log_files"))
+    objects = load_table(spark, root, "log_files").where(F.col("source_file").endswith(".gz"))
     return quality.entries_per_file(objects, logs.entries)
 
 
@@ -305,7 +312,7 @@ def run_reports(spark: SparkSession, root: str, output_dir: str | None = None, m
     return result
 
 
-PARSED_TABLES = ("entries", "transactions", "errors", "sync_errors")
+PARSED_TABLES = ("read_log_folder", "extract_transactions_exact", "extract_errors", "extract_sync_errors_exact")
 
 
 def run_write_parsed_tables(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
@@ -320,17 +327,17 @@ def run_write_parsed_tables(spark: SparkSession, root: str, output_dir: str | No
     def with_day(df: DataFrame) -> DataFrame:
         return df.withColumn("day", F.to_date("time"))
 
-    entries = write_and_read(with_day(logs.entries), f"{out}/entries", ["day"]).drop("day")
+    entries = write_and_read(with_day(logs.entries), f"{out}/read_log_folder", ["day"]).drop("day")
     stored = LogSet(entries)
     tables = {
-        "entries": entries,
-        "transactions": stored.transactions("exact"),
-        "errors": stored.errors,
-        "sync_errors": stored.sync_errors("exact"),
+        "extract_transactions_exact": stored.transactions("exact"),
+        "extract_errors": stored.errors,
+        "extract_sync_errors_exact": stored.sync_errors("exact"),
     }
     results = []
     for name in PARSED_TABLES:
-        table = tables[name] if name == "entries" else write_and_read(with_day(tables[name]), f"{out}/{name}", ["day"]).drop("day")
+        if name in tables:
+            write_and_read(with_day(tables[name]), f"{out}/{name}", ["day"])
         results.append(
             spark.read.parquet(f"{out}/{name}").groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("table_name"), "day", "rows")
