@@ -43,24 +43,35 @@ def entries_from_lines(
         "source_file", "line_no",
         F.posexplode(F.split(F.regexp_replace("line", r"\r\z", ""), "\r", -1)).alias("piece", "text"),
     )
-    opens = F.col("text").rlike(ENTRY_START)
+    pieces = pieces.withColumn("_opens", F.col("text").rlike(ENTRY_START).cast("int"))
+    position = F.struct("line_no", "piece")
     numbered = running(
-        pieces.withColumn("_opens", opens.cast("int")),
+        pieces,
         ["source_file"],
-        F.struct("line_no", "piece"),
+        position,
         block_segments("line_no", lines_per_block),
         {"chunk": ("sum", F.col("_opens"))},
     ).withColumn("chunk", F.coalesce("chunk", F.lit(0)))
-
-    per_file = numbered.groupBy("source_file").agg(
-        F.max("chunk").alias("last_chunk"),
-        F.max(F.when((F.col("chunk") == 0) & has_text(F.col("text")), F.lit(1))).alias("lead"),
+    # per file, from the lines themselves: how many entries start, and whether text comes
+    # before the first of them (then that text is an entry too)
+    per_file = pieces.groupBy("source_file").agg(
+        F.sum("_opens").alias("last_chunk"),
+        F.min(F.when(F.col("_opens") == 1, position)).alias("_first_open"),
+        F.min(F.when(has_text(F.col("text")), position)).alias("_first_text"),
+    ).select(
+        "source_file",
+        "last_chunk",
+        F.when(
+            F.col("_first_text").isNotNull()
+            & (F.col("_first_open").isNull() | (F.col("_first_text") < F.col("_first_open"))),
+            F.lit(1),
+        ).alias("lead"),
     )
     chunks = numbered.groupBy("source_file", "chunk").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "piece", "text"))).alias("parts")
     )
-    texts = chunks.join(per_file, "source_file").where((F.col("chunk") > 0) | (F.col("lead") == 1))
     body = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
+    texts = chunks.join(per_file, "source_file").where((F.col("chunk") > 0) | (F.col("lead") == 1))
     # every entry but the file's last is followed by a line feed in the file's text
     chunk_text = F.when(F.col("chunk") == F.col("last_chunk"), body).otherwise(F.concat(body, F.lit("\n")))
     entry_index = F.col("chunk") - 1 + F.coalesce(F.col("lead"), F.lit(0))
