@@ -41,6 +41,25 @@ def transaction_fields(mode: str) -> dict[str, str]:
     return {name: "(?U)" + p for name, p in fields.items()}
 
 
+def transaction_values(mode: str) -> dict[str, object]:
+    """Column expressions of the transaction fields, read from an entry's message."""
+    msg = F.col("message")
+    values = {}
+    for name, pattern in transaction_fields(mode).items():
+        value = first_match(msg, pattern)
+        if name in NUMBER_FIELDS:
+            value = money(value)
+        elif name == "update_payment_balance":
+            value = value == F.lit("true")
+        values[name] = value
+    return values
+
+
+def is_transaction(mode: str):
+    """The entry's message carries a transaction id."""
+    return F.col("message").rlike(transaction_fields(mode)["transaction_id"])
+
+
 def extract_transactions(entries: DataFrame, mode: str = "parity", keep: tuple[str, ...] = ()) -> DataFrame:
     """One transaction per entry whose message carries a transaction id.
 
@@ -48,18 +67,9 @@ def extract_transactions(entries: DataFrame, mode: str = "parity", keep: tuple[s
     with two transaction dumps still gives one row. ``request_id`` is the entry's
     ``secondary_req_id`` and ``time`` its time. Entry columns named in ``keep`` are carried along.
     """
-    fields = transaction_fields(mode)
-    msg = F.col("message")
-    cols = []
-    for name, pattern in fields.items():
-        value = first_match(msg, pattern)
-        if name in NUMBER_FIELDS:
-            value = money(value)
-        elif name == "update_payment_balance":
-            value = value == F.lit("true")
-        cols.append(value.alias(name))
+    cols = [value.alias(name) for name, value in transaction_values(mode).items()]
     return (
-        entries.where(msg.rlike(fields["transaction_id"]))
+        entries.where(is_transaction(mode))
         .select(
             *cols,
             F.col("secondary_req_id").alias("request_id"),
@@ -114,3 +124,69 @@ def extract_sync_errors(errors: DataFrame, mode: str = "parity") -> DataFrame:
             "entry_index",
         )
     )
+
+
+RECORD_FIELDS = ("kind", "request_id", "user_id", "currency", "type", "action", "amount", "time", "source_file", "entry_index")
+
+
+def link_records(entries: DataFrame, mode: str = "parity", kinds: str = "tes") -> DataFrame:
+    """Transactions (``t``), errors (``e``) and sync errors (``s``) of the entries as one table
+    of tagged records, made in a single pass over the entries.
+
+    Each record has ``RECORD_FIELDS``; fields a kind does not have are NULL. An entry can give
+    several records (a transaction dump inside an error message is both). The reports that
+    link transactions to errors aggregate these records instead of joining separate tables.
+    """
+    msg = F.col("message")
+    request = F.col("secondary_req_id")
+    nothing = F.lit(None).cast("string")
+    options = []
+    if "t" in kinds:
+        tx = transaction_values(mode)
+        options.append(F.when(is_transaction(mode), F.struct(
+            F.lit("t").alias("kind"), request.alias("request_id"), tx["user_id"].alias("user_id"),
+            tx["currency"].alias("currency"), tx["type"].alias("type"), tx["action"].alias("action"),
+            tx["amount"].alias("amount"),
+        )))
+    if "e" in kinds:
+        options.append(F.when(is_error(), F.struct(
+            F.lit("e").alias("kind"), request.alias("request_id"), nothing.alias("user_id"),
+            nothing.alias("currency"), nothing.alias("type"), nothing.alias("action"),
+            F.lit(None).cast("decimal(20,6)").alias("amount"),
+        )))
+    if "s" in kinds:
+        pattern = sync_error_pattern(mode)
+        whole = F.regexp_substr(msg, F.lit(pattern))
+        options.append(F.when(is_error() & whole.isNotNull(), F.struct(
+            F.lit("s").alias("kind"), request.alias("request_id"), F.regexp_extract(whole, pattern, 1).alias("user_id"),
+            nothing.alias("currency"), nothing.alias("type"), nothing.alias("action"),
+            F.lit(None).cast("decimal(20,6)").alias("amount"),
+        )))
+    return entries.select(
+        F.explode(F.array_compact(F.array(*options))).alias("r"), "time", "source_file", "entry_index"
+    ).select("r.*", "time", "source_file", "entry_index")
+
+
+def records_of(transactions: DataFrame | None = None, errors: DataFrame | None = None,
+               sync_errors: DataFrame | None = None) -> DataFrame:
+    """Tagged records from already extracted tables (see ``link_records``)."""
+    nothing = F.lit(None).cast("string")
+    parts = []
+    if transactions is not None:
+        parts.append(transactions.select(
+            F.lit("t").alias("kind"), "request_id", "user_id", "currency", "type", "action", "amount",
+            "time", "source_file", "entry_index"))
+    if errors is not None:
+        parts.append(errors.select(
+            F.lit("e").alias("kind"), "request_id", nothing.alias("user_id"), nothing.alias("currency"),
+            nothing.alias("type"), nothing.alias("action"), F.lit(None).cast("decimal(20,6)").alias("amount"),
+            "time", "source_file", "entry_index"))
+    if sync_errors is not None:
+        parts.append(sync_errors.select(
+            F.lit("s").alias("kind"), "request_id", "user_id", nothing.alias("currency"), nothing.alias("type"),
+            nothing.alias("action"), F.lit(None).cast("decimal(20,6)").alias("amount"),
+            "time", "source_file", "entry_index"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from syncledger.functions.columns import month_label, or_zero, order_key, py_strip
 from syncledger.functions.patterns import SYNC_ERROR_EXACT
+from syncledger.operators.extract import records_of
 from syncledger.operators.ordered import running, time_segments
 from syncledger.plans.reports import UNKNOWN, monthly_counts
 
@@ -170,15 +171,20 @@ def transaction_sync_links(transactions: DataFrame, sync_errors: DataFrame) -> D
 def error_transaction_fanout(errors: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per request with errors (NULL is one request): errors, transactions with an action, and
     their product, the pairs that inflate parity reason counts."""
-    e = errors.groupBy("request_id").agg(F.count(F.lit(1)).alias("errors"))
-    t = (
-        transactions.where(F.col("action").isNotNull())
-        .groupBy(F.col("request_id").alias("t_request"))
-        .agg(F.count(F.lit(1)).alias("transactions"))
-    )
-    return e.join(t, F.col("request_id").eqNullSafe(F.col("t_request")), "left").select(
-        "request_id", "errors", F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"),
-        (F.col("errors") * F.coalesce("transactions", F.lit(0))).cast("long").alias("pairs"),
+    return error_transaction_fanout_from_records(records_of(transactions=transactions, errors=errors))
+
+
+def error_transaction_fanout_from_records(records: DataFrame) -> DataFrame:
+    """``error_transaction_fanout`` from tagged records: one aggregation per request, no join."""
+    is_t, is_e = F.col("kind") == "t", F.col("kind") == "e"
+    return (
+        records.groupBy("request_id")
+        .agg(
+            F.count(F.when(is_e, F.lit(1))).alias("errors"),
+            F.count(F.when(is_t & F.col("action").isNotNull(), F.lit(1))).alias("transactions"),
+        )
+        .where(F.col("errors") > 0)
+        .select("request_id", "errors", "transactions", (F.col("errors") * F.col("transactions")).alias("pairs"))
     )
 
 

@@ -123,7 +123,7 @@ def run_validate_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balance_sync(logs: LogSet, mode: str) -> DataFrame:
-    return reports.balance_sync_report(logs.transactions(mode), logs.sync_errors(mode), mode)
+    return reports.balance_sync_from_records(logs.records(mode, "ts"), mode)
 
 
 def run_balance_sync_report(spark: SparkSession, root: str) -> DataFrame:
@@ -147,14 +147,14 @@ def run_sync_errors_over_time(spark: SparkSession, root: str) -> DataFrame:
 
 def run_top_error_reasons(spark: SparkSession, root: str) -> DataFrame:
     logs = _logs(spark, root)
-    reasons = reports.top_error_reasons(logs.errors, logs.transactions("parity"), "parity")
+    reasons = reports.top_error_reasons_from_records(logs.records("parity", "te"), "parity")
     stored = write_and_read(reasons, table_dir(spark, "top_error_reasons"))
     return stored.orderBy(F.desc("error_count"), "action")
 
 
 def run_top_error_reasons_exact(spark: SparkSession, root: str) -> DataFrame:
     logs = _logs(spark, root)
-    return reports.top_error_reasons(logs.errors, logs.transactions("exact"), "exact")
+    return reports.top_error_reasons_from_records(logs.records("exact", "te"), "exact")
 
 
 def run_loss_by_currency(spark: SparkSession, root: str) -> DataFrame:
@@ -168,11 +168,10 @@ def run_loss_by_currency_exact(spark: SparkSession, root: str) -> DataFrame:
 
 def run_report_chart_data(spark: SparkSession, root: str) -> DataFrame:
     logs = _logs(spark, root)
-    tx = logs.transactions("parity")
     return reports.report_chart_data(
         reports.errors_over_time(logs.errors),
-        reports.top_error_reasons(logs.errors, tx, "parity"),
-        reports.loss_by_currency(reports.balance_sync_report(tx, logs.sync_errors("parity"), "parity")),
+        reports.top_error_reasons_from_records(logs.records("parity", "te"), "parity"),
+        reports.loss_by_currency(balance_sync(logs, "parity")),
     )
 
 
@@ -211,7 +210,7 @@ def run_transaction_sync_links(spark: SparkSession, root: str) -> DataFrame:
 
 def run_error_transaction_fanout(spark: SparkSession, root: str) -> DataFrame:
     logs = _logs(spark, root)
-    return insights.error_transaction_fanout(logs.errors, logs.transactions("parity"))
+    return insights.error_transaction_fanout_from_records(logs.records("parity", "te"))
 
 
 def run_user_transaction_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -292,14 +291,10 @@ def run_reports(spark: SparkSession, root: str, output_dir: str | None = None, m
     shared_dir(spark)
     parsed = LogSet(relevant_entries(logs.entries).checkpoint(eager=True))
     suffix = "" if mode == "parity" else "_exact"
-    tx = parsed.transactions(mode)
-    balance = write_and_read(
-        reports.balance_sync_report(tx, parsed.sync_errors(mode), mode), f"{out}/balance_sync_report{suffix}"
-    )
+    records = parsed.records(mode)
+    balance = write_and_read(reports.balance_sync_from_records(records, mode), f"{out}/balance_sync_report{suffix}")
     monthly = write_and_read(reports.errors_over_time(parsed.errors), f"{out}/errors_over_time")
-    reasons = write_and_read(
-        reports.top_error_reasons(parsed.errors, tx, mode), f"{out}/top_error_reasons{suffix}"
-    )
+    reasons = write_and_read(reports.top_error_reasons_from_records(records, mode), f"{out}/top_error_reasons{suffix}")
     losses = write_and_read(reports.loss_by_currency(balance), f"{out}/loss_by_currency{suffix}")
     write_and_read(reports.report_chart_data(monthly, reasons, losses), f"{out}/report_chart_data{suffix}")
     counts = [

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from syncledger.operators.entries import parse_entries
-from syncledger.operators.extract import extract_errors, extract_sync_errors, extract_transactions
+from syncledger.operators.extract import extract_errors, extract_sync_errors, extract_transactions, link_records
 from syncledger.sources.log_objects import load_table, log_objects_from_table
 
 
@@ -48,3 +48,7 @@ class LogSet:
 
     def sync_errors(self, mode: str = "parity") -> DataFrame:
         return extract_sync_errors(self.errors, mode)
+
+    def records(self, mode: str = "parity", kinds: str = "tes") -> DataFrame:
+        """Transactions, errors and sync errors as tagged records, in one pass over the entries."""
+        return link_records(self.entries, mode, kinds)

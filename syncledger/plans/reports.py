@@ -15,14 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncledger.functions.columns import month_label, or_zero, order_key
-from syncledger.operators.extract import _check_mode
+from syncledger.operators.extract import _check_mode, records_of
 from syncledger.operators.ordered import running, time_segments
 
 UNKNOWN = "UNKNOWN"
 
 
-def _loss(type_name: str, amount) -> F.Column:
-    return or_zero(F.sum(F.when(F.col("type") == type_name, amount))).cast("decimal(30,6)")
+def _keyed(value) -> F.Column:
+    """The entry order key with ``value`` appended as a last field."""
+    return F.struct(
+        F.col("time").isNull().alias("time_missing"), "time", "source_file", "entry_index", value.alias("value")
+    )
+
+
+def _sum_money(c) -> F.Column:
+    return or_zero(F.sum(c)).cast("decimal(30,6)")
 
 
 def balance_sync_report(transactions: DataFrame, sync_errors: DataFrame, mode: str = "parity") -> DataFrame:
@@ -31,48 +38,73 @@ def balance_sync_report(transactions: DataFrame, sync_errors: DataFrame, mode: s
 
     ``transactions`` and ``sync_errors`` must come from the same rule set as ``mode``.
     """
+    return balance_sync_from_records(records_of(transactions=transactions, sync_errors=sync_errors), mode)
+
+
+def balance_sync_from_records(records: DataFrame, mode: str = "parity") -> DataFrame:
+    """The balance-sync report from tagged records (``t`` transactions, ``s`` sync errors).
+
+    No join: records are counted per (request, user) first, then per user. In ``parity`` a
+    transaction is linked to every sync error of its request and user (NULL requests match
+    each other), so a key with m transactions and n errors adds m x n links and n times each
+    loss. In ``exact`` a transaction of a key with a sync error and a request is linked once,
+    and rows are per user and the transaction's currency.
+    """
     _check_mode(mode)
-    tx = transactions.where(F.col("user_id").isNotNull())
+    r = records.where(F.col("kind").isin("t", "s") & F.col("user_id").isNotNull())
+    is_t, is_s = F.col("kind") == "t", F.col("kind") == "s"
     if mode == "parity":
-        per_key = sync_errors.groupBy("request_id", "user_id").agg(
-            F.count(F.lit(1)).alias("errors"), F.min("time").alias("error_time")
-        )
-        links = tx.alias("t").join(
-            per_key.alias("s"),
-            F.col("t.request_id").eqNullSafe(F.col("s.request_id")) & (F.col("t.user_id") == F.col("s.user_id")),
-        ).select("t.user_id", "t.type", "t.amount", "s.errors", "s.error_time")
-        linked = links.groupBy("user_id").agg(
-            F.sum("errors").alias("total_error_transactions"),
-            _loss("DEBIT", F.col("amount") * F.col("errors")).alias("total_debit_loss"),
-            _loss("CREDIT", F.col("amount") * F.col("errors")).alias("total_credit_loss"),
-            F.min("error_time").alias("first_error_time"),
+        per_key = r.groupBy("request_id", "user_id").agg(
+            F.count(F.when(is_t, F.lit(1))).alias("n_tx"),
+            F.count(F.when(is_s, F.lit(1))).alias("n_err"),
+            F.sum(F.when(is_t & (F.col("type") == "DEBIT"), F.col("amount"))).alias("debit"),
+            F.sum(F.when(is_t & (F.col("type") == "CREDIT"), F.col("amount"))).alias("credit"),
+            F.min(F.when(is_s, F.col("time"))).alias("err_time"),
+            # the first currency in entry order: the least order key, with the currency as its
+            # last field (order keys are unique, so the currency never decides the order)
+            F.min(F.when(is_t & F.col("currency").isNotNull(), _keyed(F.col("currency")))).alias("cur_key"),
         )
-        per_user = tx.groupBy("user_id").agg(
-            F.count(F.lit(1)).alias("total_transactions"),
-            F.coalesce(
-                F.min_by("currency", F.when(F.col("currency").isNotNull(), order_key())), F.lit("0")
-            ).alias("currency"),
-        )
-        keys = ["user_id"]
+        linked = F.col("n_tx") * F.col("n_err")
+        report = per_key.groupBy("user_id").agg(
+            F.sum("n_tx").alias("total_transactions"),
+            F.sum(linked).alias("total_error_transactions"),
+            _sum_money(F.col("debit") * F.col("n_err")).alias("total_debit_loss"),
+            _sum_money(F.col("credit") * F.col("n_err")).alias("total_credit_loss"),
+            F.min(F.when(linked > 0, F.col("err_time"))).alias("first_error_time"),
+            F.min("cur_key").alias("cur_key"),
+        ).where(F.col("total_error_transactions") > 0)
+        report = report.withColumn("currency", F.coalesce(F.col("cur_key.value"), F.lit("0")))
     else:
-        per_key = (
-            sync_errors.where(F.col("request_id").isNotNull())
-            .groupBy("request_id", "user_id")
-            .agg(F.min("time").alias("error_time"))
+        cur = F.when(is_t, F.coalesce(F.col("currency"), F.lit(UNKNOWN)))
+        per_currency = r.groupBy("request_id", "user_id", cur.alias("cur")).agg(
+            F.count(F.when(is_t, F.lit(1))).alias("n_tx"),
+            F.count(F.when(is_s, F.lit(1))).alias("n_err"),
+            F.sum(F.when(is_t & (F.col("type") == "DEBIT"), F.col("amount"))).alias("debit"),
+            F.sum(F.when(is_t & (F.col("type") == "CREDIT"), F.col("amount"))).alias("credit"),
+            F.min(F.when(is_s, F.col("time"))).alias("err_time"),
+        )
+        # one row per (request, user): its transactions per currency (a handful) and its errors
+        per_key = per_currency.groupBy("request_id", "user_id").agg(
+            F.collect_list(F.when(F.col("cur").isNotNull(), F.struct("cur", "n_tx", "debit", "credit"))).alias("tx"),
+            (F.sum("n_err") > 0).alias("failed"),
+            F.min("err_time").alias("err_time"),
         )
-        tx = tx.withColumn("currency", F.coalesce("currency", F.lit(UNKNOWN)))
-        links = tx.join(per_key, ["request_id", "user_id"])
-        linked = links.groupBy("user_id", "currency").agg(
-            F.count(F.lit(1)).alias("total_error_transactions"),
-            _loss("DEBIT", F.col("amount")).alias("total_debit_loss"),
-            _loss("CREDIT", F.col("amount")).alias("total_credit_loss"),
-            F.min("error_time").alias("first_error_time"),
+        linked = F.col("failed") & F.col("request_id").isNotNull()
+        report = (
+            per_key.select("user_id", F.explode("tx").alias("t"), linked.alias("linked"), "err_time")
+            .groupBy("user_id", F.col("t.cur").alias("currency"))
+            .agg(
+                F.sum("t.n_tx").alias("total_transactions"),
+                F.sum(F.when(F.col("linked"), F.col("t.n_tx")).otherwise(F.lit(0))).alias("total_error_transactions"),
+                _sum_money(F.when(F.col("linked"), F.col("t.debit"))).alias("total_debit_loss"),
+                _sum_money(F.when(F.col("linked"), F.col("t.credit"))).alias("total_credit_loss"),
+                F.min(F.when(F.col("linked"), F.col("err_time"))).alias("first_error_time"),
+            )
+            .where(F.col("total_error_transactions") > 0)
         )
-        per_user = tx.groupBy("user_id", "currency").agg(F.count(F.lit(1)).alias("total_transactions"))
-        keys = ["user_id", "currency"]
-    return per_user.join(linked, keys).select(
+    return report.select(
         "user_id",
-        "total_transactions",
+        F.col("total_transactions").cast("long"),
         "currency",
         F.col("total_error_transactions").cast("long"),
         "total_debit_loss",
@@ -103,26 +135,34 @@ def top_error_reasons(errors: DataFrame, transactions: DataFrame, mode: str = "p
     other) and leaves out errors without an action. ``exact`` counts each error once, under
     the action of the latest transaction of its request not after it, or ``UNKNOWN``.
     """
+    return top_error_reasons_from_records(records_of(transactions=transactions, errors=errors), mode)
+
+
+def top_error_reasons_from_records(records: DataFrame, mode: str = "parity") -> DataFrame:
+    """``top_error_reasons`` from tagged records (``t`` transactions, ``e`` errors).
+
+    Parity pairs are counted without forming them: per request, errors x transactions of
+    each action (a request has a handful of actions), summed per action.
+    """
     _check_mode(mode)
+    is_t, is_e = F.col("kind") == "t", F.col("kind") == "e"
     if mode == "parity":
-        per_request = errors.groupBy("request_id").agg(F.count(F.lit(1)).alias("errors"))
-        per_action = (
-            transactions.where(F.col("action").isNotNull())
-            .groupBy("request_id", "action")
-            .agg(F.count(F.lit(1)).alias("transactions"))
+        r = records.where(is_e | (is_t & F.col("action").isNotNull()))
+        per_action = r.groupBy("request_id", F.when(is_t, F.col("action")).alias("tag")).agg(
+            F.count(F.when(is_e, F.lit(1))).alias("n_e"), F.count(F.when(is_t, F.lit(1))).alias("n_t")
         )
-        counted = (
-            per_request.alias("e")
-            .join(per_action.alias("t"), F.col("e.request_id").eqNullSafe(F.col("t.request_id")))
-            .groupBy("action")
-            .agg(F.sum(F.col("errors") * F.col("transactions")).alias("error_count"))
+        per_request = per_action.groupBy("request_id").agg(
+            F.sum("n_e").alias("n_e"),
+            F.collect_list(F.when(F.col("tag").isNotNull(), F.struct("tag", "n_t"))).alias("actions"),
         )
-    else:
         counted = (
-            action_of_errors(errors, transactions)
-            .groupBy("action")
-            .agg(F.count(F.lit(1)).alias("error_count"))
+            per_request.select("n_e", F.explode("actions").alias("a"))
+            .groupBy(F.col("a.tag").alias("action"))
+            .agg(F.sum(F.col("n_e") * F.col("a.n_t")).alias("error_count"))
+            .where(F.col("error_count") > 0)
         )
+    else:
+        counted = _error_actions(records).groupBy("action").agg(F.count(F.lit(1)).alias("error_count"))
     return counted.select("action", F.col("error_count").cast("long")).orderBy(F.desc("error_count"), "action")
 
 
@@ -133,20 +173,23 @@ def action_of_errors(errors: DataFrame, transactions: DataFrame) -> DataFrame:
     (a transaction sorts before an error of the same entry), and each error takes the last
     action seen so far. Errors without a request or a prior action get ``UNKNOWN``.
     """
-    tx = transactions.where(F.col("request_id").isNotNull() & F.col("action").isNotNull()).select(
-        "request_id", "time", "source_file", "entry_index", "action", F.lit(0).alias("_kind")
-    )
-    er = errors.select(
-        "request_id", "time", "source_file", "entry_index", F.lit(None).cast("string").alias("action"),
-        F.lit(1).alias("_kind"),
+    return _error_actions(records_of(transactions=transactions, errors=errors))
+
+
+def _error_actions(records: DataFrame) -> DataFrame:
+    is_t, is_e = F.col("kind") == "t", F.col("kind") == "e"
+    merged = records.where(
+        F.col("request_id").isNotNull() & (is_e | (is_t & F.col("action").isNotNull()))
+    ).select(
+        "request_id", "time", "source_file", "entry_index", F.when(is_t, F.col("action")).alias("action"),
+        F.when(is_t, F.lit(0)).otherwise(F.lit(1)).alias("_kind"),
     )
-    merged = tx.unionByName(er)
     order = F.struct(order_key(), F.col("_kind"))
     scanned = running(merged, ["request_id"], order, time_segments(), {"_asof": ("last", F.col("action"))})
     with_request = scanned.where(F.col("_kind") == 1).select(
         "request_id", "time", "source_file", "entry_index", F.coalesce("_asof", F.lit(UNKNOWN)).alias("action")
     )
-    without_request = errors.where(F.col("request_id").isNull()).select(
+    without_request = records.where(is_e & F.col("request_id").isNull()).select(
         "request_id", "time", "source_file", "entry_index", F.lit(UNKNOWN).alias("action")
     )
     return with_request.unionByName(without_request)
