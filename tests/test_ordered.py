@@ -56,3 +56,10 @@ def test_number_rows(spark):
     got = {r.entry_index: r.seq for r in out}
     want = {r[3]: i for i, r in enumerate(sorted(rows, key=_key), 1)}
     assert got == want
+
+
+def test_sorted_entries_come_back_in_order(spark, small_dir):
+    from syncledger.plans import jobs
+
+    seqs = [r.seq for r in jobs.run_sorted_entries(spark, small_dir).collect()]
+    assert seqs == list(range(1, len(seqs) + 1))
