@@ -129,7 +129,7 @@ def extract_sync_errors(errors: DataFrame, mode: str = "parity") -> DataFrame:
 RECORD_FIELDS = ("kind", "request_id", "user_id", "currency", "type", "action", "amount", "time", "source_file", "entry_index")
 
 
-def link_records(entries: DataFrame, mode: str = "parity", kinds: str = "tes") -> DataFrame:
+def link_records(entries: DataFrame, mode: str = "parity", kinds: str = "tes", keep: tuple[str, ...] = ()) -> DataFrame:
     """Transactions (``t``), errors (``e``) and sync errors (``s``) of the entries as one table
     of tagged records, made in a single pass over the entries.
 
@@ -163,8 +163,8 @@ def link_records(entries: DataFrame, mode: str = "parity", kinds: str = "tes") -
             F.lit(None).cast("decimal(20,6)").alias("amount"),
         )))
     return entries.select(
-        F.explode(F.array_compact(F.array(*options))).alias("r"), "time", "source_file", "entry_index"
-    ).select("r.*", "time", "source_file", "entry_index")
+        F.explode(F.array_compact(F.array(*options))).alias("r"), "time", "source_file", "entry_index", *keep
+    ).select("r.*", "time", "source_file", "entry_index", *keep)
 
 
 def records_of(transactions: DataFrame | None = None, errors: DataFrame | None = None,

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from syncledger.functions.columns import month_label
-from syncledger.operators.extract import extract_errors, extract_sync_errors, extract_transactions, is_error
-from syncledger.plans.reports import balance_sync_report
+from syncledger.operators.extract import extract_errors, extract_sync_errors, extract_transactions, is_error, link_records
+from syncledger.plans.reports import balance_sync_from_records
 from syncledger.streaming.events import EVENT_ENTRY_COLUMNS, EVENTS, event_entries
-from syncledger.streaming.tables import append_new, read_if_exists, upsert_partitions
+from syncledger.streaming.tables import append_new, read_or_empty, touched_partitions, upsert_partitions
 
 ENTRY_TABLE = (
     "time timestamp, category string, req_id string, ver string, secondary_time timestamp, "
@@ -112,9 +112,9 @@ def maintain_sync_error_windows(entries: DataFrame, table: str, checkpoint: str,
 
 def windows_report(spark: SparkSession, table: str) -> DataFrame:
     """Sync errors and distinct users per window, from the per-(window, user) table."""
-    rows = read_if_exists(spark, table)
-    if rows is None:
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, sync_errors bigint, users bigint")
+    rows = read_or_empty(
+        spark, table, "window_start timestamp, window_end timestamp, user_id string, sync_errors bigint, day date"
+    )
     return rows.groupBy("window_start", "window_end").agg(
         F.sum("sync_errors").cast("long").alias("sync_errors"), F.count(F.lit(1)).alias("users")
     )
@@ -124,45 +124,50 @@ def _bucket(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
-def maintain_balance_sync(entries: DataFrame, entry_table: str, table: str, checkpoint: str,
+def maintain_balance_sync(entries: DataFrame, records_table: str, table: str, checkpoint: str,
                           buckets: int = 64, once: bool = True) -> StreamingQuery:
     """Keep the corrected balance-sync report current as entries arrive.
 
-    A transaction and its sync error may arrive in either order and far apart, so for every
-    user seen in a micro-batch the user's rows are recomputed from the whole entries table
-    and replace the user's old rows (the table is partitioned by a hash bucket of the user).
+    A transaction and its sync error may arrive in either order and far apart. Each
+    micro-batch adds its transaction and sync-error records to ``records_table`` (bucketed by
+    user, each event's record once), then recomputes the report rows of the users it touched
+    from their buckets only, and replaces those users' rows in ``table``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        users = (
-            extract_transactions(batch, "exact").select("user_id")
-            .unionByName(extract_sync_errors(extract_errors(batch), "exact").select("user_id"))
-            .where(F.col("user_id").isNotNull()).distinct()
+        records = (
+            link_records(batch, "exact", "ts", keep=("event_id",))
+            .where(F.col("user_id").isNotNull())
+            .withColumn("bucket", _bucket("user_id", buckets))
         )
-        stored = spark.read.parquet(entry_table)
-        tx = extract_transactions(stored, "exact").join(users, "user_id", "left_semi")
-        sync = extract_sync_errors(extract_errors(stored), "exact").join(users, "user_id", "left_semi")
-        rows = balance_sync_report(tx, sync, "exact").withColumn("bucket", _bucket("user_id", buckets))
+        append_new(records, records_table, ["event_id", "kind"], "bucket")
+        users = records.select("user_id", "bucket").distinct()
+        stored = touched_partitions(records, records_table, "bucket").join(users, ["user_id", "bucket"], "left_semi")
+        rows = balance_sync_from_records(stored, "exact").withColumn("bucket", _bucket("user_id", buckets))
         upsert_partitions(rows, table, ["user_id"], "bucket")
 
     return _run(entries.writeStream.foreachBatch(write), checkpoint, once)
 
 
-def maintain_transactions(entries: DataFrame, entry_table: str, table: str, checkpoint: str,
+def maintain_transactions(entries: DataFrame, versions_table: str, table: str, checkpoint: str,
                           buckets: int = 64, once: bool = True) -> StreamingQuery:
     """Keep a table with the latest logged version of every transaction id.
 
-    For the ids seen in a micro-batch, all their versions are read from the entries table;
-    the one with the greatest (event time, event id) wins and ``occurrences`` counts them.
+    Each micro-batch adds its transaction versions to ``versions_table`` (bucketed by id,
+    each event once); for the ids it touched, the version with the greatest (event time,
+    event id) wins and ``occurrences`` counts the versions, read from their buckets only.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ids = extract_transactions(batch, "exact").where(F.col("transaction_id") != "").select("transaction_id").distinct()
-        stored = spark.read.parquet(entry_table)
-        versions = extract_transactions(stored, "exact", keep=("event_id",)).join(ids, "transaction_id", "left_semi")
-        latest = versions.groupBy("transaction_id").agg(
+        versions = (
+            extract_transactions(batch, "exact", keep=("event_id",))
+            .where(F.col("transaction_id") != "")
+            .withColumn("bucket", _bucket("transaction_id", buckets))
+        )
+        append_new(versions, versions_table, ["event_id"], "bucket")
+        ids = versions.select("transaction_id", "bucket").distinct()
+        stored = touched_partitions(versions, versions_table, "bucket").join(ids, ["transaction_id", "bucket"], "left_semi")
+        latest = stored.groupBy("transaction_id").agg(
             F.max_by(F.struct(*TRANSACTION_STATE[1:]), F.struct("time", "event_id")).alias("v"),
             F.count(F.lit(1)).alias("occurrences"),
         ).select("transaction_id", "v.*", "occurrences").withColumn("bucket", _bucket("transaction_id", buckets))
@@ -175,6 +180,11 @@ TRANSACTION_STATE = (
     "transaction_id", "user_id", "type", "action", "currency", "amount", "old_balance", "new_balance",
     "request_id", "time",
 )
+TRANSACTION_TABLE = (
+    "transaction_id string, user_id string, type string, action string, currency string, amount decimal(20,6), "
+    "old_balance decimal(20,6), new_balance decimal(20,6), request_id string, time timestamp, occurrences bigint"
+)
+LATE_EVENTS = "log_group string, day date, events bigint, late_events bigint, max_delay_seconds double"
 
 
 def entries_report(spark: SparkSession, table: str) -> DataFrame:

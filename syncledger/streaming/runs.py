@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from syncledger.schemas import BALANCE_SYNC, ERRORS_OVER_TIME
 from syncledger.session import run_dir, use_utc
 from syncledger.streaming import jobs
+from syncledger.streaming.tables import read_or_empty
 
 
 def ingest_folder(spark: SparkSession, root: str) -> str:
@@ -24,22 +26,22 @@ def ingest_folder(spark: SparkSession, root: str) -> str:
 
 def run_ingest_log_events(spark: SparkSession, root: str) -> DataFrame:
     base = ingest_folder(spark, root)
-    return jobs.entries_report(spark, f"{base}/entries")
+    return read_or_empty(spark, f"{base}/entries", jobs.ENTRY_TABLE).select(*jobs.EVENT_ENTRY_COLUMNS)
 
 
-def _aggregate(spark: SparkSession, root: str, name: str, aggregate) -> DataFrame:
+def _aggregate(spark: SparkSession, root: str, name: str, aggregate, schema: str) -> DataFrame:
     base = ingest_folder(spark, root)
     stream = jobs.read_entry_stream(spark, f"{base}/entries")
     jobs.maintain_aggregate(stream, aggregate, f"{base}/{name}", f"{base}/checkpoints/{name}").awaitTermination()
-    return spark.read.parquet(f"{base}/{name}")
+    return read_or_empty(spark, f"{base}/{name}", schema)
 
 
 def run_stream_errors_over_time(spark: SparkSession, root: str) -> DataFrame:
-    return _aggregate(spark, root, "errors_over_time", jobs.monthly_error_counts).orderBy("month")
+    return _aggregate(spark, root, "errors_over_time", jobs.monthly_error_counts, ERRORS_OVER_TIME).orderBy("month")
 
 
 def run_stream_late_events(spark: SparkSession, root: str) -> DataFrame:
-    return _aggregate(spark, root, "late_events", jobs.late_event_counts)
+    return _aggregate(spark, root, "late_events", jobs.late_event_counts, jobs.LATE_EVENTS)
 
 
 def run_stream_sync_error_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -54,13 +56,13 @@ def run_stream_balance_sync(spark: SparkSession, root: str) -> DataFrame:
     base = ingest_folder(spark, root)
     stream = jobs.read_entry_stream(spark, f"{base}/entries")
     table = f"{base}/balance_sync"
-    jobs.maintain_balance_sync(stream, f"{base}/entries", table, f"{base}/checkpoints/balance").awaitTermination()
-    return spark.read.parquet(table).drop("bucket")
+    jobs.maintain_balance_sync(stream, f"{base}/sync_records", table, f"{base}/checkpoints/balance").awaitTermination()
+    return read_or_empty(spark, table, BALANCE_SYNC + ", bucket int").drop("bucket")
 
 
 def run_stream_transaction_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = ingest_folder(spark, root)
     stream = jobs.read_entry_stream(spark, f"{base}/entries")
     table = f"{base}/transactions"
-    jobs.maintain_transactions(stream, f"{base}/entries", table, f"{base}/checkpoints/transactions").awaitTermination()
-    return spark.read.parquet(table).drop("bucket")
+    jobs.maintain_transactions(stream, f"{base}/transaction_versions", table, f"{base}/checkpoints/transactions").awaitTermination()
+    return read_or_empty(spark, table, jobs.TRANSACTION_TABLE + ", bucket int").drop("bucket")

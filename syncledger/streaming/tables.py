@@ -5,32 +5,52 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from syncledger.session import shared_dir
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``; None when there is none yet (or it holds no files)."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty table with ``schema`` when nothing was written."""
+    table = read_if_exists(spark, path)
+    return table if table is not None else spark.createDataFrame([], schema)
+
+
+def touched_partitions(rows: DataFrame, path: str, partition_col: str) -> DataFrame | None:
+    """The stored rows of ``path`` in the partitions that ``rows`` touches, or None.
+
+    A micro-batch touches a handful of partition values (days, buckets); they are read on
+    the driver and become a partition filter, so only those folders are listed and read.
+    """
+    existing = read_if_exists(rows.sparkSession, path)
+    if existing is None:
+        return None
+    values = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    return existing.where(F.col(partition_col).isin(values))
+
+
 def upsert_partitions(rows: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
     """Replace the rows of ``keys`` found in ``rows`` and keep the others.
 
     ``rows`` holds the complete new rows of every key it names, so writing the same rows
     twice gives the same table (a retried micro-batch is harmless). Only the partitions
-    that ``rows`` touches are rewritten; the merged partitions are checkpointed first, since
-    they are read from the table they replace.
+    that ``rows`` touches are read and rewritten; the merged partitions are checkpointed
+    first, since they are read from the table they replace.
     """
     spark = rows.sparkSession
-    existing = read_if_exists(spark, path)
+    existing = touched_partitions(rows, path, partition_col)
     merged = rows
     if existing is not None:
-        touched = rows.select(partition_col).distinct()
-        kept = existing.join(touched, partition_col, "left_semi").join(rows.select(*keys).distinct(), list(keys), "left_anti")
+        kept = existing.join(rows.select(*keys).distinct(), list(keys), "left_anti")
         merged = kept.unionByName(rows.select(*existing.columns))
         shared_dir(spark)
         merged = merged.checkpoint(eager=True)
@@ -46,11 +66,10 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_col: s
     """Append the rows whose keys the table does not hold yet.
 
     Keys already stored are dropped, so a retried micro-batch or a redelivered row adds
-    nothing. The check joins on the partition column too, so only matching partitions are read.
+    nothing. Only the partitions the new rows fall in are read for the check.
     """
-    spark = rows.sparkSession
     fresh = rows.dropDuplicates(list(keys))
-    existing = read_if_exists(spark, path)
+    existing = touched_partitions(rows, path, partition_col)
     if existing is not None:
         fresh = fresh.join(existing.select(partition_col, *keys), [partition_col, *keys], "left_anti")
     fresh.write.mode("append").partitionBy(partition_col).parquet(path)

@@ -146,7 +146,7 @@ def test_streams_equal_batch(spark, small_dir, scratch):
     assert got == {k: (v[0], len(v[1])) for k, v in want.items()}
 
     upserts = os.path.join(scratch, "transactions")
-    sjobs.maintain_transactions(sjobs.read_entry_stream(spark, table), table, upserts,
+    sjobs.maintain_transactions(sjobs.read_entry_stream(spark, table), os.path.join(scratch, "versions"), upserts,
                                 os.path.join(scratch, "ckpt-t")).awaitTermination()
     tx = extract_transactions(entries, "exact", keep=("event_id",)).where("transaction_id != ''").collect()
     latest = {}

@@ -7,6 +7,7 @@ from syncledger.operators.extract import extract_errors, extract_sync_errors, ex
 from syncledger.plans.reports import balance_sync_report
 from syncledger.streaming import jobs
 from syncledger.streaming.events import event_entries
+from syncledger.streaming.tables import read_or_empty
 
 
 def _event(n, minute, message):
@@ -30,11 +31,21 @@ def _write(spark, rows, folder, name):
 def test_ingest_survives_restart_and_redelivery(spark, scratch):
     source = os.path.join(scratch, "events")
     table, ckpt = os.path.join(scratch, "entries"), os.path.join(scratch, "ckpt")
+    report, records, report_ckpt = (os.path.join(scratch, n) for n in ("report", "records", "ckpt-report"))
+
+    def run():
+        jobs.ingest_events(jobs.read_events(spark, source + "/*"), table, ckpt).awaitTermination()
+        jobs.maintain_balance_sync(jobs.read_entry_stream(spark, table), records, report, report_ckpt).awaitTermination()
+
     _write(spark, EVENTS[:2], source, "part1")
-    jobs.ingest_events(jobs.read_events(spark, source + "/*"), table, ckpt).awaitTermination()
-    # a second delivery repeats an event and adds the rest; the job restarts from its checkpoint
+    run()
+    assert read_or_empty(spark, report, "user_id string").count() == 0
+    # a second delivery repeats an event and adds the rest; both jobs restart from their checkpoints
     _write(spark, [EVENTS[1]] + EVENTS[2:] + [EVENTS[3]], source, "part2")
-    jobs.ingest_events(jobs.read_events(spark, source + "/*"), table, ckpt).awaitTermination()
+    run()
+    row = spark.read.parquet(report).first()
+    assert (row.user_id, row.currency, row.total_transactions, row.total_error_transactions) == ("u1", "SAR", 1, 1)
+    assert str(row.total_debit_loss) == "5.000000"
     stored = jobs.entries_report(spark, table)
     assert sorted(r.event_id for r in stored.collect()) == ["000001", "000002", "000003", "000004"]
     row = stored.where("event_id = '000002'").first()
@@ -48,7 +59,7 @@ def test_stream_report_equals_batch_report(spark, small_dir, scratch):
     jobs.ingest_events(events, table, ckpt).awaitTermination()
     report_table = os.path.join(scratch, "report")
     jobs.maintain_balance_sync(
-        jobs.read_entry_stream(spark, table), table, report_table, os.path.join(scratch, "ckpt2")
+        jobs.read_entry_stream(spark, table), os.path.join(scratch, "records"), report_table, os.path.join(scratch, "ckpt2")
     ).awaitTermination()
     streamed = spark.read.parquet(report_table).drop("bucket")
     entries = event_entries(source.dropDuplicates(["event_id"]))
