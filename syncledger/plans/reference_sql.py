@@ -18,7 +18,7 @@ def _q(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
-def _entries_cte(where_objects: str) -> str:
+def _entries_cte(where_objects: str, source: str = "log_files") -> str:
     h = _q(HEADER)
 
     def field(i: int) -> str:
@@ -27,7 +27,7 @@ def _entries_cte(where_objects: str) -> str:
     return f"""
 objects AS (
   SELECT source_file, regexp_replace(regexp_replace(text, '\\r\\n', chr(10), 'g'), '\\r', chr(10), 'g') AS text
-  FROM log_files {where_objects}
+  FROM {source} {where_objects}
 ),
 marked AS (
   SELECT source_file, string_split(regexp_replace(text, {_q('(?m)^(' + TS + ')')}, chr(30) || '\\1', 'g'), chr(30)) AS parts
@@ -136,6 +136,14 @@ TX_COLUMNS = (
 ORDER = "time NULLS LAST, source_file, entry_index"
 
 PARSE_ENTRIES_SQL = "WITH " + _entries_cte("") + f"\nSELECT {ENTRY_COLUMNS} FROM entries"
+
+# A file given as lines: its lines in line-number order, each without a trailing carriage
+# return, joined by line feeds (repeated rows are copies and count once).
+LINE_FILES = """(
+  SELECT source_file, string_agg(regexp_replace(line, '\\r$', ''), chr(10) ORDER BY line_no) AS text
+  FROM (SELECT DISTINCT source_file, line_no, line FROM log_lines) GROUP BY source_file
+)"""
+PARSE_LOG_LINES_SQL = "WITH " + _entries_cte("", LINE_FILES) + f"\nSELECT {ENTRY_COLUMNS} FROM entries"
 READ_LOG_FOLDER_SQL = WITH + f"\nSELECT {ENTRY_COLUMNS} FROM entries"
 ENTRY_COUNT_SQL = WITH + "\nSELECT count(*) AS entries FROM entries"
 EXTRACT_TRANSACTIONS_SQL = WITH + f"\nSELECT {TX_COLUMNS} FROM tx_parity"
@@ -378,6 +386,7 @@ FROM ranked k JOIN run n USING (user_id, currency) WHERE k.back = 1 AND k.new_ba
 REFERENCE_SQL = {
     "parse_entries": PARSE_ENTRIES_SQL,
     "read_log_folder": READ_LOG_FOLDER_SQL,
+    "parse_log_lines": PARSE_LOG_LINES_SQL,
     "entry_count": ENTRY_COUNT_SQL,
     "entries_per_file": ENTRIES_PER_FILE_SQL,
     "sorted_entries": SORTED_ENTRIES_SQL,
