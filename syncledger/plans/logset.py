@@ -11,15 +11,16 @@ from syncledger.operators.extract import extract_errors, extract_sync_errors, ex
 from syncledger.sources.log_objects import load_table, log_objects_from_table
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str = "source_file") -> DataFrame:
     """Give a small input at least one partition per core.
 
     A large input already arrives in many splits and is left alone; a handful of files read
-    as one split would otherwise be parsed by a single task.
+    as one split would otherwise be parsed by a single task. Rows are hashed on ``key`` (the
+    object path), which is deterministic on retry without sorting the large text rows.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key)
     return df
 
 
