@@ -1,23 +1,24 @@
 """Entries from a table of single log lines, for files too large to read whole.
 
-Each line that starts with a timestamp opens an entry. The entry number of a line is the
-running count of such lines before it in its file, computed with ``ordered.running`` over
-blocks of line numbers, so one very large file is spread over many tasks. The lines of each
-entry are then gathered (one entry per group) and parsed exactly like whole-file text.
+The lines of a file are gathered into blocks of consecutive line numbers (one shuffle; a
+block is bounded by its number of lines, so a very large file spreads over many tasks). Each
+block's text is split into entries exactly as whole-file text is. An entry cut by a block
+boundary is completed by the leading text of the following blocks: only those pieces, a few
+per block, are grouped again. A small table with one row per block says how many entries
+start before each block and which block's last entry a leading piece belongs to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncledger.functions.columns import has_text
-from syncledger.functions.patterns import ENTRY_START, HEADER, HEADER_GROUPS
+from syncledger.functions.patterns import ENTRY_SPLIT, ENTRY_START, HEADER, HEADER_GROUPS
 from syncledger.operators.entries import header_columns
-from syncledger.operators.ordered import block_segments, running
 from syncledger.schemas import ENTRY_COLUMNS
 
-LINES_PER_BLOCK = 100_000
+LINES_PER_BLOCK = 50_000
 
 
 def entries_from_lines(
@@ -35,48 +36,73 @@ def entries_from_lines(
     Gaps in line numbers do not matter. Repeated (file, line number) rows are copies and
     are read once.
     """
-    distinct = lines.select(
-        F.col(file_col).alias("source_file"), F.col(line_no_col).alias("line_no"), F.col(line_col).alias("line")
-    ).dropDuplicates(["source_file", "line_no"])
-    # a carriage return inside a line ends a line too, as in whole-file text
-    pieces = distinct.select(
-        "source_file", "line_no",
-        F.posexplode(F.split(F.regexp_replace("line", r"\r\z", ""), "\r", -1)).alias("piece", "text"),
+    rows = lines.select(
+        F.col(file_col).alias("source_file"),
+        F.floor(F.col(line_no_col) / lines_per_block).cast("long").alias("block"),
+        F.struct(F.col(line_no_col).alias("n"), F.col(line_col).alias("line")).alias("l"),
     )
-    pieces = pieces.withColumn("_opens", F.col("text").rlike(ENTRY_START).cast("int"))
-    position = F.struct("line_no", "piece")
-    numbered = running(
-        pieces,
-        ["source_file"],
-        position,
-        block_segments("line_no", lines_per_block),
-        {"chunk": ("sum", F.col("_opens"))},
-    ).withColumn("chunk", F.coalesce("chunk", F.lit(0)))
-    # per file, from the lines themselves: how many entries start, and whether text comes
-    # before the first of them (then that text is an entry too)
-    per_file = pieces.groupBy("source_file").agg(
-        F.sum("_opens").alias("last_chunk"),
-        F.min(F.when(F.col("_opens") == 1, position)).alias("_first_open"),
-        F.min(F.when(has_text(F.col("text")), position)).alias("_first_text"),
-    ).select(
+    # sorted by line number; a repeated line number is a copy and is kept once
+    blocks = rows.groupBy("source_file", "block").agg(F.array_sort(F.collect_list("l")).alias("sorted")).select(
         "source_file",
-        "last_chunk",
-        F.when(
-            F.col("_first_text").isNotNull()
-            & (F.col("_first_open").isNull() | (F.col("_first_text") < F.col("_first_open"))),
-            F.lit(1),
-        ).alias("lead"),
+        "block",
+        F.filter("sorted", lambda x, i: (i == 0) | (x["n"] != F.col("sorted")[i - 1]["n"])).alias("ls"),
     )
-    chunks = numbered.groupBy("source_file", "chunk").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "piece", "text"))).alias("parts")
+    # a carriage return ends a line like a line feed; one at the end of a line is dropped
+    text = F.regexp_replace(
+        F.array_join(F.transform("ls", lambda l: F.regexp_replace(l["line"], r"\r\z", "")), "\n"), "\r", "\n"
     )
-    body = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
-    texts = chunks.join(per_file, "source_file").where((F.col("chunk") > 0) | (F.col("lead") == 1))
-    # every entry but the file's last is followed by a line feed in the file's text
-    chunk_text = F.when(F.col("chunk") == F.col("last_chunk"), body).otherwise(F.concat(body, F.lit("\n")))
-    entry_index = F.col("chunk") - 1 + F.coalesce(F.col("lead"), F.lit(0))
-    return texts.select(
-        *header_columns(chunk_text, pattern, HEADER_GROUPS),
+    split = blocks.select("source_file", "block", F.split(text, ENTRY_SPLIT, -1).alias("parts"))
+    opens = F.get(F.col("parts"), 0).rlike(ENTRY_START)
+    pieces = split.select(
+        "source_file",
+        "block",
+        F.when(opens, F.lit("")).otherwise(F.get(F.col("parts"), 0)).alias("head"),
+        F.when(opens, F.col("parts")).otherwise(F.slice("parts", 2, F.greatest(F.size("parts") - 1, F.lit(0)))).alias("starts"),
+    )
+
+    # one row per block: entries starting before it, and the block whose last entry its head continues
+    by_block = Window.partitionBy("source_file").orderBy("block")
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    counts = pieces.select("source_file", "block", F.size("starts").alias("n"))
+    summary = counts.select(
+        "source_file",
+        "block",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.last(F.when(F.col("n") > 0, F.col("block")), ignorenulls=True).over(earlier).alias("owner"),
+    )
+    placed = pieces.join(summary, ["source_file", "block"])
+
+    # entries wholly inside a block: every one but the block's last ends with its line feed
+    inner = placed.select(
+        "source_file", "before",
+        F.posexplode(F.slice("starts", 1, F.greatest(F.size("starts") - 1, F.lit(0)))).alias("i", "chunk"),
+    ).select("source_file", (F.col("before") + F.col("i")).alias("number"), "chunk")
+
+    # a block's last entry, and the heads that continue it (or, before any entry, the lead text)
+    last_entry = placed.where(F.size("starts") > 0).select(
+        "source_file", F.col("block").alias("owner"), "block", (F.col("before") + F.size("starts") - 1).alias("number"),
+        F.get(F.col("starts"), F.size("starts") - 1).alias("text"), F.lit(0).alias("kind"),
+    )
+    heads = placed.select(
+        "source_file", F.coalesce("owner", F.lit(-1)).alias("owner"), "block", F.lit(None).cast("long").alias("number"),
+        "head", F.lit(1).alias("kind"),
+    ).withColumnRenamed("head", "text")
+    gathered = last_entry.unionByName(heads).groupBy("source_file", "owner").agg(
+        F.array_sort(F.collect_list(F.struct("block", "kind", "text"))).alias("parts"),
+        F.max("number").alias("number"),
+    )
+    joined_parts = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
+    stitched = gathered.select(
+        "source_file",
+        F.coalesce("number", F.lit(-1)).alias("number"),
+        joined_parts.alias("chunk"),
+    ).where((F.col("number") >= 0) | has_text(F.col("chunk")))
+
+    lead = stitched.where(F.col("number") < 0).select("source_file", F.lit(1).alias("lead"))
+    chunks = inner.unionByName(stitched).join(lead, "source_file", "left")
+    entry_index = F.col("number") + F.coalesce(F.col("lead"), F.lit(0))
+    return chunks.select(
+        *header_columns(F.col("chunk"), pattern, HEADER_GROUPS),
         "source_file",
         entry_index.cast("int").alias("entry_index"),
     ).select(*ENTRY_COLUMNS)
