@@ -104,14 +104,15 @@ def error_message_clusters(errors: DataFrame) -> DataFrame:
     ).withColumn("family_id", F.xxhash64("template"))
 
 
-def balance_chains(transactions: DataFrame, checkpoint_every: int = 1, max_rounds: int = 64) -> DataFrame:
+def balance_chains(transactions: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Rebuild each user's balance chains.
 
     A transaction's predecessor is the latest earlier transaction of the same user and
     currency whose new balance equals its old balance (an as-of lookup per balance value, not
     a pairwise join). Chains are then resolved by pointer jumping: each round every
     transaction points to its predecessor's target and adds up the distance, until no
-    pointer changes (about log2 of the longest chain rounds). Each round is checkpointed.
+    pointer changes (about log2 of the longest chain rounds; 64 rounds resolve any chain).
+    Each round is checkpointed.
     """
     tx = first_copy_per_transaction(
         transactions.where(F.col("user_id").isNotNull() & F.col("transaction_id").isNotNull())

@@ -17,14 +17,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     It is the checkpoint folder the session names (``spark.checkpoint.dir``). Only when
-    none is set, as in a local test session, a fresh local folder is made and set.
+    none is set, one is set: on a cluster under the session's warehouse folder (shared
+    storage), in a local session a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
-            current = tempfile.mkdtemp(prefix="syncledger-")
+            warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+            if warehouse and not sc.master.startswith("local"):
+                current = f"{warehouse.rstrip('/')}/syncledger-checkpoints"
+            else:
+                current = tempfile.mkdtemp(prefix="syncledger-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir()
     return current.rstrip("/")
