@@ -19,6 +19,7 @@ from syncledger.operators.extract import _check_mode, records_of
 from syncledger.operators.ordered import running, time_segments
 
 UNKNOWN = "UNKNOWN"
+REQUEST_SEGMENT_SECONDS = 60
 
 
 def _keyed(value) -> F.Column:
@@ -185,7 +186,9 @@ def _error_actions(records: DataFrame) -> DataFrame:
         F.when(is_t, F.lit(0)).otherwise(F.lit(1)).alias("_kind"),
     )
     order = F.struct(order_key(), F.col("_kind"))
-    scanned = running(merged, ["request_id"], order, time_segments(), {"_asof": ("last", F.col("action"))})
+    # requests are short-lived, so a busy request is cut into one-minute segments
+    segments = time_segments(seconds=REQUEST_SEGMENT_SECONDS)
+    scanned = running(merged, ["request_id"], order, segments, {"_asof": ("last", F.col("action"))})
     with_request = scanned.where(F.col("_kind") == 1).select(
         "request_id", "time", "source_file", "entry_index", F.coalesce("_asof", F.lit(UNKNOWN)).alias("action")
     )
