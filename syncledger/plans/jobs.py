@@ -25,6 +25,16 @@ def _logs(spark: SparkSession, root: str) -> LogSet:
     return LogSet.from_tables(spark, root)
 
 
+def _parsed_once(spark: SparkSession, root: str) -> LogSet:
+    """For jobs that read several tables derived from the entries: the entries that are
+    transactions or errors are checkpointed once, and every table is extracted from them."""
+    from syncledger.session import shared_dir
+
+    logs = _logs(spark, root)
+    shared_dir(spark)
+    return LogSet(relevant_entries(logs.entries).checkpoint(eager=True))
+
+
 # Parsing and reading
 
 
@@ -167,7 +177,7 @@ def run_loss_by_currency_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_report_chart_data(spark: SparkSession, root: str) -> DataFrame:
-    logs = _logs(spark, root)
+    logs = _parsed_once(spark, root)
     return reports.report_chart_data(
         reports.errors_over_time(logs.errors),
         reports.top_error_reasons_from_records(logs.records("parity", "te"), "parity"),
@@ -187,7 +197,7 @@ def run_overdraft_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_failed_transactions(spark: SparkSession, root: str) -> DataFrame:
-    logs = _logs(spark, root)
+    logs = _parsed_once(spark, root)
     return insights.failed_transactions(logs.transactions("exact"), logs.sync_errors("exact"))
 
 
@@ -204,7 +214,7 @@ def run_payment_trends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_transaction_sync_links(spark: SparkSession, root: str) -> DataFrame:
-    logs = _logs(spark, root)
+    logs = _parsed_once(spark, root)
     return insights.transaction_sync_links(logs.transactions("parity"), logs.sync_errors("parity"))
 
 
@@ -218,7 +228,7 @@ def run_user_transaction_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_monthly_loss_by_currency(spark: SparkSession, root: str) -> DataFrame:
-    logs = _logs(spark, root)
+    logs = _parsed_once(spark, root)
     return insights.monthly_loss_by_currency(
         insights.failed_with_time(logs.transactions("exact"), logs.sync_errors("exact"))
     )
@@ -248,7 +258,7 @@ def run_approx_affected_users_per_month(spark: SparkSession, root: str) -> DataF
 
 
 def run_approx_loss_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    logs = _logs(spark, root)
+    logs = _parsed_once(spark, root)
     return approx.approx_loss_quantiles(insights.failed_transactions(logs.transactions("exact"), logs.sync_errors("exact")))
 
 
@@ -425,7 +435,7 @@ def run_error_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
 def run_user_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     from syncledger.plans import models
 
-    logs = _logs(spark, root)
+    logs = _parsed_once(spark, root)
     return models.user_anomaly_scores(logs.transactions("exact"), logs.sync_errors("exact"))
 
 
