@@ -1,7 +1,7 @@
 """Reference SQL for DuckDB: the same results stated directly over the raw tables.
 
-Each constant is a complete query over the views ``log_files`` and ``log_lines`` (the Parquet
-tables registered under their names). They restate the rules pairwise and row by row,
+Each constant is a complete query over the views ``log_files``, ``log_lines`` and
+``log_events`` (the Parquet tables registered under their names). They restate the rules pairwise and row by row,
 without the Spark plans' shortcuts (aggregating before joins, segmented windows), so the
 tests can compare the two. DuckDB's regular expressions have no lookahead, so entry starts
 are marked with a separator character before the text is split.
@@ -18,12 +18,35 @@ def _q(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
-def _entries_cte(where_objects: str, source: str = "log_files") -> str:
+def _header_cte(time_expr: str | None = None, extra: str = "") -> str:
+    """``entries`` from a CTE ``kept(source_file, entry_index, body[, ...])``: header fields and message."""
     h = _q(HEADER)
 
     def field(i: int) -> str:
         return f"nullif(regexp_extract(line1, {h}, {i}), '')"
 
+    time = time_expr or f"timezone('UTC', try_cast({field(1)} AS TIMESTAMPTZ))"
+    return f"""
+lined AS (
+  SELECT *, split_part(body, chr(10), 1) AS line1,
+         CASE WHEN strpos(body, chr(10)) > 0 THEN substr(body, strpos(body, chr(10))) ELSE '' END AS rest
+  FROM kept
+),
+entries AS (
+  SELECT {time} AS time,
+         {field(2)} AS category, {field(3)} AS req_id, {field(4)} AS ver,
+         timezone('UTC', try_cast({field(5)} AS TIMESTAMPTZ)) AS secondary_time,
+         {field(6)} AS secondary_req_id, {field(7)} AS level,
+         CASE WHEN regexp_extract(line1, {h}, 0) = '' THEN line1
+              ELSE regexp_replace(substr(line1, length(regexp_extract(line1, {h}, 0)) + 1), '^\\s+|\\s+$', '', 'g')
+         END || rest AS message,
+         source_file, entry_index,
+         regexp_extract(line1, {h}, 0) <> '' AS header_matched{extra}
+  FROM lined
+)"""
+
+
+def _entries_cte(where_objects: str, source: str = "log_files") -> str:
     return f"""
 objects AS (
   SELECT source_file, regexp_replace(regexp_replace(text, '\\r\\n', chr(10), 'g'), '\\r', chr(10), 'g') AS text
@@ -40,24 +63,21 @@ kept AS (
   SELECT source_file, CAST(row_number() OVER (PARTITION BY source_file ORDER BY pos) - 1 AS INTEGER) AS entry_index,
          regexp_replace(chunk, '\\n$', '') AS body
   FROM pieces WHERE regexp_matches(chunk, '\\S')
-),
-lined AS (
-  SELECT source_file, entry_index, split_part(body, chr(10), 1) AS line1,
-         CASE WHEN strpos(body, chr(10)) > 0 THEN substr(body, strpos(body, chr(10))) ELSE '' END AS rest
-  FROM kept
-),
-entries AS (
-  SELECT timezone('UTC', try_cast({field(1)} AS TIMESTAMPTZ)) AS time,
-         {field(2)} AS category, {field(3)} AS req_id, {field(4)} AS ver,
-         timezone('UTC', try_cast({field(5)} AS TIMESTAMPTZ)) AS secondary_time,
-         {field(6)} AS secondary_req_id, {field(7)} AS level,
-         CASE WHEN regexp_extract(line1, {h}, 0) = '' THEN line1
-              ELSE regexp_replace(substr(line1, length(regexp_extract(line1, {h}, 0)) + 1), '^\\s+|\\s+$', '', 'g')
-         END || rest AS message,
-         source_file, entry_index,
-         regexp_extract(line1, {h}, 0) <> '' AS header_matched
-  FROM lined
-)"""
+),""" + _header_cte()
+
+
+# Delivered events, each event id once, as entries: the event time in front of the message.
+EVENT_ENTRIES = """
+events AS (SELECT DISTINCT ON (event_id) * FROM log_events),
+kept AS (
+  SELECT log_group || '/' || log_stream AS source_file, CAST(NULL AS INTEGER) AS entry_index,
+         regexp_replace(
+           strftime(timezone('UTC', event_time), '%Y-%m-%dT%H:%M:%S.%gZ') || ' '
+           || regexp_replace(regexp_replace(message, '\\r\\n', chr(10), 'g'), '\\r', chr(10), 'g'),
+           '\\n$', '') AS body,
+         timezone('UTC', event_time) AS event_time, timezone('UTC', ingest_time) AS ingest_time, log_group, event_id
+  FROM events
+),""" + _header_cte("event_time", ", event_id, ingest_time, log_group")
 
 
 ENTRIES_OF_LOG_OBJECTS = _entries_cte("WHERE suffix(source_file, '.gz')")
@@ -78,7 +98,7 @@ def _field_pattern(name: str, kind: str, exact: bool) -> str:
     return (r"\b" if exact else "") + f"{name}: {value}"
 
 
-def _transactions_cte(name: str, exact: bool) -> str:
+def _transactions_cte(name: str, exact: bool, extra: str = "") -> str:
     cols = []
     for out, text_name, kind in FIELDS:
         p = _q(_field_pattern(text_name, kind, exact))
@@ -91,7 +111,7 @@ def _transactions_cte(name: str, exact: bool) -> str:
     id_pattern = _q(_field_pattern("id", "text", exact))
     return f"""
 {name} AS (
-  SELECT {', '.join(cols)}, secondary_req_id AS request_id, time, source_file, entry_index
+  SELECT {', '.join(cols)}, secondary_req_id AS request_id, time, source_file, entry_index{extra}
   FROM entries WHERE regexp_matches(message, {id_pattern})
 )"""
 
@@ -194,7 +214,7 @@ SELECT p.user_id, p.total_transactions, p.currency, count(*) AS total_error_tran
 FROM per_user p JOIN links l USING (user_id)
 GROUP BY p.user_id, p.total_transactions, p.currency"""
 
-BALANCE_SYNC_REPORT_EXACT_SQL = WITH + """,
+BALANCE_SYNC_REPORT_EXACT_TAIL = """,
 first_errors AS (
   SELECT request_id, user_id, min(time) AS error_time FROM sync_exact WHERE request_id IS NOT NULL GROUP BY 1, 2
 ),
@@ -207,6 +227,7 @@ SELECT t.user_id, t.total_transactions, t.cur AS currency, count(*) AS total_err
 FROM (SELECT user_id, cur, count(*) AS total_transactions FROM tx GROUP BY 1, 2) t
 JOIN linked l ON l.user_id = t.user_id AND l.cur = t.cur
 GROUP BY t.user_id, t.total_transactions, t.cur"""
+BALANCE_SYNC_REPORT_EXACT_SQL = WITH + BALANCE_SYNC_REPORT_EXACT_TAIL
 
 ERRORS_OVER_TIME_SQL = WITH + """
 SELECT strftime(time, '%Y-%m') AS month, count(*) AS error_count FROM errors WHERE time IS NOT NULL GROUP BY 1 ORDER BY 1"""
@@ -382,6 +403,104 @@ SELECT k.user_id, k.currency, k.new_balance AS balance, k.time,
           AND x.back = coalesce(n.first_ok_back - 1, (SELECT max(back) FROM ranked y WHERE y.user_id = k.user_id AND y.currency = k.currency))) AS negative_since
 FROM ranked k JOIN run n USING (user_id, currency) WHERE k.back = 1 AND k.new_balance < 0"""
 
+# The same tables over delivered events (each event id once).
+EVENTS_WITH = "WITH " + ",".join([
+    EVENT_ENTRIES,
+    _transactions_cte("tx_exact", True, ", event_id"),
+    ERRORS_CTE,
+    _sync_cte("sync_exact", SYNC_EXACT),
+])
+
+INGEST_LOG_EVENTS_SQL = EVENTS_WITH + f"\nSELECT {ENTRY_COLUMNS}, event_id FROM entries"
+
+STREAM_ERRORS_OVER_TIME_SQL = EVENTS_WITH + """
+SELECT strftime(time, '%Y-%m') AS month, count(*) AS error_count FROM errors GROUP BY 1"""
+
+STREAM_LATE_EVENTS_SQL = """
+WITH events AS (SELECT DISTINCT ON (event_id) * FROM log_events),
+delays AS (
+  SELECT log_group, CAST(timezone('UTC', event_time) AS DATE) AS day,
+         CAST(epoch_us(ingest_time) - epoch_us(event_time) AS DOUBLE) / 1000000 AS delay
+  FROM events
+)
+SELECT log_group, day, count(*) AS events, count(*) FILTER (WHERE delay > 300) AS late_events,
+       max(delay) AS max_delay_seconds
+FROM delays GROUP BY 1, 2"""
+
+STREAM_SYNC_ERROR_WINDOWS_SQL = EVENTS_WITH + """
+SELECT time_bucket(INTERVAL 10 MINUTE, time) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, time) + INTERVAL 10 MINUTE AS window_end,
+       count(*) AS sync_errors, count(DISTINCT user_id) AS users
+FROM sync_exact GROUP BY 1, 2"""
+
+STREAM_BALANCE_SYNC_SQL = EVENTS_WITH + BALANCE_SYNC_REPORT_EXACT_TAIL
+
+STREAM_TRANSACTION_UPSERT_SQL = EVENTS_WITH + """,
+versions AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY time DESC, event_id DESC) AS r,
+         count(*) OVER (PARTITION BY transaction_id) AS occurrences
+  FROM tx_exact WHERE transaction_id <> ''
+)
+SELECT transaction_id, user_id, type, action, currency, amount, old_balance, new_balance, request_id, time, occurrences
+FROM versions WHERE r = 1"""
+
+ERROR_SPIKES_SQL = WITH + """,
+monthly AS (SELECT strftime(time, '%Y-%m') AS month, count(*) AS n FROM errors WHERE time IS NOT NULL GROUP BY 1),
+bounds AS (SELECT strptime(min(month), '%Y-%m') AS lo, strptime(max(month), '%Y-%m') AS hi FROM monthly),
+months AS (SELECT strftime(d, '%Y-%m') AS month FROM bounds, generate_series(lo, hi, INTERVAL 1 MONTH) AS g(d)),
+filled AS (SELECT m.month, coalesce(x.n, 0) AS error_count FROM months m LEFT JOIN monthly x USING (month)),
+scored AS (
+  SELECT *, CAST(dense_rank() OVER (ORDER BY error_count DESC) AS INTEGER) AS rank,
+         CASE WHEN stddev_pop(error_count) OVER () <> 0
+              THEN (error_count - avg(error_count) OVER ()) / stddev_pop(error_count) OVER () END AS z_score
+  FROM filled
+)
+SELECT month, error_count, rank, z_score, coalesce(z_score >= 2.0, false) AS spike FROM scored"""
+
+TOP_USERS_BY_LOSS_SQL = "WITH report AS (" + BALANCE_SYNC_REPORT_EXACT_SQL + """)
+SELECT CAST(row_number() OVER (ORDER BY total_debit_loss DESC, user_id, currency) AS INTEGER) AS rank,
+       user_id, currency, total_debit_loss, total_error_transactions
+FROM report ORDER BY rank LIMIT 10"""
+
+REPORT_CHART_DATA_SQL = (
+    "WITH monthly AS (" + ERRORS_OVER_TIME_SQL + "), reasons AS (" + TOP_ERROR_REASONS_SQL
+    + "), losses AS (" + LOSS_BY_CURRENCY_SQL + """)
+SELECT 'errors_over_time' AS chart, 'line' AS kind, 'error_count' AS series, month AS category,
+       CAST(row_number() OVER (ORDER BY month) AS INTEGER) AS position, CAST(error_count AS DOUBLE) AS value
+FROM monthly
+UNION ALL
+SELECT 'top_error_reasons', 'pie', 'error_count', action,
+       CAST(row_number() OVER (ORDER BY error_count DESC, action) AS INTEGER), CAST(error_count AS DOUBLE)
+FROM reasons
+UNION ALL
+SELECT 'loss_by_currency', 'column', s.series, currency, CAST(position AS INTEGER), s.value
+FROM (SELECT *, row_number() OVER (ORDER BY currency) AS position FROM losses) l,
+     (VALUES ('total_debit_loss'), ('total_credit_loss')) AS v(series_name),
+     LATERAL (SELECT v.series_name AS series,
+                     CAST(CASE WHEN v.series_name = 'total_debit_loss' THEN l.total_debit_loss
+                               ELSE l.total_credit_loss END AS DOUBLE) AS value) AS s""")
+
+WRITE_PARSED_TABLES_SQL = WITH + """
+SELECT 'read_log_folder' AS table_name, CAST(time AS DATE) AS day, count(*) AS rows FROM entries GROUP BY 2
+UNION ALL SELECT 'extract_transactions_exact', CAST(time AS DATE), count(*) FROM tx_exact GROUP BY 2
+UNION ALL SELECT 'extract_errors', CAST(time AS DATE), count(*) FROM errors GROUP BY 2
+UNION ALL SELECT 'extract_sync_errors_exact', CAST(time AS DATE), count(*) FROM sync_exact GROUP BY 2"""
+
+RUN_REPORTS_SQL = (
+    "WITH report AS (" + BALANCE_SYNC_REPORT_SQL + "), monthly AS (" + ERRORS_OVER_TIME_SQL
+    + "), reasons AS (" + TOP_ERROR_REASONS_SQL + "), losses AS (" + LOSS_BY_CURRENCY_SQL + """)
+SELECT 'balance_sync_report' AS report, count(*) AS rows FROM report
+UNION ALL SELECT 'errors_over_time', count(*) FROM monthly
+UNION ALL SELECT 'top_error_reasons', count(*) FROM reasons
+UNION ALL SELECT 'loss_by_currency', count(*) FROM losses""")
+
+EXPORT_LOG_FOLDER_ROUND_TRIP_SQL = WITH + """
+SELECT o.source_file, count(e.source_file) AS entries, count(e.source_file) AS same, true AS ok
+FROM log_files o LEFT JOIN entries e USING (source_file)
+WHERE suffix(o.source_file, '.gz') GROUP BY o.source_file"""
+
+INCREMENTAL_FILE_INGEST_SQL = READ_LOG_FOLDER_SQL
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
     "parse_entries": PARSE_ENTRIES_SQL,
@@ -421,4 +540,17 @@ REFERENCE_SQL = {
     "balance_continuity_breaks": BALANCE_CONTINUITY_BREAKS_SQL,
     "users_in_overdraft": USERS_IN_OVERDRAFT_SQL,
     "affected_users_per_month": AFFECTED_USERS_PER_MONTH_SQL,
+    "error_spikes": ERROR_SPIKES_SQL,
+    "top_users_by_loss": TOP_USERS_BY_LOSS_SQL,
+    "report_chart_data": REPORT_CHART_DATA_SQL,
+    "write_parsed_tables": WRITE_PARSED_TABLES_SQL,
+    "run_reports": RUN_REPORTS_SQL,
+    "export_log_folder_round_trip": EXPORT_LOG_FOLDER_ROUND_TRIP_SQL,
+    "incremental_file_ingest": INCREMENTAL_FILE_INGEST_SQL,
+    "ingest_log_events": INGEST_LOG_EVENTS_SQL,
+    "stream_errors_over_time": STREAM_ERRORS_OVER_TIME_SQL,
+    "stream_late_events": STREAM_LATE_EVENTS_SQL,
+    "stream_sync_error_windows": STREAM_SYNC_ERROR_WINDOWS_SQL,
+    "stream_balance_sync": STREAM_BALANCE_SYNC_SQL,
+    "stream_transaction_upsert": STREAM_TRANSACTION_UPSERT_SQL,
 }
