@@ -45,3 +45,39 @@ def _ingested(spark: SparkSession, table: str, manifest: str) -> DataFrame | Non
     for p in parts[1:]:
         done = done.unionByName(p)
     return done.distinct()
+
+
+def stream_log_folder(
+    spark: SparkSession,
+    root: str,
+    table: str,
+    checkpoint: str,
+    glob: str = "*.gz",
+    files_per_batch: int = 100,
+    once: bool = True,
+):
+    """Keep an entries table current with the gzipped log objects written under ``root``.
+
+    Spark's file stream source picks up new objects, oldest first, and records the ones it
+    has read in the checkpoint; each micro-batch parses its objects and appends their
+    entries, each (source_file, entry_index) once, into a table partitioned by day. Returns
+    the streaming query.
+    """
+    from syncledger.streaming.tables import append_new
+
+    objects = (
+        spark.readStream.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .text(root, wholetext=True)
+        .select(F.try_url_decode(F.col("_metadata.file_path")).alias("source_file"), F.col("value").alias("text"))
+        .where(readable())
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        entries = parse_entries(batch).withColumn("day", F.to_date("time"))
+        append_new(entries, table, ["source_file", "entry_index"], "day")
+
+    writer = objects.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -47,3 +47,20 @@ def test_missing_folder_gives_empty_table(spark, scratch):
     objects = read_log_folder(spark, os.path.join(scratch, "does-not-exist"))
     assert objects.count() == 0 and objects.columns == ["source_file", "text"]
     assert LogSet.from_objects(objects).entries.count() == 0
+
+
+def test_streaming_folder_ingest_picks_up_new_objects_once(spark, scratch):
+    from syncledger.streaming.incremental import stream_log_folder
+
+    root = os.path.join(scratch, "incoming")
+    table, ckpt = os.path.join(scratch, "entries"), os.path.join(scratch, "ckpt")
+    _gz(os.path.join(root, "a", "000000.gz"), SAMPLE)
+    stream_log_folder(spark, root, table, ckpt).awaitTermination()
+    first = spark.read.parquet(table).count()
+    _gz(os.path.join(root, "b", "000000.gz"), SAMPLE)
+    for _ in range(2):  # a restart finds the new object once, and a further run adds nothing
+        stream_log_folder(spark, root, table, ckpt).awaitTermination()
+    stored = spark.read.parquet(table)
+    expected = len(bf.parse_text("x", SAMPLE))
+    assert first == expected and stored.count() == 2 * expected
+    assert stored.select("source_file", "entry_index").distinct().count() == 2 * expected
