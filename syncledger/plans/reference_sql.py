@@ -501,6 +501,12 @@ WHERE suffix(o.source_file, '.gz') GROUP BY o.source_file"""
 
 INCREMENTAL_FILE_INGEST_SQL = READ_LOG_FOLDER_SQL
 
+# The reasons are counted exactly, so the most frequent 20 are stated directly.
+APPROX_TOP_ERROR_REASONS_SQL = WITH + """
+SELECT regexp_replace(regexp_replace(split_part(message, chr(10), 1), ' \\{$', ''), '^\\s+|\\s+$', '', 'g') AS reason,
+       count(*) AS errors
+FROM errors GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
     "parse_entries": PARSE_ENTRIES_SQL,
@@ -547,6 +553,7 @@ REFERENCE_SQL = {
     "run_reports": RUN_REPORTS_SQL,
     "export_log_folder_round_trip": EXPORT_LOG_FOLDER_ROUND_TRIP_SQL,
     "incremental_file_ingest": INCREMENTAL_FILE_INGEST_SQL,
+    "approx_top_error_reasons": APPROX_TOP_ERROR_REASONS_SQL,
     "ingest_log_events": INGEST_LOG_EVENTS_SQL,
     "stream_errors_over_time": STREAM_ERRORS_OVER_TIME_SQL,
     "stream_late_events": STREAM_LATE_EVENTS_SQL,
