@@ -45,7 +45,8 @@ def run_parse_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_read_log_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The batch entry job: entries of the gzipped log objects, stored as the entries table.
+    """The batch entry job: entries of the gzipped log objects, stored as the entries table
+    partitioned by the UTC day of their time (so later reads prune by date).
 
     Objects whose text is not readable are skipped and listed in the ``unreadable_objects`` table.
     """
@@ -53,7 +54,8 @@ def run_read_log_folder(spark: SparkSession, root: str) -> DataFrame:
 
     logs = _logs(spark, root)
     write_and_read(unreadable_objects(load_table(spark, root, "log_files")), table_dir(spark, "unreadable_objects"))
-    return write_and_read(logs.entries, table_dir(spark, "entries"))
+    stored = write_and_read(logs.entries.withColumn("day", F.to_date("time")), table_dir(spark, "entries"), ["day"])
+    return stored.drop("day")
 
 
 def run_parse_log_lines(spark: SparkSession, root: str) -> DataFrame:
