@@ -507,6 +507,23 @@ SELECT regexp_replace(regexp_replace(split_part(message, chr(10), 1), ' \\{$', '
        count(*) AS errors
 FROM errors GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20"""
 
+ERROR_ANOMALY_MODEL_SQL = WITH + """,
+hourly AS (SELECT date_trunc('hour', time) AS hour, count(*) AS n FROM errors WHERE time IS NOT NULL GROUP BY 1),
+bounds AS (SELECT min(hour) AS lo, max(hour) AS hi FROM hourly),
+hours AS (SELECT h AS hour FROM bounds, generate_series(lo, hi, INTERVAL 1 HOUR) AS g(h)),
+filled AS (
+  SELECT hours.hour, coalesce(hourly.n, 0) AS error_count, dayofweek(hours.hour) AS weekday, hour(hours.hour) AS hour_of_day
+  FROM hours LEFT JOIN hourly USING (hour)
+),
+scored AS (
+  SELECT *, avg(error_count) OVER w AS expected, stddev_pop(error_count) OVER w AS spread
+  FROM filled WINDOW w AS (PARTITION BY weekday, hour_of_day)
+)
+SELECT hour, error_count, CAST(expected AS DOUBLE) AS expected,
+       CASE WHEN spread > 0 THEN (error_count - expected) / spread END AS z_score,
+       coalesce(CASE WHEN spread > 0 THEN (error_count - expected) / spread END >= 3.0, false) AND error_count >= 3 AS anomaly
+FROM scored"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
     "parse_entries": PARSE_ENTRIES_SQL,
@@ -554,6 +571,7 @@ REFERENCE_SQL = {
     "export_log_folder_round_trip": EXPORT_LOG_FOLDER_ROUND_TRIP_SQL,
     "incremental_file_ingest": INCREMENTAL_FILE_INGEST_SQL,
     "approx_top_error_reasons": APPROX_TOP_ERROR_REASONS_SQL,
+    "error_anomaly_model": ERROR_ANOMALY_MODEL_SQL,
     "ingest_log_events": INGEST_LOG_EVENTS_SQL,
     "stream_errors_over_time": STREAM_ERRORS_OVER_TIME_SQL,
     "stream_late_events": STREAM_LATE_EVENTS_SQL,
