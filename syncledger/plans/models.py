@@ -101,7 +101,7 @@ def error_message_clusters(errors: DataFrame) -> DataFrame:
         F.min_by(error_reason(F.col("message")), order_key()).alias("example"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
-    ).withColumn("family_id", F.xxhash64("template"))
+    ).withColumn("family_id", F.md5("template"))
 
 
 def balance_chains(transactions: DataFrame, max_rounds: int = 64) -> DataFrame:

@@ -18,14 +18,18 @@ def _q(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
-def _header_cte(time_expr: str | None = None, extra: str = "") -> str:
+DEFAULT_GROUPS = {"time": 1, "category": 2, "req_id": 3, "ver": 4, "secondary_time": 5, "secondary_req_id": 6, "level": 7}
+
+
+def _header_cte(time_expr: str | None = None, extra: str = "", header: str = HEADER, groups: dict | None = None) -> str:
     """``entries`` from a CTE ``kept(source_file, entry_index, body[, ...])``: header fields and message."""
-    h = _q(HEADER)
+    h = _q(header)
+    g = groups or DEFAULT_GROUPS
 
     def field(i: int) -> str:
         return f"nullif(regexp_extract(line1, {h}, {i}), '')"
 
-    time = time_expr or f"timezone('UTC', try_cast({field(1)} AS TIMESTAMPTZ))"
+    time = time_expr or f"timezone('UTC', try_cast({field(g['time'])} AS TIMESTAMPTZ))"
     return f"""
 lined AS (
   SELECT *, split_part(body, chr(10), 1) AS line1,
@@ -34,9 +38,9 @@ lined AS (
 ),
 entries AS (
   SELECT {time} AS time,
-         {field(2)} AS category, {field(3)} AS req_id, {field(4)} AS ver,
-         timezone('UTC', try_cast({field(5)} AS TIMESTAMPTZ)) AS secondary_time,
-         {field(6)} AS secondary_req_id, {field(7)} AS level,
+         {field(g['category'])} AS category, {field(g['req_id'])} AS req_id, {field(g['ver'])} AS ver,
+         timezone('UTC', try_cast({field(g['secondary_time'])} AS TIMESTAMPTZ)) AS secondary_time,
+         {field(g['secondary_req_id'])} AS secondary_req_id, {field(g['level'])} AS level,
          CASE WHEN regexp_extract(line1, {h}, 0) = '' THEN line1
               ELSE regexp_replace(substr(line1, length(regexp_extract(line1, {h}, 0)) + 1), '^\\s+|\\s+$', '', 'g')
          END || rest AS message,
@@ -46,7 +50,7 @@ entries AS (
 )"""
 
 
-def _entries_cte(where_objects: str, source: str = "log_files") -> str:
+def _entries_cte(where_objects: str, source: str = "log_files", header: str = HEADER, groups: dict | None = None) -> str:
     return f"""
 objects AS (
   SELECT source_file, regexp_replace(regexp_replace(text, '\\r\\n', chr(10), 'g'), '\\r', chr(10), 'g') AS text
@@ -63,7 +67,7 @@ kept AS (
   SELECT source_file, CAST(row_number() OVER (PARTITION BY source_file ORDER BY pos) - 1 AS INTEGER) AS entry_index,
          regexp_replace(chunk, '\\n$', '') AS body
   FROM pieces WHERE regexp_matches(chunk, '\\S')
-),""" + _header_cte()
+),""" + _header_cte(header=header, groups=groups)
 
 
 # Delivered events, each event id once, as entries: the event time in front of the message.
@@ -524,6 +528,65 @@ SELECT hour, error_count, CAST(expected AS DOUBLE) AS expected,
        coalesce(CASE WHEN spread > 0 THEN (error_count - expected) / spread END >= 3.0, false) AND error_count >= 3 AS anomaly
 FROM scored"""
 
+# The application-line grammar of the custom header example: the second timestamp is the
+# secondary time. Groups: time, secondary_time, category, req_id, ver, secondary_req_id, level.
+APPLICATION_HEADER = (
+    r"^(" + TS + r")(?:\s+(?:(" + TS + r")|(\S+)))?(?:\s+RequestId:\s*([\w-]+))?(?:\s+Version:\s*(\S+))?"
+    r"(?:\t([\w-]+))?(?:\t(\w+))?"
+)
+CUSTOM_HEADER_PARSE_SQL = "WITH " + _entries_cte(
+    "WHERE suffix(source_file, '.gz')", header=APPLICATION_HEADER,
+    groups={"time": 1, "secondary_time": 2, "category": 3, "req_id": 4, "ver": 5, "secondary_req_id": 6, "level": 7},
+) + f"\nSELECT {ENTRY_COLUMNS} FROM entries"
+
+USER_ANOMALY_SCORES_SQL = WITH + """,
+keys AS (SELECT DISTINCT request_id, user_id FROM sync_exact WHERE request_id IS NOT NULL),
+per_user AS (
+  SELECT t.user_id, count(*) AS transactions, count(k.user_id) AS failed,
+         count(*) FILTER (WHERE t.new_balance < 0) AS overdrafts
+  FROM tx_exact t LEFT JOIN keys k ON k.request_id = t.request_id AND k.user_id = t.user_id
+  WHERE t.user_id IS NOT NULL GROUP BY 1
+),
+negative AS (
+  SELECT user_id, count(*) FILTER (WHERE subscription_balance < 0 OR payment_balance < 0) AS negative_syncs
+  FROM sync_exact GROUP BY 1
+),
+users AS (
+  SELECT coalesce(p.user_id, n.user_id) AS user_id, coalesce(p.transactions, 0) AS transactions,
+         coalesce(p.failed, 0) AS failed, coalesce(p.overdrafts, 0) AS overdrafts,
+         coalesce(n.negative_syncs, 0) AS negative_syncs,
+         CASE WHEN coalesce(p.transactions, 0) > 0 THEN p.failed / p.transactions ELSE 0.0 END AS failure_rate
+  FROM per_user p FULL JOIN negative n USING (user_id)
+),
+stats AS (
+  SELECT avg(failed) AS mf, stddev_pop(failed) AS sf, avg(overdrafts) AS mo, stddev_pop(overdrafts) AS so,
+         avg(negative_syncs) AS mn, stddev_pop(negative_syncs) AS sn, avg(failure_rate) AS mr, stddev_pop(failure_rate) AS sr
+  FROM users
+)
+SELECT user_id, transactions, failed, overdrafts, negative_syncs, failure_rate,
+       CASE WHEN sf > 0 THEN greatest(0.0, (failed - mf) / sf) ELSE 0.0 END
+       + CASE WHEN so > 0 THEN greatest(0.0, (overdrafts - mo) / so) ELSE 0.0 END
+       + CASE WHEN sn > 0 THEN greatest(0.0, (negative_syncs - mn) / sn) ELSE 0.0 END
+       + CASE WHEN sr > 0 THEN greatest(0.0, (failure_rate - mr) / sr) ELSE 0.0 END AS score
+FROM users, stats"""
+
+# Error families: the reason line with UUIDs, long hex ids, quoted strings and numbers masked.
+_REASON = "regexp_replace(regexp_replace(split_part(message, chr(10), 1), ' \\{$', ''), '^\\s+|\\s+$', '', 'g')"
+_TEMPLATE = _REASON
+for _pattern, _token in (
+    (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", "<uuid>"),
+    (r"\b[0-9a-fA-F]{16,}\b", "<hex>"),
+    (r"'[^']*'", "<str>"),
+    (r'"[^"]*"', "<str>"),
+    (r"\b\d+(?:\.\d+)?\b", "<num>"),
+):
+    _TEMPLATE = f"regexp_replace({_TEMPLATE}, {_q(_pattern)}, {_q(_token)}, 'g')"
+ERROR_MESSAGE_CLUSTERS_SQL = WITH + f"""
+SELECT {_TEMPLATE} AS template, count(*) AS errors, count(DISTINCT {_REASON}) AS variants,
+       first({_REASON} ORDER BY time NULLS LAST, source_file, entry_index) AS example,
+       min(time) AS first_time, max(time) AS last_time, md5({_TEMPLATE}) AS family_id
+FROM errors GROUP BY 1"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
     "parse_entries": PARSE_ENTRIES_SQL,
@@ -572,6 +635,9 @@ REFERENCE_SQL = {
     "incremental_file_ingest": INCREMENTAL_FILE_INGEST_SQL,
     "approx_top_error_reasons": APPROX_TOP_ERROR_REASONS_SQL,
     "error_anomaly_model": ERROR_ANOMALY_MODEL_SQL,
+    "custom_header_parse": CUSTOM_HEADER_PARSE_SQL,
+    "user_anomaly_scores": USER_ANOMALY_SCORES_SQL,
+    "error_message_clusters": ERROR_MESSAGE_CLUSTERS_SQL,
     "ingest_log_events": INGEST_LOG_EVENTS_SQL,
     "stream_errors_over_time": STREAM_ERRORS_OVER_TIME_SQL,
     "stream_late_events": STREAM_LATE_EVENTS_SQL,
