@@ -250,7 +250,8 @@ candidates AS (
          row_number() OVER (PARTITION BY e.source_file, e.entry_index
                             ORDER BY t.time IS NULL DESC, t.time DESC, t.source_file DESC, t.entry_index DESC) AS r
   FROM errors e JOIN tx_exact t ON e.request_id = t.request_id AND t.action IS NOT NULL
-  WHERE (t.time IS NULL, t.time, t.source_file, t.entry_index) <= (e.time IS NULL, e.time, e.source_file, e.entry_index)
+  WHERE (t.time IS NULL, coalesce(t.time, TIMESTAMP '1970-01-01'), t.source_file, t.entry_index)
+     <= (e.time IS NULL, coalesce(e.time, TIMESTAMP '1970-01-01'), e.source_file, e.entry_index)
 )
 SELECT coalesce(c.action, 'UNKNOWN') AS action, count(*) AS error_count
 FROM errors e LEFT JOIN candidates c ON c.source_file = e.source_file AND c.entry_index = e.entry_index AND c.r = 1
@@ -587,6 +588,33 @@ SELECT {_TEMPLATE} AS template, count(*) AS errors, count(DISTINCT {_REASON}) AS
        min(time) AS first_time, max(time) AS last_time, md5({_TEMPLATE}) AS family_id
 FROM errors GROUP BY 1"""
 
+BALANCE_CHAIN_RECONSTRUCTION_SQL = "WITH RECURSIVE " + PARSED + """,
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY time NULLS LAST, source_file, entry_index) AS r
+    FROM tx_exact WHERE user_id IS NOT NULL) WHERE r = 1
+),
+tx AS (
+  SELECT *, coalesce(currency, 'UNKNOWN') AS cur, source_file || '#' || entry_index AS node,
+         (time IS NULL, coalesce(time, TIMESTAMP '1970-01-01'), source_file, entry_index) AS k
+  FROM firsts
+),
+candidates AS (
+  SELECT c.node, p.node AS parent, row_number() OVER (PARTITION BY c.node ORDER BY p.k DESC) AS r
+  FROM tx c JOIN tx p ON p.user_id = c.user_id AND p.cur = c.cur AND p.new_balance = c.old_balance AND p.k < c.k
+),
+links AS (SELECT tx.node, c.parent FROM tx LEFT JOIN candidates c ON c.node = tx.node AND c.r = 1),
+walk(node, step, depth) AS (
+  SELECT node, node, 1 FROM links
+  UNION ALL
+  SELECT w.node, l.parent, w.depth + 1 FROM walk w JOIN links l ON l.node = w.step WHERE l.parent IS NOT NULL
+),
+ends AS (SELECT node, arg_max(step, depth) AS root, max(depth) AS chain_position FROM walk GROUP BY node)
+SELECT t.user_id, t.cur AS currency, t.transaction_id, t.time, p.transaction_id AS previous_transaction_id,
+       r.transaction_id AS chain_root_transaction_id, e.chain_position
+FROM tx t JOIN links l USING (node) JOIN ends e USING (node)
+LEFT JOIN tx p ON p.node = l.parent LEFT JOIN tx r ON r.node = e.root"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
     "parse_entries": PARSE_ENTRIES_SQL,
@@ -638,6 +666,7 @@ REFERENCE_SQL = {
     "custom_header_parse": CUSTOM_HEADER_PARSE_SQL,
     "user_anomaly_scores": USER_ANOMALY_SCORES_SQL,
     "error_message_clusters": ERROR_MESSAGE_CLUSTERS_SQL,
+    "balance_chain_reconstruction": BALANCE_CHAIN_RECONSTRUCTION_SQL,
     "ingest_log_events": INGEST_LOG_EVENTS_SQL,
     "stream_errors_over_time": STREAM_ERRORS_OVER_TIME_SQL,
     "stream_late_events": STREAM_LATE_EVENTS_SQL,
