@@ -230,6 +230,12 @@ def top_users_by_loss(report: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+# The columns that balance continuity and balance chains read from a transaction.
+CHAIN_COLUMNS = (
+    "transaction_id", "user_id", "currency", "old_balance", "new_balance", "time", "source_file", "entry_index",
+)
+
+
 def first_copy_per_transaction(transactions: DataFrame) -> DataFrame:
     """One row per transaction id: the copy with the least entry order."""
     first = F.min_by(F.struct(*[F.col(c) for c in transactions.columns]), order_key())
@@ -240,7 +246,7 @@ def balance_continuity_breaks(transactions: DataFrame) -> DataFrame:
     """Transactions whose old balance differs from the same user's previous new balance in the
     same currency, in entry order; each transaction id counted once."""
     tx = first_copy_per_transaction(
-        transactions.where(F.col("user_id").isNotNull() & F.col("transaction_id").isNotNull())
+        transactions.where(F.col("user_id").isNotNull() & F.col("transaction_id").isNotNull()).select(*CHAIN_COLUMNS)
     ).withColumn("currency", F.coalesce("currency", F.lit(UNKNOWN)))
     scanned = running(
         tx, ["user_id", "currency"], order_key(), time_segments(),

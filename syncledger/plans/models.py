@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from syncledger.functions.columns import order_key
 from syncledger.operators.ordered import running, time_segments
-from syncledger.plans.insights import error_reason, first_copy_per_transaction
+from syncledger.plans.insights import CHAIN_COLUMNS, error_reason, first_copy_per_transaction
 from syncledger.plans.reports import UNKNOWN
 
 
@@ -115,7 +115,7 @@ def balance_chains(transactions: DataFrame, max_rounds: int = 64) -> DataFrame:
     Each round is checkpointed.
     """
     tx = first_copy_per_transaction(
-        transactions.where(F.col("user_id").isNotNull() & F.col("transaction_id").isNotNull())
+        transactions.where(F.col("user_id").isNotNull() & F.col("transaction_id").isNotNull()).select(*CHAIN_COLUMNS)
     ).withColumn("currency", F.coalesce("currency", F.lit(UNKNOWN))).withColumn(
         "node", F.concat_ws("#", "source_file", F.col("entry_index").cast("string"))
     )
