@@ -84,22 +84,22 @@ def balance_sync_from_records(records: DataFrame, mode: str = "parity") -> DataF
             F.sum(F.when(is_t & (F.col("type") == "CREDIT"), F.col("amount"))).alias("credit"),
             F.min(F.when(is_s, F.col("time"))).alias("err_time"),
         )
-        # one row per (request, user): its transactions per currency (a handful) and its errors
-        per_key = per_currency.groupBy("request_id", "user_id").agg(
-            F.collect_list(F.when(F.col("cur").isNotNull(), F.struct("cur", "n_tx", "debit", "credit"))).alias("tx"),
-            (F.sum("n_err") > 0).alias("failed"),
-            F.min("err_time").alias("err_time"),
+        # the errors of each (request, user), attached to its per-currency transaction counts:
+        # both sides are already aggregated, so a busy request is a few rows here
+        errors_per_key = per_currency.where(F.col("cur").isNull()).select(
+            "request_id", "user_id", (F.col("n_err") > 0).alias("failed"), "err_time"
         )
-        linked = F.col("failed") & F.col("request_id").isNotNull()
+        tx_per_key = per_currency.where(F.col("cur").isNotNull()).drop("n_err", "err_time")
+        linked = F.coalesce(F.col("failed"), F.lit(False)) & F.col("request_id").isNotNull()
         report = (
-            per_key.select("user_id", F.explode("tx").alias("t"), linked.alias("linked"), "err_time")
-            .groupBy("user_id", F.col("t.cur").alias("currency"))
+            tx_per_key.join(errors_per_key, ["request_id", "user_id"], "left")
+            .groupBy("user_id", F.col("cur").alias("currency"))
             .agg(
-                F.sum("t.n_tx").alias("total_transactions"),
-                F.sum(F.when(F.col("linked"), F.col("t.n_tx")).otherwise(F.lit(0))).alias("total_error_transactions"),
-                _sum_money(F.when(F.col("linked"), F.col("t.debit"))).alias("total_debit_loss"),
-                _sum_money(F.when(F.col("linked"), F.col("t.credit"))).alias("total_credit_loss"),
-                F.min(F.when(F.col("linked"), F.col("err_time"))).alias("first_error_time"),
+                F.sum("n_tx").alias("total_transactions"),
+                F.sum(F.when(linked, F.col("n_tx")).otherwise(F.lit(0))).alias("total_error_transactions"),
+                _sum_money(F.when(linked, F.col("debit"))).alias("total_debit_loss"),
+                _sum_money(F.when(linked, F.col("credit"))).alias("total_credit_loss"),
+                F.min(F.when(linked, F.col("err_time"))).alias("first_error_time"),
             )
             .where(F.col("total_error_transactions") > 0)
         )
@@ -143,7 +143,7 @@ def top_error_reasons_from_records(records: DataFrame, mode: str = "parity") ->
     """``top_error_reasons`` from tagged records (``t`` transactions, ``e`` errors).
 
     Parity pairs are counted without forming them: per request, errors x transactions of
-    each action (a request has a handful of actions), summed per action.
+    each action, summed per action.
     """
     _check_mode(mode)
     is_t, is_e = F.col("kind") == "t", F.col("kind") == "e"
@@ -152,14 +152,13 @@ def top_error_reasons_from_records(records: DataFrame, mode: str = "parity") ->
         per_action = r.groupBy("request_id", F.when(is_t, F.col("action")).alias("tag")).agg(
             F.count(F.when(is_e, F.lit(1))).alias("n_e"), F.count(F.when(is_t, F.lit(1))).alias("n_t")
         )
-        per_request = per_action.groupBy("request_id").agg(
-            F.sum("n_e").alias("n_e"),
-            F.collect_list(F.when(F.col("tag").isNotNull(), F.struct("tag", "n_t"))).alias("actions"),
-        )
+        # errors per request attached to its per-action transaction counts (both aggregated)
+        errors_per_request = per_action.where(F.col("tag").isNull()).select(F.col("request_id").alias("e_request"), "n_e")
         counted = (
-            per_request.select("n_e", F.explode("actions").alias("a"))
-            .groupBy(F.col("a.tag").alias("action"))
-            .agg(F.sum(F.col("n_e") * F.col("a.n_t")).alias("error_count"))
+            per_action.where(F.col("tag").isNotNull()).drop("n_e")
+            .join(errors_per_request, F.col("request_id").eqNullSafe(F.col("e_request")))
+            .groupBy(F.col("tag").alias("action"))
+            .agg(F.sum(F.col("n_e") * F.col("n_t")).alias("error_count"))
             .where(F.col("error_count") > 0)
         )
     else:
