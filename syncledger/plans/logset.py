@@ -18,8 +18,12 @@ def spread(df: DataFrame, key: str = "source_file") -> DataFrame:
     as one split would otherwise be parsed by a single task. Rows are hashed on ``key`` (the
     object path), which is deterministic on retry without sorting the large text rows.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a remote (Spark Connect) session exposes no partition counts
+        return df
+    if partitions < cores:
         return df.repartition(cores, key)
     return df
 

@@ -20,7 +20,10 @@ def shared_dir(spark: SparkSession) -> str:
     none is set, one is set: on a cluster under the session's warehouse folder (shared
     storage), in a local session a fresh local folder.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session: the server manages checkpoints
+        return (spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="syncledger-")).rstrip("/")
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
