@@ -22,8 +22,11 @@ def shared_dir(spark: SparkSession) -> str:
     """
     try:
         sc = spark.sparkContext
-    except Exception:  # a remote (Spark Connect) session: the server manages checkpoints
-        return (spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="syncledger-")).rstrip("/")
+    except Exception:  # a remote (Spark Connect) session: paths are the server's
+        current = spark.conf.get("spark.checkpoint.dir", None)
+        if not current:
+            current = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/syncledger-checkpoints"
+        return current.rstrip("/")
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
