@@ -1,0 +1 @@
+"""Reconcile wallet balances from multi-line service logs with Spark DataFrame jobs."""

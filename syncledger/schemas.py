@@ -1,11 +1,9 @@
 """Fixed schemas (Spark DDL) of the parsed tables and reports, so that empty results keep their columns."""
 
-
 MONEY = "decimal(20,6)"
 MONEY_SUM = "decimal(30,6)"
 
-LOG_OBJECTS = (
-    "source_file string, text string")
+LOG_OBJECTS = "source_file string, text string"
 
 ENTRIES = (
     "time timestamp, category string, req_id string, ver string, secondary_time timestamp, "

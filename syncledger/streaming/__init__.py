@@ -1,0 +1 @@
+"""Streaming ingest of delivered events and log objects, and continuously maintained reports."""
