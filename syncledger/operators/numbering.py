@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from syncledger.session import shared_dir
+from syncledger.session import materialize
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "seq") -> DataFrame:
     """``df`` sorted by ``order`` with a 1-based position column ``name``."""
-    shared_dir(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = materialize(df.orderBy(*order))
     tagged = ordered.select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono")
     )

@@ -14,6 +14,7 @@ from syncledger.functions.columns import month_label, or_zero, order_key, py_str
 from syncledger.functions.patterns import SYNC_ERROR_EXACT
 from syncledger.operators.extract import records_of
 from syncledger.operators.ordered import running, time_segments
+from syncledger.session import materialize
 from syncledger.plans.reports import UNKNOWN, monthly_counts
 
 # Default overdraft rules: rule name -> SQL predicate over transaction columns.
@@ -113,6 +114,7 @@ def errors_by_reason(errors: DataFrame) -> DataFrame:
 def error_spikes(errors_by_month: DataFrame, z: float = 2.0) -> DataFrame:
     """Months from the first to the last with errors (missing ones count 0), ranked by count and
     flagged when the population z-score reaches ``z``. The month table is small: one row per month."""
+    errors_by_month = materialize(errors_by_month)
     bounds = errors_by_month.agg(
         F.to_date(F.concat(F.min("month"), F.lit("-01"))).alias("lo"),
         F.to_date(F.concat(F.max("month"), F.lit("-01"))).alias("hi"),
@@ -268,9 +270,11 @@ def balance_continuity_breaks(transactions: DataFrame) -> DataFrame:
 def users_in_overdraft(transactions: DataFrame) -> DataFrame:
     """(user, currency) whose latest new balance is negative, with the time since which every
     balance has been negative. Uses only aggregates and a join, so a busy user is not one task."""
-    tx = transactions.where(F.col("user_id").isNotNull() & F.col("new_balance").isNotNull()).withColumn(
-        "currency", F.coalesce("currency", F.lit(UNKNOWN))
-    ).withColumn("_ord", order_key())
+    tx = materialize(
+        transactions.where(F.col("user_id").isNotNull() & F.col("new_balance").isNotNull())
+        .select("user_id", F.coalesce("currency", F.lit(UNKNOWN)).alias("currency"), "new_balance", "time",
+                order_key().alias("_ord"))
+    )
     keys = ["user_id", "currency"]
     latest = tx.groupBy(*keys).agg(
         F.max_by(F.struct("new_balance", "time"), "_ord").alias("last"),

@@ -15,7 +15,7 @@ from syncledger.operators.entries import parse_entries
 from syncledger.operators.lines import entries_from_lines
 from syncledger.plans import approx, insights, quality, reports
 from syncledger.plans.logset import LogSet, spread
-from syncledger.session import table_dir, use_utc
+from syncledger.session import materialize, table_dir, use_utc
 from syncledger.sources.log_objects import load_table, log_objects_from_table
 from syncledger.sources.sinks import write_and_read
 
@@ -28,11 +28,8 @@ def _logs(spark: SparkSession, root: str) -> LogSet:
 def _parsed_once(spark: SparkSession, root: str) -> LogSet:
     """For jobs that read several tables derived from the entries: the entries that are
     transactions or errors are checkpointed once, and every table is extracted from them."""
-    from syncledger.session import shared_dir
-
     logs = _logs(spark, root)
-    shared_dir(spark)
-    return LogSet(relevant_entries(logs.entries).checkpoint(eager=True))
+    return LogSet(materialize(relevant_entries(logs.entries)))
 
 
 # Parsing and reading
@@ -293,15 +290,12 @@ def run_reports(spark: SparkSession, root: str, output_dir: str | None = None, m
     When no entry was parsed nothing is written and no rows are returned. Entries are parsed
     once: the ones the reports read are checkpointed to the shared folder and reused.
     """
-    from syncledger.session import shared_dir
-
     logs = _logs(spark, root)
     out = (output_dir or table_dir(spark, "reports")).rstrip("/")
     empty = spark.createDataFrame([], "report string, rows bigint")
     if logs.entries.isEmpty():
         return empty
-    shared_dir(spark)
-    parsed = LogSet(relevant_entries(logs.entries).checkpoint(eager=True))
+    parsed = LogSet(materialize(relevant_entries(logs.entries)))
     suffix = "" if mode == "parity" else "_exact"
     records = parsed.records(mode)
     balance = write_and_read(reports.balance_sync_from_records(records, mode), f"{out}/balance_sync_report{suffix}")

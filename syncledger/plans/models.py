@@ -10,6 +10,7 @@ from syncledger.functions.columns import order_key
 from syncledger.operators.ordered import running, time_segments
 from syncledger.plans.insights import CHAIN_COLUMNS, error_reason, first_copy_per_transaction
 from syncledger.plans.reports import UNKNOWN
+from syncledger.session import materialize
 
 
 def hourly_error_model(errors: DataFrame, threshold: float = 3.0, min_errors: int = 3) -> DataFrame:
@@ -21,7 +22,9 @@ def hourly_error_model(errors: DataFrame, threshold: float = 3.0, min_errors: in
     least ``min_errors`` errors. The hour table grows with the time span, not with the data.
     """
     timed = errors.where(F.col("time").isNotNull())
-    counts = timed.groupBy(F.date_trunc("hour", "time").alias("hour")).agg(F.count(F.lit(1)).alias("error_count"))
+    counts = materialize(
+        timed.groupBy(F.date_trunc("hour", "time").alias("hour")).agg(F.count(F.lit(1)).alias("error_count"))
+    )
     span = counts.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).where(F.col("lo").isNotNull())
     hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 hour"))).alias("hour"))
     filled = hours.join(counts, "hour", "left").select(
@@ -119,6 +122,7 @@ def balance_chains(transactions: DataFrame, max_rounds: int = 64) -> DataFrame:
     ).withColumn("currency", F.coalesce("currency", F.lit(UNKNOWN))).withColumn(
         "node", F.concat_ws("#", "source_file", F.col("entry_index").cast("string"))
     )
+    tx = materialize(tx)
     producers = tx.where(F.col("new_balance").isNotNull()).select(
         "user_id", "currency", F.col("new_balance").alias("balance"), "time", "source_file", "entry_index",
         F.col("node").alias("made_by"), F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("node"),
@@ -137,10 +141,7 @@ def balance_chains(transactions: DataFrame, max_rounds: int = 64) -> DataFrame:
         "node", "user_id", "currency", "transaction_id", "time", "parent",
         F.col("parent").alias("target"), F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("depth"),
     )
-    from syncledger.session import shared_dir
-
-    shared_dir(nodes.sparkSession)
-    nodes = nodes.checkpoint(eager=True)
+    nodes = materialize(nodes)
     for _ in range(max_rounds):
         hop = nodes.select(F.col("node").alias("target"), F.col("target").alias("next"), F.col("depth").alias("more"))
         stepped = nodes.join(hop, "target", "left").select(
@@ -148,7 +149,8 @@ def balance_chains(transactions: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.coalesce("next", "target").alias("target"),
             (F.col("depth") + F.when(F.col("next").isNotNull(), F.col("more")).otherwise(F.lit(0))).alias("depth"),
             F.col("next").isNotNull().alias("_moved"),
-        ).checkpoint(eager=True)
+        )
+        stepped = materialize(stepped)
         if stepped.where("_moved").isEmpty():
             nodes = stepped.drop("_moved")
             break

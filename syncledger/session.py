@@ -49,3 +49,13 @@ def table_dir(spark: SparkSession, name: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique location under the shared folder for one run's files."""
     return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared folder and return the stored copy.
+
+    Used where a job reads an intermediate table more than once: without it, every read
+    would redo the work behind the table (usually parsing log text).
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from syncledger.operators.entries import parse_entries
 from syncledger.plans.logset import spread
 from syncledger.sources.log_objects import SUFFIX, readable
+from syncledger.session import materialize
 from syncledger.streaming.tables import read_if_exists
 
 
@@ -28,7 +29,7 @@ def ingest_new_objects(objects: DataFrame, table: str, manifest: str, modified_u
     done = _ingested(spark, table, manifest)
     if done is not None:
         candidates = candidates.join(done, "source_file", "left_anti")
-    batch = candidates.select("source_file", "text", "modified_at").checkpoint(eager=True)
+    batch = materialize(candidates.select("source_file", "text", "modified_at"))
     taken = batch.count()
     if taken == 0:
         return 0

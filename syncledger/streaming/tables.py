@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from syncledger.session import shared_dir
+from syncledger.session import materialize
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -52,8 +52,7 @@ def upsert_partitions(rows: DataFrame, path: str, keys: Sequence[str], partition
     if existing is not None:
         kept = existing.join(rows.select(*keys).distinct(), list(keys), "left_anti")
         merged = kept.unionByName(rows.select(*existing.columns))
-        shared_dir(spark)
-        merged = merged.checkpoint(eager=True)
+        merged = materialize(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
