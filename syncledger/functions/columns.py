@@ -54,4 +54,5 @@ def money(s: Column) -> Column:
 
 
 def or_zero(c: Column) -> Column:
+    """The column, or 0 where it is NULL."""
     return F.coalesce(c, F.lit(0))

@@ -99,6 +99,7 @@ def extract_errors(entries: DataFrame) -> DataFrame:
 
 
 def sync_error_pattern(mode: str) -> str:
+    """The balance-sync failure pattern of the given rule set."""
     _check_mode(mode)
     return SYNC_ERROR_PARITY if mode == "parity" else SYNC_ERROR_EXACT
 

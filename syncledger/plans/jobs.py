@@ -62,16 +62,19 @@ def run_parse_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_entries_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per gzipped log object: entries, timed entries and their time range (0 for an empty object)."""
     logs = _logs(spark, root)
     objects = load_table(spark, root, "log_files").where(F.col("source_file").endswith(".gz"))
     return quality.entries_per_file(objects, logs.entries)
 
 
 def run_entry_count(spark: SparkSession, root: str) -> DataFrame:
+    """How many entries a run parsed; the report job writes nothing when it is zero."""
     return quality.entry_count(_logs(spark, root).entries)
 
 
 def run_sorted_entries(spark: SparkSession, root: str) -> DataFrame:
+    """All entries in time order (NULL times last, then file and position) with a 1-based position."""
     return quality.sorted_entries(_logs(spark, root).entries)
 
 
@@ -84,14 +87,17 @@ def run_quarantine_unparsed_entries(spark: SparkSession, root: str) -> DataFrame
 
 
 def run_entry_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Entries per line shape (cold start, start, end, report, metric, application), to check parsing coverage."""
     return quality.entry_shapes(_logs(spark, root).entries)
 
 
 def run_level_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Entries and errors per normalised log level, to watch error and warning volume."""
     return quality.level_counts(_logs(spark, root).entries)
 
 
 def run_request_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per request: time range, entries, transactions, errors and sync errors."""
     return quality.request_summary(_logs(spark, root).entries)
 
 
@@ -99,26 +105,32 @@ def run_request_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_extract_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions under the established rules (unanchored names, unsigned whole balances)."""
     return _logs(spark, root).transactions("parity")
 
 
 def run_extract_transactions_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions with anchored names and signed, fractional numbers."""
     return _logs(spark, root).transactions("exact")
 
 
 def run_extract_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Error entries: level ERROR in any case, or the whole word error in the message."""
     return _logs(spark, root).errors
 
 
 def run_extract_sync_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Balance-sync failures under the established unsigned integer rule."""
     return _logs(spark, root).sync_errors("parity")
 
 
 def run_extract_sync_errors_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Balance-sync failures keeping negative and fractional balances, so overdrafts are kept."""
     return _logs(spark, root).sync_errors("exact")
 
 
 def run_duplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction ids logged more than once (retries, re-delivered exports)."""
     return quality.duplicate_transactions(_logs(spark, root).transactions("exact"))
 
 
@@ -132,29 +144,35 @@ def run_validate_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balance_sync(logs: LogSet, mode: str) -> DataFrame:
+    """The balance-sync report of a parsed log set under ``mode``, from one pass of tagged records."""
     return reports.balance_sync_from_records(logs.records(mode, "ts"), mode)
 
 
 def run_balance_sync_report(spark: SparkSession, root: str) -> DataFrame:
+    """Affected users with failed transactions and losses as established, stored as a table."""
     report = balance_sync(_logs(spark, root), "parity")
     return write_and_read(report, table_dir(spark, "balance_sync_report"))
 
 
 def run_balance_sync_report_exact(spark: SparkSession, root: str) -> DataFrame:
+    """The corrected balance-sync report per user and currency, stored as a table."""
     report = balance_sync(_logs(spark, root), "exact")
     return write_and_read(report, table_dir(spark, "balance_sync_report_exact"))
 
 
 def run_errors_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly counts of all error entries (the trend chart's data), stored as a table."""
     monthly = reports.errors_over_time(_logs(spark, root).errors)
     return write_and_read(monthly, table_dir(spark, "errors_over_time")).orderBy("month")
 
 
 def run_sync_errors_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly counts of balance-sync failures only."""
     return insights.sync_errors_over_time(_logs(spark, root).sync_errors("exact"))
 
 
 def run_top_error_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Error x transaction pairs per action of the same request, stored as a table."""
     logs = _logs(spark, root)
     reasons = reports.top_error_reasons_from_records(logs.records("parity", "te"), "parity")
     stored = write_and_read(reasons, table_dir(spark, "top_error_reasons"))
@@ -162,20 +180,24 @@ def run_top_error_reasons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_top_error_reasons_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Each error once, under the action of its request's latest transaction not after it."""
     logs = _logs(spark, root)
     return reports.top_error_reasons_from_records(logs.records("exact", "te"), "exact")
 
 
 def run_loss_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Debit and credit loss per currency over the balance-sync report, stored as a table."""
     losses = reports.loss_by_currency(balance_sync(_logs(spark, root), "parity"))
     return write_and_read(losses, table_dir(spark, "loss_by_currency")).orderBy("currency")
 
 
 def run_loss_by_currency_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Debit and credit loss per currency over the corrected report."""
     return reports.loss_by_currency(balance_sync(_logs(spark, root), "exact"))
 
 
 def run_report_chart_data(spark: SparkSession, root: str) -> DataFrame:
+    """The data behind the monthly line, reasons pie and loss columns, as one long table."""
     logs = _parsed_once(spark, root)
     return reports.report_chart_data(
         reports.errors_over_time(logs.errors),
@@ -188,45 +210,55 @@ def run_report_chart_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_overdraft_events(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions that break an overdraft rule, one row per transaction and rule."""
     return insights.overdraft_events(_logs(spark, root).transactions("exact"))
 
 
 def run_overdraft_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's sync failures in order, with gaps and the onset of overdraft."""
     return insights.overdraft_timeline(_logs(spark, root).sync_errors("exact"))
 
 
 def run_failed_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Each failed transaction with its request's first sync error and the balance gap."""
     logs = _parsed_once(spark, root)
     return insights.failed_transactions(logs.transactions("exact"), logs.sync_errors("exact"))
 
 
 def run_errors_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Errors per type (sync or other) and reason line."""
     return insights.errors_by_reason(_logs(spark, root).errors)
 
 
 def run_error_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Months flagged when their error count is unusually high against all months in the range."""
     return insights.error_spikes(reports.errors_over_time(_logs(spark, root).errors))
 
 
 def run_payment_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, currency and month: activity, debits, credits, closing balance and its change."""
     return insights.payment_trends(_logs(spark, root).transactions("exact"))
 
 
 def run_transaction_sync_links(spark: SparkSession, root: str) -> DataFrame:
+    """The raw transaction x sync-error pairs of the same request and user."""
     logs = _parsed_once(spark, root)
     return insights.transaction_sync_links(logs.transactions("parity"), logs.sync_errors("parity"))
 
 
 def run_error_transaction_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Per request: errors, transactions with an action, and the pairs they make."""
     logs = _logs(spark, root)
     return insights.error_transaction_fanout_from_records(logs.records("parity", "te"))
 
 
 def run_user_transaction_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: transactions, first currency and distinct currencies."""
     return insights.user_transaction_totals(_logs(spark, root).transactions("exact"))
 
 
 def run_monthly_loss_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Failed-sync loss per month of the transaction and currency."""
     logs = _parsed_once(spark, root)
     return insights.monthly_loss_by_currency(
         insights.failed_with_time(logs.transactions("exact"), logs.sync_errors("exact"))
@@ -234,18 +266,22 @@ def run_monthly_loss_by_currency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_top_users_by_loss(spark: SparkSession, root: str) -> DataFrame:
+    """The ten users and currencies with the largest debit loss from failed syncs."""
     return insights.top_users_by_loss(balance_sync(_logs(spark, root), "exact"))
 
 
 def run_balance_continuity_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose old balance differs from the previous new balance (stale state)."""
     return insights.balance_continuity_breaks(_logs(spark, root).transactions("exact"))
 
 
 def run_users_in_overdraft(spark: SparkSession, root: str) -> DataFrame:
+    """Users whose latest balance in a currency is negative, and since when."""
     return insights.users_in_overdraft(_logs(spark, root).transactions("exact"))
 
 
 def run_affected_users_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users with a sync failure per month, and the failures."""
     return insights.affected_users_per_month(_logs(spark, root).sync_errors("exact"))
 
 
@@ -253,15 +289,18 @@ def run_affected_users_per_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_approx_affected_users_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """Affected users per month estimated with HyperLogLog, for very large log sets."""
     return approx.approx_affected_users_per_month(_logs(spark, root).sync_errors("exact"))
 
 
 def run_approx_loss_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of failed amounts per currency."""
     logs = _parsed_once(spark, root)
     return approx.approx_loss_quantiles(insights.failed_transactions(logs.transactions("exact"), logs.sync_errors("exact")))
 
 
 def run_approx_top_error_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """The most frequent error reasons, counted with map-side aggregation in one pass."""
     return approx.approx_top_error_reasons(_logs(spark, root).errors)
 
 
@@ -326,6 +365,7 @@ def run_write_parsed_tables(spark: SparkSession, root: str, output_dir: str | No
     out = (output_dir or table_dir(spark, "parsed")).rstrip("/")
 
     def with_day(df: DataFrame) -> DataFrame:
+        """The table with its UTC day of ``time`` as the partition column."""
         return df.withColumn("day", F.to_date("time"))
 
     entries = write_and_read(with_day(logs.entries), f"{out}/read_log_folder", ["day"]).drop("day")
@@ -423,12 +463,14 @@ def run_custom_header_parse(
 
 
 def run_error_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    """Errors per hour scored against the same hour of the week; anomalous hours flagged."""
     from syncledger.plans import models
 
     return models.hourly_error_model(_logs(spark, root).errors)
 
 
 def run_user_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Users scored by how unusual their failures, overdrafts and failure rate are."""
     from syncledger.plans import models
 
     logs = _parsed_once(spark, root)
@@ -436,12 +478,14 @@ def run_user_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_error_message_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Error families: reason lines with ids, strings and numbers masked."""
     from syncledger.plans import models
 
     return models.error_message_clusters(_logs(spark, root).errors)
 
 
 def run_balance_chain_reconstruction(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction's predecessor by balance, and its chain's root and position."""
     from syncledger.plans import models
 
     return models.balance_chains(_logs(spark, root).transactions("exact"))

@@ -45,13 +45,16 @@ class LogSet:
         return cls.from_objects(load_table(spark, root, "log_files"))
 
     def transactions(self, mode: str = "parity") -> DataFrame:
+        """Transactions of the entries under ``mode``."""
         return extract_transactions(self.entries, mode)
 
     @cached_property
     def errors(self) -> DataFrame:
+        """The error entries."""
         return extract_errors(self.entries)
 
     def sync_errors(self, mode: str = "parity") -> DataFrame:
+        """Balance-sync failures of the error entries under ``mode``."""
         return extract_sync_errors(self.errors, mode)
 
     def records(self, mode: str = "parity", kinds: str = "tes") -> DataFrame:

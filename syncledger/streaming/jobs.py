@@ -76,12 +76,14 @@ def maintain_aggregate(
 
 
 def monthly_error_counts(entries: DataFrame) -> DataFrame:
+    """Error entries counted per UTC month."""
     return entries.where(is_error()).groupBy(month_label(F.col("time")).alias("month")).agg(
         F.count(F.lit(1)).alias("error_count")
     )
 
 
 def late_event_counts(entries: DataFrame, lag_seconds: int = 300) -> DataFrame:
+    """Events per log group and UTC day, late ones (beyond ``lag_seconds``) and the largest delay."""
     delay = (F.unix_micros("ingest_time") - F.unix_micros("time")) / F.lit(1_000_000.0)
     return entries.groupBy("log_group", F.to_date("time").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),

@@ -25,6 +25,7 @@ def ingest_folder(spark: SparkSession, root: str) -> str:
 
 
 def run_ingest_log_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the delivered events into an entries table, each event id once."""
     base = ingest_folder(spark, root)
     return read_or_empty(spark, f"{base}/entries", jobs.ENTRY_TABLE).select(*jobs.EVENT_ENTRY_COLUMNS)
 
@@ -37,14 +38,17 @@ def _aggregate(spark: SparkSession, root: str, name: str, aggregate, schema: str
 
 
 def run_stream_errors_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly error counts kept current from the event stream."""
     return _aggregate(spark, root, "errors_over_time", jobs.monthly_error_counts, ERRORS_OVER_TIME).orderBy("month")
 
 
 def run_stream_late_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events per log group and day, and how many arrived more than five minutes late."""
     return _aggregate(spark, root, "late_events", jobs.late_event_counts, jobs.LATE_EVENTS)
 
 
 def run_stream_sync_error_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Sync errors and distinct users per ten-minute window, kept current from the stream."""
     base = ingest_folder(spark, root)
     stream = jobs.read_entry_stream(spark, f"{base}/entries")
     table = f"{base}/sync_error_windows"
@@ -53,6 +57,7 @@ def run_stream_sync_error_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_balance_sync(spark: SparkSession, root: str) -> DataFrame:
+    """The corrected balance-sync report kept current from the event stream."""
     base = ingest_folder(spark, root)
     stream = jobs.read_entry_stream(spark, f"{base}/entries")
     table = f"{base}/balance_sync"
@@ -61,6 +66,7 @@ def run_stream_balance_sync(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_transaction_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The latest logged version of every transaction id, kept current from the stream."""
     base = ingest_folder(spark, root)
     stream = jobs.read_entry_stream(spark, f"{base}/entries")
     table = f"{base}/transactions"
