@@ -1,3 +1,5 @@
+"""Shared fixtures: a local session with a checkpoint folder, and the test table folders."""
+
 import os
 import tempfile
 

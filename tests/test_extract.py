@@ -1,3 +1,5 @@
+"""Transactions, errors and sync failures under both rule sets, against plain-Python statements."""
+
 import os
 
 import bruteforce as bf

@@ -1,3 +1,5 @@
+"""Writers, incremental ingest, approximate bounds, balance chains and streams against batch."""
+
 import os
 from collections import Counter, defaultdict
 from datetime import timedelta

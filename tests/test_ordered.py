@@ -1,3 +1,5 @@
+"""Segmented running windows and global numbering against plain sequential scans."""
+
 import random
 from datetime import datetime, timedelta
 

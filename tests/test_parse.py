@@ -1,3 +1,5 @@
+"""Log text and log lines to entries, against a plain-Python statement of the grammar."""
+
 import os
 
 import bruteforce as bf

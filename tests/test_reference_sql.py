@@ -1,3 +1,5 @@
+"""Each query against DuckDB SQL that states its result over the raw tables."""
+
 import os
 from decimal import Decimal
 

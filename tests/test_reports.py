@@ -1,3 +1,5 @@
+"""The balance-sync reports, reasons, timelines and failed transactions on made-up logs."""
+
 import os
 from collections import Counter, defaultdict
 from decimal import Decimal

@@ -1,3 +1,5 @@
+"""Folders of gzipped log objects: nested paths, corrupt and non-UTF-8 files, streaming pickup."""
+
 import gzip
 import os
 

@@ -1,3 +1,5 @@
+"""Streaming ingest: restarts, redelivered events, and the streamed report against batch."""
+
 import os
 from datetime import datetime
 
