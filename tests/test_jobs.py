@@ -174,3 +174,24 @@ def test_models_run(logs):
     assert clusters.agg(F.sum("errors")).first()[0] == logs.errors.count()
     scores = models.user_anomaly_scores(logs.transactions("exact"), logs.sync_errors("exact"))
     assert scores.where("score < 0").count() == 0
+
+
+def test_custom_header_must_define_all_fields(spark):
+    from syncledger.operators.entries import parse_entries
+
+    objects = spark.createDataFrame([("a.gz", "2030-01-01T00:00:00.000Z START\n")], "source_file string, text string")
+    with pytest.raises(ValueError):
+        parse_entries(objects, pattern=r"^(\S+)", groups={"time": 1})
+
+
+def test_csv_report_sink_writes_a_header(spark, scratch):
+    import glob
+
+    from syncledger.sources.sinks import write_table
+
+    report = spark.createDataFrame([("SAR", 1.5)], "currency string, total_debit_loss double")
+    path = write_table(report, os.path.join(scratch, "loss"), fmt="csv")
+    lines = open(glob.glob(os.path.join(path, "part-*.csv"))[0]).read().splitlines()
+    assert lines == ["currency,total_debit_loss", "SAR,1.5"]
+    write_table(report, path, fmt="csv")  # writing again replaces
+    assert spark.read.option("header", "true").csv(path).count() == 1
