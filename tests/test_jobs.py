@@ -191,7 +191,8 @@ def test_csv_report_sink_writes_a_header(spark, scratch):
 
     report = spark.createDataFrame([("SAR", 1.5)], "currency string, total_debit_loss double")
     path = write_table(report, os.path.join(scratch, "loss"), fmt="csv")
-    lines = open(glob.glob(os.path.join(path, "part-*.csv"))[0]).read().splitlines()
-    assert lines == ["currency,total_debit_loss", "SAR,1.5"]
+    files = [open(f).read().splitlines() for f in glob.glob(os.path.join(path, "part-*.csv"))]
+    assert files and all(lines[0] == "currency,total_debit_loss" for lines in files if lines)
+    assert [row for lines in files for row in lines[1:]] == ["SAR,1.5"]
     write_table(report, path, fmt="csv")  # writing again replaces
     assert spark.read.option("header", "true").csv(path).count() == 1
