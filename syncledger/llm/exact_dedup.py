@@ -2,7 +2,8 @@
 
 The texts are range-partitioned by splitters that Spark samples from them, and sorted (on
 disk where memory runs out), so that equal texts become neighbours; comparing neighbours in
-full finds the groups. A text with so many copies that they outweigh half an average
+full finds the groups. Splitters hold only the start and the hash of a text, since they
+pass through the driver. A text with so many copies that they outweigh half an average
 partition is spread over several runs, whose results are merged afterwards.
 """
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from syncledger.llm.frames import identified_texts, shuffle_partitions
 from syncledger.session import materialize
 
+START = 16
+
 
 def heavy_texts(texts: DataFrame) -> DataFrame:
     """Hashes of texts whose copies outweigh half an average partition, with the number of runs to spread them over.
@@ -54,12 +57,13 @@ def group_copies(
     texts = texts.withColumn("text", F.coalesce("text", F.lit("")))
 
     placed = texts.join(F.broadcast(heavy_texts(texts)), F.xxhash64("text") == F.col("heavy_hash"), "left").select(
-        "doc_id", "text", F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("runs")), F.lit(-1)).alias("run")
+        "doc_id", "text", F.substring("text", 1, START).alias("start"), F.xxhash64("text").alias("hash"),
+        F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("runs")), F.lit(-1)).alias("run"),
     )
-    copies = Window.partitionBy("text", "run")
+    copies = Window.partitionBy("start", "hash", "text", "run")
     order = F.asc_nulls_last("doc_id") if keep == "smallest" else F.desc_nulls_last("doc_id")
     runs = materialize(
-        placed.repartitionByRange("text", "run").select(
+        placed.repartitionByRange("start", "hash", "run").select(
             "doc_id",
             F.sha2("text", 256).alias("text_sha256"),
             (F.col("run") >= 0).alias("spread"),

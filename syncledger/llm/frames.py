@@ -21,9 +21,9 @@ def identified_texts(documents: DataFrame, id_column: str, text_column: str) ->
     return documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
 
 
-def in_small_batches(df: DataFrame) -> DataFrame:
-    """``df``, with Arrow batches so small that a Python worker holds few long texts at a time."""
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+def in_batches(df: DataFrame, rows: int = ROWS_PER_BATCH) -> DataFrame:
+    """``df``, with Arrow batches of at most ``rows`` rows, so that a Python worker holds few long texts at a time."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     return df
 
 

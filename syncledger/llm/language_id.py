@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncledger.llm.frames import batch_of, identified_texts, in_small_batches
+from syncledger.llm.frames import batch_of, identified_texts, in_batches
 
 BUCKET_BITS = 15
 BLOCK = 1 << 20
@@ -119,7 +119,7 @@ def train(
             yield batch_of(schema, [language] * len(used), used, own[used])
 
     counts = (
-        in_small_batches(chosen).mapInArrow(count, "lang string, bucket int, n long")
+        in_batches(chosen).mapInArrow(count, "lang string, bucket int, n long")
         .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     )
     documents = {row["language"]: row["n"] for row in sizes.collect()}
@@ -150,4 +150,4 @@ def identify(
 
     texts = identified_texts(documents, id_column, text_column)
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return in_small_batches(texts).mapInArrow(score, f"doc_id {kind}, lang_pred string, score double")
+    return in_batches(texts).mapInArrow(score, f"doc_id {kind}, lang_pred string, score double")

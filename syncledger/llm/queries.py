@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncledger.llm import exact_dedup, language_id
+from syncledger.llm import exact_dedup, language_id, simhash
 from syncledger.llm.frames import read_table
 
 
@@ -34,3 +34,8 @@ def run_language_id(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents")
     found = language_id.identify(documents, language_model(documents))
     return found.withColumn("held_out", held_out_language())
+
+
+def run_simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints over three-word shingles differ in at most three bits."""
+    return simhash.group_near_duplicates(read_table(spark, root, "documents"), shingle=3, distance=3)
