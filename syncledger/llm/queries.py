@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncledger.llm import exact_dedup, language_id, simhash
+from syncledger.llm import exact_dedup, language_id, sharding, simhash
 from syncledger.llm.frames import read_table
 
 
@@ -39,3 +39,11 @@ def run_language_id(spark: SparkSession, root: str) -> DataFrame:
 def run_simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints over three-word shingles differ in at most three bits."""
     return simhash.group_near_duplicates(read_table(spark, root, "documents"), shingle=3, distance=3)
+
+
+def run_sharding(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal bytes; equal texts share a shard."""
+    placed = sharding.shard_by_size(read_table(spark, root, "documents"), 24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
