@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncledger.llm import exact_dedup, language_id, sharding, simhash
+from syncledger.llm import decontamination, exact_dedup, language_id, sharding, simhash
 from syncledger.llm.frames import read_table
 
 
@@ -47,3 +47,17 @@ def run_sharding(spark: SparkSession, root: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def run_decontamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and whether that is one word in twenty or more."""
+    found = decontamination.find_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 PART = 1 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
+WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+OUTSIDE_WORDS = frozenset(b for b in range(128) if not WORD.match(bytes([b])))
 
 
 def parts_of(data: bytes, is_break: frozenset[int]) -> Iterator[bytes]:
@@ -25,3 +28,9 @@ def spaced_words(text: str | None, lower: bool = False) -> Iterator[list[bytes]]
     data = (text or "").encode()
     for part in parts_of(data.lower() if lower else data, frozenset(WHITE_SPACE)):
         yield part.split()
+
+
+def plain_words(text: str | None) -> Iterator[list[bytes]]:
+    """Runs of letters, digits and other characters beyond ASCII, A-Z in lower case, as lists of UTF-8 bytes."""
+    for part in parts_of((text or "").encode().lower(), OUTSIDE_WORDS):
+        yield WORD.findall(part)
