@@ -32,18 +32,6 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def pieces_of(text: str, length: int, is_break) -> Iterator[str]:
-    """Cut a very long text into pieces of about ``length`` characters, only where ``is_break(character)`` holds."""
-    start = 0
-    while len(text) - start > length:
-        end = start + length
-        while end < len(text) and not is_break(text[end]):
-            end += 1
-        yield text[start:end]
-        start = end
-    yield text[start:]
-
-
 def batch_of(schema: pa.Schema, *columns) -> pa.RecordBatch:
     """A record batch of ``schema`` from lists or arrays."""
     return pa.RecordBatch.from_arrays(

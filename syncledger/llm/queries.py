@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncledger.llm import decontamination, exact_dedup, language_id, sharding, simhash
+from syncledger.llm import decontamination, exact_dedup, language_id, sharding, simhash, subwords
 from syncledger.llm.frames import read_table
 
 
@@ -61,3 +61,11 @@ def run_decontamination(spark: SparkSession, root: str) -> DataFrame:
         decontamination.is_contaminated().alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"),
     )
+
+
+def run_sentencepiece(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's ids in a public vocabulary, and the CRC-32 of the text that they decode to."""
+    vocabulary = subwords.Vocabulary.load(subwords.model_path())
+    encoded = subwords.encode(read_table(spark, root, "documents"), vocabulary)
+    decoded = subwords.decode(encoded, vocabulary)
+    return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
