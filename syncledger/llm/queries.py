@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncledger.llm import decontamination, exact_dedup, language_id, sharding, simhash, subwords
+from syncledger.llm import decontamination, exact_dedup, language_id, sharding, simhash, subwords, toxicity
 from syncledger.llm.frames import read_table
 
 
@@ -69,3 +69,13 @@ def run_sentencepiece(spark: SparkSession, root: str) -> DataFrame:
     encoded = subwords.encode(read_table(spark, root, "documents"), vocabulary)
     decoded = subwords.decode(encoded, vocabulary)
     return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
+
+
+def run_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is, learned from the labels of four of five folds; ``held_out`` marks the fifth."""
+    held_out = F.coalesce(fold_of("doc_id", 5) == 0, F.lit(False))
+    documents, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    model = toxicity.train(documents, labels.where(~held_out))
+    return toxicity.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
