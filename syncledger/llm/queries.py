@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncledger.llm import decontamination, exact_dedup, language_id, sharding, simhash, subwords, toxicity
+from syncledger.llm import decontamination, exact_dedup, language_id, secrets, sharding, simhash, subwords, toxicity
 from syncledger.llm.frames import read_table
 
 
@@ -79,3 +79,18 @@ def run_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def run_secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, and all places where one stands."""
+    found = secrets.find_secrets(read_table(spark, root, "documents"))
+    counts = [
+        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS
+    ]
+    by_pattern = F.filter("spans", lambda s: s["kind"] != "novel")
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(secrets.written(by_pattern), 256).alias("base_sha256"),
+        secrets.written(F.col("spans")).alias("spans"),
+    )
