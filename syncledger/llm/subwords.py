@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,7 +37,8 @@ SPACE = "▁"
 LONGEST = 60
 WIDE = " " * 4
 PART = 1 << 20
-COMMON_UNITS = 300_000
+COMMON_UNITS = 200_000
+KEPT_UNITS = 150_000
 
 
 @dataclass(frozen=True)
@@ -174,36 +176,45 @@ class Encoder(dict):
     def __init__(self, common: dict[str, bytes], vocabulary: Vocabulary) -> None:
         super().__init__(common)
         self.vocabulary = vocabulary
-        self.limit = 2 * COMMON_UNITS
-        self.longest = max(map(len, vocabulary.pieces))
+        self.room = len(common) + KEPT_UNITS
         self.library = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model)
+        # Ranks of pieces, and -1 for what only begins one: a search for edges can stop at anything else.
+        self.ranks = {piece[:k]: -1 for piece in vocabulary.pieces for k in range(1, len(piece))}
+        self.ranks |= {piece: rank for piece, (rank, _) in vocabulary.pieces.items()}
 
     def __missing__(self, unit: str) -> bytes:
         suits = len(unit) <= LONGEST and not unit.startswith(WIDE)
-        ids = np.array(self.fold(unit) if suits else self.library.encode(unit[1:]), dtype=np.int32).tobytes()
-        if suits and len(self) < self.limit:
+        ids = array("i", self.fold(unit) if suits else self.library.encode(unit[1:])).tobytes()
+        if suits and len(self) < self.room:
             self[unit] = ids
         return ids
 
     def fold(self, unit: str) -> list[int]:
-        """The fold of ``encode_units`` for one unit."""
-        pieces, size = self.vocabulary.pieces, len(unit)
-        edges = sorted(
-            (pieces[part][0], first, first + length)
-            for first in range(size)
-            for length in range(2, min(self.longest, size - first) + 1)
-            if (part := unit[first : first + length]) in pieces
-        )
+        """The fold of ``encode_units`` for one unit. An edge is one number: rank, first and after."""
+        rank_of, size, edges = self.ranks.get, len(unit), []
+        for first in range(size - 1):
+            for after in range(first + 2, size + 1):
+                rank = rank_of(unit[first:after])
+                if rank is None:
+                    break
+                if rank >= 0:
+                    edges.append(rank << 16 | first << 8 | after)
+        edges.sort()
         cuts = (2 << size) - 1
-        for _, first, after in edges:
-            inner = cuts & ((1 << after) - (2 << first))
-            if cuts >> first & 1 and cuts >> after & 1 and inner.bit_count() == 1:
-                cuts ^= inner
-        ids, first = [], 0
+        for edge in edges:
+            first, after = edge >> 8 & 255, edge & 255
+            if cuts >> first & 1 and cuts >> after & 1:
+                inner = cuts & ((1 << after) - (2 << first))
+                if inner and not inner & (inner - 1):
+                    cuts ^= inner
+        pieces, ids, first = self.vocabulary.pieces, [], 0
         for after in range(1, size + 1):
             if cuts >> after & 1:
                 part = unit[first:after]
-                ids += [pieces[part][1]] if part in pieces else [self.vocabulary.first_byte + b for b in part.encode()]
+                if part in pieces:
+                    ids.append(pieces[part][1])
+                else:
+                    ids += [self.vocabulary.first_byte + byte for byte in part.encode()]
                 first = after
         return ids
 
@@ -240,11 +251,13 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, id_column: str = "do
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
     """``encoded`` with the text of its ids; NULL ids give a NULL text."""
-    texts = vocabulary.texts
+    texts = np.array(vocabulary.texts, dtype=object)
 
     def joined(ids: pa.Array) -> pa.Array:
-        return pa.array([
-            None if row is None else b"".join([texts[i] for i in row])[1:].decode("utf-8", "replace") for row in ids.to_pylist()
-        ], pa.string())
+        found = []
+        for row in ids:
+            parts = texts[np.asarray(row.values)].tolist() if row.is_valid else None
+            found.append(None if parts is None else b"".join(parts)[1:].decode("utf-8", "replace"))
+        return pa.array(found, pa.string())
 
     return encoded.withColumn(text_column, F.arrow_udf(joined, "string")(F.col(ids_column)))
