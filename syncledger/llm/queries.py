@@ -84,13 +84,10 @@ def run_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def run_secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: counts by pattern, and all places where one stands."""
     found = secrets.find_secrets(read_table(spark, root, "documents"))
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS
-    ]
     by_pattern = F.filter("spans", lambda s: s["kind"] != "novel")
     return found.select(
         "doc_id",
-        *counts,
+        *[secrets.count_of("spans", kind).alias(f"n_{kind}") for kind in secrets.KINDS],
         F.sha2(secrets.written(by_pattern), 256).alias("base_sha256"),
         secrets.written(F.col("spans")).alias("spans"),
     )

@@ -95,3 +95,8 @@ def find_secrets(documents: DataFrame, *, id_column: str = "doc_id", text_column
 def written(spans: Column) -> Column:
     """Spans as ``kind:start:end``, comma-joined."""
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def count_of(spans: str, kind: str) -> Column:
+    """How many of the spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
