@@ -15,6 +15,9 @@ from syncledger.session import run_dir
 STAGES = [
     ("language_id", stages.known_language),
     ("exact_dedup", stages.distinct_texts),
+    ("near_dedup", stages.distinct_contents),
+    ("decontamination", stages.uncontaminated),
+    ("encoding", stages.encoded),
 ]
 
 

@@ -1,25 +1,43 @@
-"""Filtering steps of the corpus pipeline: each keeps or drops whole documents by one operator's decision."""
+"""Steps of the corpus pipeline: each applies one operator's decision to whole documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncledger.llm import exact_dedup, language_id, queries
+from syncledger.llm import decontamination, exact_dedup, language_id, queries, simhash, subwords
 
 
-def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is among the ``doc_id`` of ``chosen``; each id once."""
-    ids = chosen.select(F.col("doc_id").alias("chosen_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen_id"]), "left_semi").dropDuplicates(["doc_id"])
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is not among the ``doc_id`` of ``dropped``."""
+    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
+    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in some language; those without a letter go."""
-    model = queries.language_model(docs)
-    return only(docs, language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN))
+    """Documents written in some language; NULL texts and those without a letter go."""
+    found = language_id.identify(docs, queries.language_model(docs))
+    return without(docs, found.where(F.col("lang_pred") == language_id.UNKNOWN))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts: the newest."""
-    return only(docs, exact_dedup.group_copies(docs, keep="largest").where("kept"))
+    """One document of each group of equal texts: that with the largest id; of repeated rows, one."""
+    groups = exact_dedup.group_copies(docs, keep="largest")
+    return without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("keep_id")))).dropDuplicates(["doc_id", "text"])
+
+
+def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates: that with the smallest id."""
+    groups = simhash.group_near_duplicates(docs, shingle=3, distance=3)
+    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+
+
+def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents of which less than one word in twenty stands in the benchmark."""
+    found = decontamination.find_contamination(docs, queries.read_table(spark, sf_dir, "benchmark"))
+    return without(docs, found.where(decontamination.is_contaminated()))
+
+
+def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """``doc_id, ids``: every document in a public vocabulary, ready for training."""
+    return subwords.encode(docs, subwords.Vocabulary.load(subwords.model_path()))
