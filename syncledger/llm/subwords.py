@@ -1,17 +1,16 @@
 """Encoding texts with a public SentencePiece vocabulary, and decoding them again.
 
-A text is a sequence of units: a run of spaces and the characters up to the next one. No
-piece spans two units, so each distinct unit is encoded once, as a relational lattice: its
-substrings are joined to the table of pieces, and the matches, grouped by unit, are its
-edges. For a vocabulary of merges (BPE) the best path through the lattice is the one that
-its merges lead to, and a fold over the edges from the best piece on finds it: an edge is
-taken if it joins exactly two of the parts that stand so far.
-
-The most frequent units are encoded so, and their table goes to every task. Its size has a
-fixed bound; a unit that is not in it gets the same fold where it occurs. Two kinds of
-units are left to the vocabulary's own library, as the fold does not suit them: those of
-more than ``LONGEST`` characters, such as texts without spaces, and those that start with
-``WIDE``, since pieces of spaces only have equal scores and thus no order.
+A text is a sequence of units: a space, and what follows up to the next space before a
+character. No piece spans two units, so a frequent unit is encoded once, as a relational
+lattice: its substrings are joined to the table of pieces, and the matches, grouped by unit,
+are its edges. For a vocabulary of merges (BPE) the best path through the lattice is the
+one that its merges lead to, and a fold over the edges from the best piece on finds it: an
+edge is taken if it joins exactly two of the parts that stand so far.
+
+The table of the most frequent units, which cover most of any corpus, has a fixed bound and
+goes to every task. The library of the vocabulary encodes the rare units where they occur,
+and two kinds that the fold does not suit: those of more than ``LONGEST`` characters, such
+as texts without spaces, and runs of spaces, whose pieces have equal scores and no order.
 """
 
 from __future__ import annotations
@@ -32,12 +31,11 @@ from pyspark.sql import functions as F
 from syncledger.llm.frames import batch_of, identified_texts, in_batches
 from syncledger.session import materialize
 
-UNIT = re.compile(" +[^ ]*")
+UNIT = re.compile(" ( *[^ ]*)")
 SPACE = "▁"
 LONGEST = 60
-WIDE = " " * 4
 PART = 1 << 20
-COMMON_UNITS = 200_000
+COMMON_UNITS = 300_000
 KEPT_UNITS = 150_000
 
 
@@ -74,18 +72,16 @@ def model_path(name: str = "piece_bpe_32k.model") -> str:
 
 
 def units_of(text: str) -> Iterator[list[str]]:
-    """The units of a text, a bounded part of it at a time; the text gets a leading space."""
-    text = " " + text.replace(SPACE, " ")
+    """The units of a text without their first space, a bounded part of the text at a time."""
+    text = text.replace(SPACE, " ")
     start = 0
-    while len(text) - start > PART:
+    while start <= len(text):
         end = text.find(" ", start + PART)
         while end > 0 and text[end - 1] == " ":
             end = text.find(" ", end + 1)
-        if end < 0:
-            break
-        yield UNIT.findall(text[start:end])
-        start = end
-    yield UNIT.findall(text[start:])
+        part = text[start : end if end >= 0 else len(text)]
+        yield UNIT.findall(" " + part) if "  " in part or part[:1] == " " else part.split(" ")
+        start = end + 1 if end >= 0 else len(text) + 1
 
 
 def count_units(texts: DataFrame) -> DataFrame:
@@ -108,7 +104,7 @@ def count_units(texts: DataFrame) -> DataFrame:
 
 def most_common(counts: DataFrame, limit: int) -> DataFrame:
     """Units that the fold suits, above the lowest frequency class that keeps them within ``limit``."""
-    counts = materialize(counts.where((F.length("unit") <= LONGEST) & ~F.startswith("unit", F.lit(WIDE))))
+    counts = materialize(counts.where((F.length("unit") < LONGEST) & ~F.startswith("unit", F.lit(" "))))
     frequency = F.floor(F.log2("n") * 4)
     classes = counts.groupBy(frequency.alias("class")).agg(F.count(F.lit(1)).alias("units")).collect()
     lowest, total = None, 0
@@ -126,7 +122,7 @@ def bit(at: Column) -> Column:
 
 
 def encode_units(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``unit, ids`` for distinct units of at most ``LONGEST`` characters, folded over their lattices.
+    """``unit, ids`` for distinct units of at most ``LONGEST`` characters with their space, folded over their lattices.
 
     The parts of a unit are held as bits of a long: bit k is set while a part starts at
     character k. An edge from ``first`` to ``after`` joins two parts if both ends are cuts
@@ -136,11 +132,11 @@ def encode_units(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         [(piece, rank, number) for piece, (rank, number) in vocabulary.pieces.items()], "piece string, rank int, id int"
     )
     longest = max(map(len, vocabulary.pieces))
-    size = F.length("unit")
+    size = F.length("unit") + 1
     substrings = (
         units.withColumn("first", F.explode(F.sequence(F.lit(0), size - 1)))
         .withColumn("after", F.explode(F.sequence(F.col("first") + 1, F.least(F.col("first") + longest, size))))
-        .withColumn("part", F.substr("unit", F.col("first") + 1, F.col("after") - F.col("first")))
+        .withColumn("part", F.substr(F.concat(F.lit(" "), "unit"), F.col("first") + 1, F.col("after") - F.col("first")))
     )
     raw = F.transform(
         F.sequence(F.lit(1), F.octet_length("part")),
@@ -171,53 +167,20 @@ def encode_units(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class Encoder(dict):
-    """Ids of units as packed 32-bit integers; a unit that is not there is folded when asked for."""
+    """Ids of units as packed 32-bit integers; the library adds a unit that is not there."""
 
-    def __init__(self, common: dict[str, bytes], vocabulary: Vocabulary) -> None:
+    def __init__(self, common: dict[str, bytes], model: bytes) -> None:
         super().__init__(common)
-        self.vocabulary = vocabulary
         self.room = len(common) + KEPT_UNITS
-        self.library = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model)
-        # Ranks of pieces, and -1 for what only begins one: a search for edges can stop at anything else.
-        self.ranks = {piece[:k]: -1 for piece in vocabulary.pieces for k in range(1, len(piece))}
-        self.ranks |= {piece: rank for piece, (rank, _) in vocabulary.pieces.items()}
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self[""] = array("i", [self.library.piece_to_id(SPACE)]).tobytes()
 
     def __missing__(self, unit: str) -> bytes:
-        suits = len(unit) <= LONGEST and not unit.startswith(WIDE)
-        ids = array("i", self.fold(unit) if suits else self.library.encode(unit[1:])).tobytes()
-        if suits and len(self) < self.room:
+        ids = array("i", self.library.encode(unit)).tobytes()
+        if len(unit) < LONGEST and len(self) < self.room:
             self[unit] = ids
         return ids
 
-    def fold(self, unit: str) -> list[int]:
-        """The fold of ``encode_units`` for one unit. An edge is one number: rank, first and after."""
-        rank_of, size, edges = self.ranks.get, len(unit), []
-        for first in range(size - 1):
-            for after in range(first + 2, size + 1):
-                rank = rank_of(unit[first:after])
-                if rank is None:
-                    break
-                if rank >= 0:
-                    edges.append(rank << 16 | first << 8 | after)
-        edges.sort()
-        cuts = (2 << size) - 1
-        for edge in edges:
-            first, after = edge >> 8 & 255, edge & 255
-            if cuts >> first & 1 and cuts >> after & 1:
-                inner = cuts & ((1 << after) - (2 << first))
-                if inner and not inner & (inner - 1):
-                    cuts ^= inner
-        pieces, ids, first = self.vocabulary.pieces, [], 0
-        for after in range(1, size + 1):
-            if cuts >> after & 1:
-                part = unit[first:after]
-                if part in pieces:
-                    ids.append(pieces[part][1])
-                else:
-                    ids += [self.vocabulary.first_byte + byte for byte in part.encode()]
-                first = after
-        return ids
-
     def encode(self, text: str | None) -> np.ndarray | None:
         """Ids of a text: none for an empty one, None for NULL."""
         if not text:
@@ -240,7 +203,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, id_column: str = "do
     }
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(common, vocabulary)
+        encoder = Encoder(common, vocabulary.model)
         for batch in batches:
             found = pa.array([encoder.encode(text) for text in batch["text"].to_pylist()], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], found], ["doc_id", "ids"])
