@@ -4,7 +4,8 @@ A passage is repeated if a window of consecutive words also starts in a document
 smaller id. Windows are compared by 64-bit hashes of their word sequences. Each task first
 settles the windows that several of its own documents share, so that a window leaves it
 once however often it occurs there. The rest meet in shards by hash; a shard finds each
-window's first document and returns the windows to remove to the others.
+window's first document and sends the windows to remove to the places of the others, where
+they meet the texts. Shards and places hold about ``SHARD_BYTES`` of text each.
 """
 
 from __future__ import annotations
@@ -14,14 +15,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncledger.llm.frames import identified_texts, in_batches
+from syncledger.llm.frames import batch_of, identified_texts, in_batches
 from syncledger.llm.words import spaced_words
 
 CHUNK_WORDS = 1_500_000
 SHARD_BYTES = 16 << 20
+REPEATED = pa.schema([("place", pa.int64()), ("ids", pa.binary()), ("hashes", pa.binary())])
+CUT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 FACTOR, MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,18 +57,22 @@ def first_of_each(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.n
     return order, np.repeat(ids[order][starts], np.diff(np.append(starts, len(ordered))))
 
 
-def by_document(ids: np.ndarray, hashes: np.ndarray) -> tuple[list[int], list[bytes]]:
-    """Every id with its hashes, packed."""
-    order = np.argsort(ids, kind="stable")
-    ids, hashes = ids[order], hashes[order]
-    starts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else order
-    return ids[starts].tolist(), [x.tobytes() for x in np.split(hashes, starts[1:])] if len(ids) else []
+def place_of(doc_id: int, places: int) -> int:
+    """The place of a document among ``places``, as ``pmod(xxhash64(doc_id), places)`` in SQL."""
+    hashed = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+    return (hashed - (hashed >> 63 << 64)) % places
 
 
-def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """``repeating_id, hashes``: for a document, windows that also start in one with a smaller id (packed, some rows each)."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = size // SHARD_BYTES + 1
+def split_by(keys: np.ndarray, owners: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each key with its owners and hashes."""
+    order = np.argsort(keys, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
+        if len(part):
+            yield int(keys[part[0]]), owners[part], hashes[part]
+
+
+def repeated_windows(texts: DataFrame, window: int, shards: int) -> DataFrame:
+    """``place, ids, hashes``: windows that also start in a document with a smaller id, packed by the place of their document."""
     names = ["shard", "settled", "ids", "hashes"]
 
     def rows(shard: int, settled: bool, ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
@@ -80,11 +88,8 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
             yield rows(int(hashes[0] % np.uint64(shards)), True, owners[later], hashes[later])
         new = np.concatenate(([True], hashes[1:] != hashes[:-1]))
         owners, hashes = owners[new], hashes[new]
-        shard = hashes % np.uint64(shards)
-        order = np.lexsort((owners, shard))
-        cuts = np.flatnonzero(np.diff(shard[order])) + 1
-        for part in np.split(order, cuts):
-            yield rows(int(shard[part[0]]), False, owners[part], hashes[part])
+        for shard, own, part in split_by(hashes % np.uint64(shards), owners, hashes):
+            yield rows(shard, False, own, part)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, found, held = [], [], 0
@@ -115,12 +120,14 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
             later = owners[order] > first
             known.append((owners[order][later], hashes[order][later]))
         owners, hashes = (np.concatenate(x) for x in zip(*known, strict=True))
-        ids, packed = by_document(owners, hashes)
-        return pa.table({"repeating_id": pa.array(ids, pa.int64()), "hashes": pa.array(packed, pa.binary())})
+        ids, of = np.unique(owners, return_inverse=True)
+        places = np.array([place_of(i, shards) for i in ids.tolist()], dtype=np.int64)[of]
+        packed = [(place, own.tobytes(), part.tobytes()) for place, own, part in split_by(places, owners, hashes)]
+        return pa.Table.from_batches([batch_of(REPEATED, *zip(*packed, strict=True))] if packed else [], REPEATED)
 
     return (
         in_batches(texts.where("doc_id IS NOT NULL"), 64).mapInArrow(collect, "shard long, settled boolean, ids binary, hashes binary")
-        .groupBy("shard").applyInArrow(resolve, "repeating_id long, hashes binary")
+        .groupBy("shard").applyInArrow(resolve, "place long, ids binary, hashes binary")
     )
 
 
@@ -136,25 +143,27 @@ def remove_repeats(
     loses words nor makes others lose any, and rows repeated with one id keep their own words.
     """
     texts = identified_texts(documents, id_column, text_column).withColumn("doc_id", F.col("doc_id").cast("long"))
-    repeated = repeated_windows(texts, window).groupBy("repeating_id").agg(F.collect_list("hashes").alias("repeated"))
+    shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
+    place = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(shards))
 
-    def cut(text: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+    def cut(texts: pa.Table, repeated: pa.Table) -> pa.Table:
+        owners = np.frombuffer(b"".join(repeated["ids"].to_pylist()), np.int64)
+        hashes = np.frombuffer(b"".join(repeated["hashes"].to_pylist()), np.uint64)
+        known = {owner: part for owner, _, part in split_by(owners, owners, hashes)}
         rows = []
-        for own, parts in zip(text, repeated, strict=True):
-            words = words_of(own)
-            gone = np.zeros(len(words) + 1, dtype=np.int64)
-            if parts is not None and len(parts):
-                known = np.concatenate([np.frombuffer(part, np.uint64) for part in parts])
-                starts = np.flatnonzero(np.isin(window_hashes(words, window), known))
-                np.add.at(gone, starts, 1)
-                np.add.at(gone, starts + window, -1)
-            kept = np.cumsum(gone)[:-1] == 0
-            left = words if kept.all() else [word for word, stays in zip(words, kept.tolist(), strict=True) if stays]
-            rows.append((len(words), len(words) - len(left), b" ".join(left).decode()))
-        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
-
-    cut_texts = F.pandas_udf(cut, "n_words long, n_removed long, kept string")
+        for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"].to_pylist(), strict=True):
+            words = words_of(text)
+            left = words
+            if doc_id in known:
+                starts = np.flatnonzero(np.isin(window_hashes(words, window), known[doc_id]))
+                gone = np.zeros(len(words) + 1, dtype=np.int64)
+                gone[starts] += 1
+                gone[starts + window] -= 1
+                left = [word for word, over in zip(words, np.cumsum(gone).tolist(), strict=False) if not over]
+            rows.append((doc_id, len(words), len(words) - len(left), b" ".join(left).decode()))
+        return pa.Table.from_batches([batch_of(CUT, *zip(*rows, strict=True))] if rows else [], CUT)
+
     return (
-        in_batches(texts.join(repeated, F.col("doc_id") == F.col("repeating_id"), "left"), 64)
-        .select("doc_id", cut_texts("text", "repeated").alias("found")).select("doc_id", "found.*")
+        texts.withColumn("place", place).groupBy("place").cogroup(repeated_windows(texts, window, shards).groupBy("place"))
+        .applyInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
     )
