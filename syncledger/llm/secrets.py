@@ -88,7 +88,7 @@ def find_secrets(documents: DataFrame, *, id_column: str = "doc_id", text_column
                 for text in texts
             ])
 
-    spans = F.pandas_udf(find, "array<struct<kind: string, start: int, end: int>>", F.PandasUDFType.SCALAR_ITER)
+    spans = F.pandas_udf(find, "array<struct<kind: string, start: int, end: int>>")
     return in_batches(identified_texts(documents, id_column, text_column)).select("doc_id", spans("text").alias("spans"))
 
 
