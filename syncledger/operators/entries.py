@@ -56,6 +56,11 @@ def header_columns(chunk: Column, pattern: str = HEADER, groups: Mapping[str, in
     return cols
 
 
+def entry_chunks(text: Column) -> Column:
+    """The texts of the entries of a log text, in order."""
+    return F.filter(F.split(normalise_newlines(text), ENTRY_SPLIT, -1), lambda c: has_text(c))
+
+
 def parse_entries(
     texts: DataFrame,
     text_col: str = "text",
@@ -72,12 +77,9 @@ def parse_entries(
     paths give their entries twice. With ``header_flag`` a column ``header_matched`` tells
     whether the entry's first line started with a timestamp.
     """
-    chunks = F.filter(
-        F.split(normalise_newlines(F.col(text_col)), ENTRY_SPLIT, -1), lambda c: has_text(c)
-    )
     exploded = texts.select(
         F.col(file_col).alias("source_file"),
-        F.posexplode(chunks).alias("entry_index", "chunk"),
+        F.posexplode(entry_chunks(F.col(text_col))).alias("entry_index", "chunk"),
     )
     flag = [F.col("chunk").rlike(pattern).alias("header_matched")] if header_flag else []
     return exploded.select(

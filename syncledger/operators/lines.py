@@ -1,8 +1,8 @@
 """Entries from a table of single log lines, for files too large to read whole.
 
 The lines of a file are gathered into blocks of consecutive line numbers (one shuffle; a
-block is bounded by its number of lines, so a very large file spreads over many tasks). Each
-block's text is split into entries exactly as whole-file text is. An entry cut by a block
+block is bounded by its number of lines, so a very large file spreads over many tasks) and
+stored once. Each block's text is split into entries exactly as whole-file text is. An entry cut by a block
 boundary is completed by the leading text of the following blocks: only those pieces, a few
 per block, are grouped again. A small table with one row per block says how many entries
 start before each block and which block's last entry a leading piece belongs to.
@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from syncledger.functions.columns import has_text
+from syncledger.functions.columns import has_text, normalise_newlines
 from syncledger.functions.patterns import ENTRY_SPLIT, ENTRY_START, HEADER, HEADER_GROUPS
 from syncledger.operators.entries import header_columns
 from syncledger.schemas import ENTRY_COLUMNS
+from syncledger.session import materialize
 
-LINES_PER_BLOCK = 50_000
+LINES_PER_BLOCK = 5_000
 
 
 def entries_from_lines(
@@ -47,18 +48,18 @@ def entries_from_lines(
         "block",
         F.filter("sorted", lambda x, i: (i == 0) | (x["n"] != F.col("sorted")[i - 1]["n"])).alias("ls"),
     )
-    # a carriage return ends a line like a line feed; one at the end of a line is dropped
-    text = F.regexp_replace(
-        F.array_join(F.transform("ls", lambda l: F.regexp_replace(l["line"], r"\r\z", "")), "\n"), "\r", "\n"
-    )
+    # one carriage return at the end of a line is dropped; another one makes a single line break
+    # with the line feed that follows, also where that joins two blocks
+    joined = F.array_join(F.transform("ls", lambda l: F.regexp_replace(l["line"], r"\r\z", "")), "\n")
+    text = normalise_newlines(F.regexp_replace(joined, r"\r\z", ""))
     split = blocks.select("source_file", "block", F.split(text, ENTRY_SPLIT, -1).alias("parts"))
     opens = F.get(F.col("parts"), 0).rlike(ENTRY_START)
-    pieces = split.select(
+    pieces = materialize(split.select(
         "source_file",
         "block",
         F.when(opens, F.lit("")).otherwise(F.get(F.col("parts"), 0)).alias("head"),
         F.when(opens, F.col("parts")).otherwise(F.slice("parts", 2, F.greatest(F.size("parts") - 1, F.lit(0)))).alias("starts"),
-    )
+    ))
 
     # one row per block: entries starting before it, and the block whose last entry its head continues
     by_block = Window.partitionBy("source_file").orderBy("block")

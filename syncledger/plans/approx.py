@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from syncledger.functions.columns import month_label
 from syncledger.plans.insights import error_reason
 from syncledger.plans.reports import UNKNOWN
+from syncledger.session import materialize
 
 
 def approx_affected_users_per_month(sync_errors: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -36,12 +37,18 @@ def approx_loss_quantiles(failed: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-def approx_top_error_reasons(errors: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent error reasons.
+def approx_top_error_reasons(errors: DataFrame, k: int = 20, tracked: int = 8192) -> DataFrame:
+    """The ``k`` most frequent error reasons, with exact counts.
 
-    Reasons are counted with a partial (map-side) aggregation, so each task ships one row per
-    reason it saw; the top ``k`` is then taken. The counts are exact, which meets any
-    approximation bound; a top-k report keeps its limit by design.
+    A frequent-items sketch of bounded size, merged over all tasks, names the candidates;
+    only their errors are then counted. Any reason with more than about one in ``tracked``
+    of all errors is among the candidates.
     """
-    counted = errors.groupBy(error_reason(F.col("message")).alias("reason")).agg(F.count(F.lit(1)).alias("errors"))
+    reasons = materialize(errors.select(error_reason(F.col("message")).alias("reason")))
+    sketch = reasons.agg(F.expr(f"approx_top_k(reason, {4 * k}, {tracked})").alias("top"))
+    candidates = sketch.select(F.explode("top.item").alias("candidate"))
+    counted = (
+        reasons.join(F.broadcast(candidates), F.col("reason") == F.col("candidate"))
+        .groupBy("reason").agg(F.count(F.lit(1)).alias("errors"))
+    )
     return counted.orderBy(F.desc("errors"), "reason").limit(k)

@@ -8,6 +8,8 @@ DataFrame. Jobs that store a table write it under the session's shared folder
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from syncledger.operators.lines import entries_from_lines
 from syncledger.plans import approx, insights, quality, reports
 from syncledger.plans.logset import LogSet, spread
 from syncledger.session import materialize, table_dir, use_utc
-from syncledger.sources.log_objects import load_table, log_objects_from_table
-from syncledger.sources.sinks import write_and_read
+from syncledger.sources.log_objects import load_table, log_objects_from_table, read_log_folder, readable, skipped_objects
+from syncledger.sources.sinks import write_and_read, write_table
 
 
 def _logs(spark: SparkSession, root: str) -> LogSet:
@@ -63,9 +65,9 @@ def run_parse_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def run_entries_per_file(spark: SparkSession, root: str) -> DataFrame:
     """Per gzipped log object: entries, timed entries and their time range (0 for an empty object)."""
-    logs = _logs(spark, root)
+    use_utc(spark)
     objects = load_table(spark, root, "log_files").where(F.col("source_file").endswith(".gz"))
-    return quality.entries_per_file(objects, logs.entries)
+    return quality.entries_per_file(spread(objects.select("source_file", F.when(readable(), F.col("text")).alias("text"))))
 
 
 def run_entry_count(spark: SparkSession, root: str) -> DataFrame:
@@ -322,34 +324,56 @@ def relevant_entries(entries: DataFrame) -> DataFrame:
     return entries.where(keep)
 
 
+def report_tables(logs: LogSet, mode: str = "parity") -> dict[str, DataFrame]:
+    """The four reports of a parsed log set, by name, from one pass over its text."""
+    records = logs.records(mode)
+    balance = reports.balance_sync_from_records(records, mode)
+    return {
+        "balance_sync_report": balance,
+        "errors_over_time": reports.monthly_counts(records.where(F.col("kind") == "e")),
+        "top_error_reasons": reports.top_error_reasons_from_records(records, mode),
+        "loss_by_currency": reports.loss_by_currency(balance),
+    }
+
+
 def run_reports(spark: SparkSession, root: str, output_dir: str | None = None, mode: str = "parity") -> DataFrame:
     """The whole job: parse the gzipped log objects, link and write the four reports and the
     chart data to ``output_dir`` (replacing earlier output); returns (report, rows).
 
-    When no entry was parsed nothing is written and no rows are returned. Entries are parsed
-    once: the ones the reports read are checkpointed to the shared folder and reused.
+    When no entry was parsed nothing is written and no rows are returned.
     """
     logs = _logs(spark, root)
     out = (output_dir or table_dir(spark, "reports")).rstrip("/")
     empty = spark.createDataFrame([], "report string, rows bigint")
     if logs.entries.isEmpty():
         return empty
-    parsed = LogSet(materialize(relevant_entries(logs.entries)))
-    suffix = "" if mode == "parity" else "_exact"
-    records = parsed.records(mode)
-    balance = write_and_read(reports.balance_sync_from_records(records, mode), f"{out}/balance_sync_report{suffix}")
-    monthly = write_and_read(reports.errors_over_time(parsed.errors), f"{out}/errors_over_time")
-    reasons = write_and_read(reports.top_error_reasons_from_records(records, mode), f"{out}/top_error_reasons{suffix}")
-    losses = write_and_read(reports.loss_by_currency(balance), f"{out}/loss_by_currency{suffix}")
-    write_and_read(reports.report_chart_data(monthly, reasons, losses), f"{out}/report_chart_data{suffix}")
+    suffix = {name: "" if mode == "parity" or name == "errors_over_time" else "_exact" for name in REPORT_NAMES}
+    stored = {
+        name: write_and_read(table, f"{out}/{name}{suffix[name]}") for name, table in report_tables(logs, mode).items()
+    }
+    chart = reports.report_chart_data(stored["errors_over_time"], stored["top_error_reasons"], stored["loss_by_currency"])
+    write_table(chart, f"{out}/report_chart_data{'' if mode == 'parity' else '_exact'}")
     counts = [
         table.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
-        for name, table in zip(REPORT_NAMES, (balance, monthly, reasons, losses))
+        for name, table in stored.items()
     ]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    return reduce(DataFrame.unionByName, counts, empty)
+
+
+def report_log_folder(spark: SparkSession, folder: str, output_dir: str, mode: str = "parity") -> DataFrame:
+    """Write the four reports on the gzipped logs under ``folder``, at any depth, as CSV files
+    with a header row in ``output_dir`` (replacing earlier output), and return the files that
+    could not be read (``source_file``, relative to ``folder``).
+
+    A damaged file is skipped whole. When no entry was parsed no report is written.
+    """
+    use_utc(spark)
+    objects = read_log_folder(spark, folder)
+    logs = LogSet.from_objects(objects)
+    if not logs.entries.isEmpty():
+        for name, table in report_tables(logs, mode).items():
+            write_table(table, f"{output_dir.rstrip('/')}/{name}", fmt="csv")
+    return skipped_objects(spark, folder, objects)
 
 
 PARSED_TABLES = ("read_log_folder", "extract_transactions_exact", "extract_errors", "extract_sync_errors_exact")
@@ -377,10 +401,9 @@ def run_write_parsed_tables(spark: SparkSession, root: str, output_dir: str | No
     }
     results = []
     for name in PARSED_TABLES:
-        if name in tables:
-            write_and_read(with_day(tables[name]), f"{out}/{name}", ["day"])
+        table = write_and_read(with_day(tables[name]), f"{out}/{name}", ["day"]) if name in tables else with_day(entries)
         results.append(
-            spark.read.parquet(f"{out}/{name}").groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+            table.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("table_name"), "day", "rows")
         )
     result = results[0]
@@ -412,10 +435,10 @@ def run_export_log_folder_round_trip(spark: SparkSession, root: str, output_dir:
         .option("compression", "gzip")
         .text(f"{out}/logs")
     )
-    again = parse_entries(
-        spark.read.option("basePath", f"{out}/logs").text(f"{out}/logs", wholetext=True)
-        .select(F.col("source_file").cast("string"), F.col("value").alias("text"))
-    )
+    written = spark.read.option("basePath", f"{out}/logs").text(f"{out}/logs", wholetext=True)
+    # without objects there is no folder that names one
+    name = F.col("source_file").cast("string") if "source_file" in written.columns else F.lit(None).cast("string")
+    again = parse_entries(written.select(name.alias("source_file"), F.col("value").alias("text")))
     a, b = first.select(*ENTRY_COLUMNS).alias("a"), again.alias("b")
     same = F.lit(True)
     for c in ENTRY_COLUMNS:
@@ -491,15 +514,16 @@ def run_balance_chain_reconstruction(spark: SparkSession, root: str) -> DataFram
     return models.balance_chains(_logs(spark, root).transactions("exact"))
 
 
-def run_incremental_file_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the log objects into a new entries table, then run again: the second run finds
-    nothing new, so the table holds every entry once."""
+def run_incremental_file_ingest(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest the log objects in two runs, the older half first, into the entries table under
+    ``output_dir``; objects that earlier calls took into the same folder are not read again."""
     from syncledger.session import run_dir
-    from syncledger.streaming.incremental import ingest_new_objects
+    from syncledger.streaming.incremental import ingest_new_objects, ingested_entries
 
     use_utc(spark)
-    base = run_dir(spark, "incremental")
+    base = output_dir or run_dir(spark, "incremental")
     objects = load_table(spark, root, "log_files")
-    ingest_new_objects(objects, f"{base}/entries", f"{base}/manifest")
-    ingest_new_objects(objects, f"{base}/entries", f"{base}/manifest")
-    return spark.read.parquet(f"{base}/entries")
+    middle = objects.agg(F.percentile_approx("modified_at", 0.5)).first()[0]
+    for until in (middle, None):
+        ingest_new_objects(objects, base, until)
+    return ingested_entries(spark, base)

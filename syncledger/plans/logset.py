@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from syncledger.operators.entries import parse_entries
 from syncledger.operators.extract import extract_errors, extract_sync_errors, extract_transactions, link_records
+from syncledger.session import materialize
 from syncledger.sources.log_objects import load_table, log_objects_from_table
 
 
@@ -58,5 +59,8 @@ class LogSet:
         return extract_sync_errors(self.errors, mode)
 
     def records(self, mode: str = "parity", kinds: str = "tes") -> DataFrame:
-        """Transactions, errors and sync errors as tagged records, in one pass over the entries."""
-        return link_records(self.entries, mode, kinds)
+        """Transactions, errors and sync errors as tagged records, made in one pass over the text.
+
+        They are narrow and the reports read them more than once, so they are checkpointed.
+        """
+        return materialize(link_records(self.entries, mode, kinds))

@@ -13,13 +13,12 @@ from syncledger.plans.reports import UNKNOWN
 from syncledger.session import materialize
 
 
-def hourly_error_model(errors: DataFrame, threshold: float = 3.0, min_errors: int = 3) -> DataFrame:
+def hourly_error_model(errors: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Errors per UTC hour against what is normal for that hour of the week.
 
     Every hour from the first to the last error is present (0 when quiet). The normal level
     of an hour is the mean and population deviation of all hours with the same weekday and
-    hour of day; an hour is anomalous when its z-score reaches ``threshold`` and it has at
-    least ``min_errors`` errors. The hour table grows with the time span, not with the data.
+    hour of day; an hour is anomalous when its z-score reaches ``threshold``. The hour table grows with the time span, not with the data.
     """
     timed = errors.where(F.col("time").isNotNull())
     counts = materialize(
@@ -39,7 +38,7 @@ def hourly_error_model(errors: DataFrame, threshold: float = 3.0, min_errors: in
     )
     return scored.select(
         "hour", "error_count", F.col("expected").cast("double"), F.col("z_score").cast("double"),
-        (F.coalesce(F.col("z_score") >= threshold, F.lit(False)) & (F.col("error_count") >= min_errors)).alias("anomaly"),
+        F.coalesce(F.col("z_score") >= threshold, F.lit(False)).alias("anomaly"),
     )
 
 
@@ -66,6 +65,7 @@ def user_anomaly_scores(transactions: DataFrame, sync_errors: DataFrame) -> Data
         "user_id",
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("transactions", "failed", "overdrafts", "negative_syncs")],
     ).withColumn("failure_rate", F.when(F.col("transactions") > 0, F.col("failed") / F.col("transactions")).otherwise(F.lit(0.0)))
+    users = materialize(users)
     features = ["failed", "overdrafts", "negative_syncs", "failure_rate"]
     stats = users.agg(*[F.avg(f).alias(f"m_{f}") for f in features], *[F.stddev_pop(f).alias(f"s_{f}") for f in features]).first()
     score = F.lit(0.0)
@@ -107,14 +107,14 @@ def error_message_clusters(errors: DataFrame) -> DataFrame:
     ).withColumn("family_id", F.md5("template"))
 
 
-def balance_chains(transactions: DataFrame, max_rounds: int = 64) -> DataFrame:
+def balance_chains(transactions: DataFrame) -> DataFrame:
     """Rebuild each user's balance chains.
 
     A transaction's predecessor is the latest earlier transaction of the same user and
     currency whose new balance equals its old balance (an as-of lookup per balance value, not
     a pairwise join). Chains are then resolved by pointer jumping: each round every
     transaction points to its predecessor's target and adds up the distance, until no
-    pointer changes (about log2 of the longest chain rounds; 64 rounds resolve any chain).
+    pointer changes (about log2 of the longest chain rounds).
     Each round is checkpointed.
     """
     tx = first_copy_per_transaction(
@@ -142,7 +142,7 @@ def balance_chains(transactions: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("parent").alias("target"), F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("depth"),
     )
     nodes = materialize(nodes)
-    for _ in range(max_rounds):
+    while True:
         hop = nodes.select(F.col("node").alias("target"), F.col("target").alias("next"), F.col("depth").alias("more"))
         stepped = nodes.join(hop, "target", "left").select(
             "node", "user_id", "currency", "transaction_id", "time", "parent",

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncledger.functions.patterns import SYNC_ERROR_EXACT
+from syncledger.functions.patterns import HEADER, SYNC_ERROR_EXACT
+from syncledger.operators.entries import entry_chunks
 from syncledger.operators.extract import is_error, transaction_fields
 from syncledger.operators.numbering import number_rows
 from syncledger.schemas import ENTRY_COLUMNS
@@ -16,21 +17,17 @@ def entry_count(entries: DataFrame) -> DataFrame:
     return entries.agg(F.count(F.lit(1)).alias("entries"))
 
 
-def entries_per_file(objects: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per log object: entries, entries with a time, and the first and last time (0 and NULL
-    for an object without entries)."""
-    per_file = entries.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count("time").alias("timed_entries"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
-    )
-    return objects.select("source_file").join(per_file, "source_file", "left").select(
+def entries_per_file(objects: DataFrame) -> DataFrame:
+    """Per log object (``source_file, text``): entries, entries with a time, and the first and
+    last time (0 and NULL for an object without entries). Each object is counted within its row."""
+    starts = F.transform(entry_chunks(F.col("text")), lambda chunk: F.regexp_extract(chunk, HEADER, 1).try_cast("timestamp"))
+    timed = F.filter("times", lambda t: t.isNotNull())
+    return objects.select("source_file", starts.alias("times")).select(
         "source_file",
-        F.coalesce("entries", F.lit(0)).cast("long").alias("entries"),
-        F.coalesce("timed_entries", F.lit(0)).cast("long").alias("timed_entries"),
-        "first_time",
-        "last_time",
+        F.coalesce(F.size("times"), F.lit(0)).cast("long").alias("entries"),
+        F.coalesce(F.size(timed), F.lit(0)).cast("long").alias("timed_entries"),
+        F.array_min(timed).alias("first_time"),
+        F.array_max(timed).alias("last_time"),
     )
 
 

@@ -526,7 +526,7 @@ scored AS (
 )
 SELECT hour, error_count, CAST(expected AS DOUBLE) AS expected,
        CASE WHEN spread > 0 THEN (error_count - expected) / spread END AS z_score,
-       coalesce(CASE WHEN spread > 0 THEN (error_count - expected) / spread END >= 3.0, false) AND error_count >= 3 AS anomaly
+       coalesce(CASE WHEN spread > 0 THEN (error_count - expected) / spread END >= 3.0, false) AS anomaly
 FROM scored"""
 
 # The application-line grammar of the custom header example: the second timestamp is the

@@ -1,8 +1,5 @@
 """Fixed schemas (Spark DDL) of the parsed tables and reports, so that empty results keep their columns."""
 
-MONEY = "decimal(20,6)"
-MONEY_SUM = "decimal(30,6)"
-
 LOG_OBJECTS = "source_file string, text string"
 
 ENTRIES = (
@@ -10,38 +7,12 @@ ENTRIES = (
     "secondary_req_id string, level string, message string, source_file string, entry_index int"
 )
 
-
-TRANSACTIONS = (
-    "transaction_id string, type string, source string, action string, user_id string, "
-    "payment_balance decimal(20,6), update_payment_balance boolean, metadata string, currency string, "
-    "amount decimal(20,6), vat decimal(20,6), old_balance decimal(20,6), new_balance decimal(20,6), "
-    "request_id string, time timestamp, source_file string, entry_index int"
-)
-
-ERRORS = (
-    "time timestamp, request_id string, message string, source_file string, entry_index int"
-)
-
-SYNC_ERRORS = (
-    "request_id string, user_id string, subscription_balance decimal(20,6), "
-    "payment_balance decimal(20,6), time timestamp, source_file string, entry_index int"
-)
-
 BALANCE_SYNC = (
     "user_id string, total_transactions bigint, currency string, total_error_transactions bigint, "
     "total_debit_loss decimal(30,6), total_credit_loss decimal(30,6), first_error_time timestamp"
 )
 
-ERRORS_OVER_TIME = (
-    "month string, error_count bigint")
-TOP_ERROR_REASONS = (
-    "action string, error_count bigint")
-LOSS_BY_CURRENCY = (
-    "currency string, total_debit_loss decimal(30,6), total_credit_loss decimal(30,6)"
-)
-CHART_DATA = (
-    "chart string, kind string, series string, category string, position int, value double"
-)
+ERRORS_OVER_TIME = "month string, error_count bigint"
 
 
 def column_names(ddl: str) -> list[str]:

@@ -14,36 +14,36 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables.
+    """The folder for checkpoints and intermediate files that all executors share.
 
-    It is the checkpoint folder the session names (``spark.checkpoint.dir``). Only when
-    none is set, one is set: on a cluster under the session's warehouse folder (shared
-    storage), in a local session a fresh local folder.
+    It is the one the session names in ``spark.checkpoint.dir``. Where that is unset, a local
+    session gets a fresh folder of its own; a cluster has none to fall back on, so that is an
+    error.
     """
     try:
         sc = spark.sparkContext
     except Exception:  # a remote (Spark Connect) session: paths are the server's
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if not current:
-            current = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/syncledger-checkpoints"
-        return current.rstrip("/")
-    current = sc.getCheckpointDir()
+        sc = None
+    current = (sc and sc.getCheckpointDir()) or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if not current:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-            if warehouse and not sc.master.startswith("local"):
-                current = f"{warehouse.rstrip('/')}/syncledger-checkpoints"
-            else:
-                current = tempfile.mkdtemp(prefix="syncledger-")
+        if sc is None or not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        current = tempfile.mkdtemp(prefix="syncledger-")
+    if sc and not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
 def table_dir(spark: SparkSession, name: str) -> str:
-    """Location of a job output table under the shared folder."""
-    return f"{shared_dir(spark)}/tables/{name}"
+    """Where a job keeps its output table ``name``, for this session and later ones.
+
+    Tables lie under ``spark.syncledger.tables.dir``, by default a folder of the warehouse.
+    """
+    folder = spark.conf.get("spark.syncledger.tables.dir", None)
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/syncledger"
+    return f"{folder.rstrip('/')}/{name}"
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -6,6 +6,8 @@ and event tables, the rows the assembly operators expect.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -46,7 +48,8 @@ def read_log_folder(spark: SparkSession, root: str, glob: str = DEFAULT_GLOB) ->
 
 
 def skipped_objects(spark: SparkSession, root: str, read: DataFrame, glob: str = DEFAULT_GLOB) -> DataFrame:
-    """Objects matching ``glob`` under ``root`` that were not read: corrupt or not UTF-8."""
+    """Objects matching ``glob`` under ``root`` that were not read, corrupt or not UTF-8, by
+    their path within ``root``."""
     try:
         listed = (
             spark.read.format("binaryFile")
@@ -57,7 +60,9 @@ def skipped_objects(spark: SparkSession, root: str, read: DataFrame, glob: str =
         )
     except AnalysisException:
         return spark.createDataFrame([], "source_file string")
-    return listed.join(read.select("source_file"), "source_file", "left_anti")
+    folder = re.sub(r"^[a-z0-9]+:(//[^/]*)?(?=/)", "", root).strip("/")
+    inside = F.substring_index("source_file", f"/{folder}/", -1)
+    return listed.join(read.select("source_file"), "source_file", "left_anti").select(inside.alias("source_file"))
 
 
 def log_objects_from_table(objects: DataFrame, suffix: str = SUFFIX) -> DataFrame:

@@ -1,9 +1,9 @@
 """Incremental ingest of newly written log objects.
 
-Each run parses only the objects not ingested before and appends their entries. What is
-done is read from the tables themselves: an object counts as ingested once its entries are
-in the entries table, or once it is listed in the manifest of objects without entries. A
-run that stops part way is simply run again: nothing is lost and nothing repeats.
+Each run parses only the objects that no finished run took and writes their entries into a
+folder of its own under ``entries``; a line per object in ``manifest`` then marks the run as
+finished. A run that stops part way leaves its number free, so the next one replaces what it
+wrote: nothing is lost and nothing repeats.
 """
 
 from __future__ import annotations
@@ -13,39 +13,40 @@ from pyspark.sql import functions as F
 
 from syncledger.operators.entries import parse_entries
 from syncledger.plans.logset import spread
-from syncledger.sources.log_objects import SUFFIX, readable
+from syncledger.schemas import ENTRIES, ENTRY_COLUMNS
 from syncledger.session import materialize
-from syncledger.streaming.tables import read_if_exists
+from syncledger.sources.log_objects import SUFFIX, readable
+from syncledger.streaming.tables import read_or_empty
+
+MANIFEST = "source_file string, modified_at timestamp, run bigint"
 
 
-def ingest_new_objects(objects: DataFrame, table: str, manifest: str, modified_until=None) -> int:
-    """Append the entries of objects not yet ingested, modified at or before ``modified_until``
-    (all when None). ``objects`` has source_file, text and modified_at. Returns how many
-    objects the run took."""
+def ingest_new_objects(objects: DataFrame, base: str, modified_until=None) -> int:
+    """Add the entries of objects not yet ingested, modified at or before ``modified_until``
+    (all when None), to the tables under ``base``.
+
+    ``objects`` has source_file, text and modified_at. Returns how many objects the run took.
+    """
     spark = objects.sparkSession
-    candidates = objects.where(F.col("source_file").endswith(SUFFIX) & readable())
+    done = read_or_empty(spark, f"{base}/manifest", MANIFEST)
+    names = objects.where(F.col("source_file").endswith(SUFFIX) & readable()).select("source_file", "modified_at")
     if modified_until is not None:
-        candidates = candidates.where(F.col("modified_at") <= F.lit(modified_until))
-    done = _ingested(spark, table, manifest)
-    if done is not None:
-        candidates = candidates.join(done, "source_file", "left_anti")
-    batch = materialize(candidates.select("source_file", "text", "modified_at"))
-    taken = batch.count()
-    if taken == 0:
-        return 0
-    parse_entries(spread(batch)).write.mode("append").parquet(table)
-    batch.select("source_file", "modified_at").write.mode("append").parquet(manifest)
+        names = names.where(F.col("modified_at") <= F.lit(modified_until))
+    names = materialize(names.join(done.select("source_file"), "source_file", "left_anti"))
+    taken = names.count()
+    if taken:
+        run = (done.agg(F.max("run")).first()[0] or 0) + 1
+        texts = objects.select("source_file", "text").join(names.select("source_file"), "source_file", "left_semi")
+        parse_entries(spread(texts)).write.mode("overwrite").parquet(f"{base}/entries/run={run}")
+        names.withColumn("run", F.lit(run).cast("long")).write.mode("append").parquet(f"{base}/manifest")
     return taken
 
 
-def _ingested(spark: SparkSession, table: str, manifest: str) -> DataFrame | None:
-    parts = [df.select("source_file") for df in (read_if_exists(spark, table), read_if_exists(spark, manifest)) if df is not None]
-    if not parts:
-        return None
-    done = parts[0]
-    for p in parts[1:]:
-        done = done.unionByName(p)
-    return done.distinct()
+def ingested_entries(spark: SparkSession, base: str) -> DataFrame:
+    """The entries of all finished runs under ``base``."""
+    runs = read_or_empty(spark, f"{base}/manifest", MANIFEST).select("run").distinct()
+    entries = read_or_empty(spark, f"{base}/entries", f"{ENTRIES}, run bigint")
+    return entries.join(F.broadcast(runs), "run", "left_semi").select(*ENTRY_COLUMNS)
 
 
 def stream_log_folder(

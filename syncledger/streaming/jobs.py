@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from syncledger.functions.columns import month_label
 from syncledger.operators.extract import extract_errors, extract_sync_errors, extract_transactions, is_error, link_records
 from syncledger.plans.reports import balance_sync_from_records
+from syncledger.session import materialize
 from syncledger.streaming.events import EVENT_ENTRY_COLUMNS, EVENTS, event_entries
 from syncledger.streaming.tables import append_new, read_or_empty, touched_partitions, upsert_partitions
 
@@ -33,11 +34,13 @@ def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def read_events(spark: SparkSession, folder: str, glob: str = "*", files_per_batch: int = 1) -> DataFrame:
-    """Log events as a stream from the Parquet files in ``folder`` whose names match ``glob``,
-    oldest files first."""
-    reader = spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("pathGlobFilter", glob).parquet(folder)
+def read_events(spark: SparkSession, path: str, files_per_batch: int = 100) -> DataFrame:
+    """Log events as a stream from the Parquet files under ``path``, oldest files first.
+
+    A stream reads folders; a pattern that matches a single file or a folder of part files
+    (``.../log_events.parque[t]``) reads both forms of a table.
+    """
+    return spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def read_entry_stream(spark: SparkSession, table: str, files_per_batch: int = 100) -> DataFrame:
@@ -54,7 +57,7 @@ def ingest_events(events: DataFrame, table: str, checkpoint: str, once: bool = T
     parsed = event_entries(events).withColumn("day", F.to_date("time"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch, table, ["event_id"], "day")
+        append_new(materialize(batch), table, ["event_id"], "day")
 
     return _run(parsed.writeStream.foreachBatch(write), checkpoint, once)
 
@@ -107,7 +110,7 @@ def maintain_sync_error_windows(entries: DataFrame, table: str, checkpoint: str,
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, ["window_start", "user_id"], "day")
+        upsert_partitions(materialize(batch), table, ["window_start", "user_id"], "day")
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
 
@@ -137,7 +140,7 @@ def maintain_balance_sync(entries: DataFrame, records_table: str, table: str, ch
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = (
+        records = materialize(
             link_records(batch, "exact", "ts", keep=("event_id",))
             .where(F.col("user_id").isNotNull())
             .withColumn("bucket", _bucket("user_id", buckets))
@@ -161,7 +164,7 @@ def maintain_transactions(entries: DataFrame, versions_table: str, table: str, c
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        versions = (
+        versions = materialize(
             extract_transactions(batch, "exact", keep=("event_id",))
             .where(F.col("transaction_id") != "")
             .withColumn("bucket", _bucket("transaction_id", buckets))

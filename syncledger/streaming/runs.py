@@ -19,7 +19,7 @@ def ingest_folder(spark: SparkSession, root: str) -> str:
     """Ingest ``<root>/log_events.parquet`` into a new entries table; returns its folder."""
     use_utc(spark)
     base = run_dir(spark, "events")
-    events = jobs.read_events(spark, root, glob="log_events.parquet")
+    events = jobs.read_events(spark, f"{root.rstrip('/')}/log_events.parque[t]")
     jobs.ingest_events(events, f"{base}/entries", f"{base}/checkpoints/ingest").awaitTermination()
     return base
 

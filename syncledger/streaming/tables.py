@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +37,15 @@ def touched_partitions(rows: DataFrame, path: str, partition_col: str) -> DataFr
     if existing is None:
         return None
     values = [r[0] for r in rows.select(partition_col).distinct().collect()]
-    return existing.where(F.col(partition_col).isin(values))
+    wanted = F.col(partition_col).isin([v for v in values if v is not None])
+    return existing.where(wanted | F.col(partition_col).isNull() if None in values else wanted)
+
+
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` stand in no row of ``others``; NULL equals NULL."""
+    taken = others.select(*[F.col(k).alias(f"_taken_{k}") for k in keys]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_taken_{k}")) for k in keys]
+    return rows.join(taken, reduce(and_, same), "left_anti")
 
 
 def upsert_partitions(rows: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
@@ -50,7 +60,7 @@ def upsert_partitions(rows: DataFrame, path: str, keys: Sequence[str], partition
     existing = touched_partitions(rows, path, partition_col)
     merged = rows
     if existing is not None:
-        kept = existing.join(rows.select(*keys).distinct(), list(keys), "left_anti")
+        kept = without_keys(existing, rows, keys)
         merged = kept.unionByName(rows.select(*existing.columns))
         merged = materialize(merged)
     (
@@ -70,5 +80,5 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_col: s
     fresh = rows.dropDuplicates(list(keys))
     existing = touched_partitions(rows, path, partition_col)
     if existing is not None:
-        fresh = fresh.join(existing.select(partition_col, *keys), [partition_col, *keys], "left_anti")
+        fresh = without_keys(fresh, existing, [partition_col, *keys])
     fresh.write.mode("append").partitionBy(partition_col).parquet(path)

@@ -17,6 +17,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.syncledger.tables.dir", tempfile.mkdtemp(prefix="syncledger-test-tables-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

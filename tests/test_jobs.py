@@ -12,7 +12,7 @@ from syncledger.plans import approx, insights, jobs, models, quality
 from syncledger.plans.logset import LogSet
 from syncledger.streaming import jobs as sjobs
 from syncledger.streaming.events import event_entries
-from syncledger.streaming.incremental import ingest_new_objects
+from syncledger.streaming.incremental import ingest_new_objects, ingested_entries
 
 
 @pytest.fixture(scope="module")
@@ -27,12 +27,15 @@ def _set(df, cols=None):
 def test_incremental_ingest_over_several_runs(spark, small_dir, scratch):
     objects = spark.read.parquet(os.path.join(small_dir, "log_files.parquet"))
     times = sorted(r.modified_at for r in objects.select("modified_at").collect())
-    table, manifest = os.path.join(scratch, "entries"), os.path.join(scratch, "manifest")
-    for cutoff in (times[len(times) // 3], times[2 * len(times) // 3], None):
-        ingest_new_objects(objects, table, manifest, cutoff)
-    assert ingest_new_objects(objects, table, manifest) == 0
-    stored = spark.read.parquet(table)
-    assert _set(stored) == _set(jobs.run_read_log_folder(spark, small_dir))
+    for cutoff in (times[len(times) // 3], times[2 * len(times) // 3]):
+        ingest_new_objects(objects, scratch, cutoff)
+    # a run that stopped after writing entries, before its objects were listed as done
+    spark.read.parquet(f"{scratch}/entries/run=1").write.parquet(f"{scratch}/entries/run=3")
+    assert ingest_new_objects(objects, scratch) > 0
+    assert ingest_new_objects(objects, scratch) == 0
+    expected = _set(jobs.run_read_log_folder(spark, small_dir))
+    assert _set(ingested_entries(spark, scratch)) == expected
+    assert _set(jobs.run_incremental_file_ingest(spark, small_dir, scratch)) == expected
 
 
 def test_run_reports_writes_nothing_without_entries(spark, scratch):
@@ -124,7 +127,7 @@ def test_streams_equal_batch(spark, small_dir, scratch):
     events = spark.read.parquet(os.path.join(small_dir, "log_events.parquet"))
     entries = event_entries(events.dropDuplicates(["event_id"]))
     table, ckpt = os.path.join(scratch, "entries"), os.path.join(scratch, "ckpt")
-    sjobs.ingest_events(sjobs.read_events(spark, small_dir, glob="log_events.parquet"), table, ckpt).awaitTermination()
+    sjobs.ingest_events(sjobs.read_events(spark, f"{small_dir}/log_events.parque[t]"), table, ckpt).awaitTermination()
 
     def stream_to(name, aggregate):
         out = os.path.join(scratch, name)

@@ -57,7 +57,7 @@ def test_ingest_survives_restart_and_redelivery(spark, scratch):
 def test_stream_report_equals_batch_report(spark, small_dir, scratch):
     source = spark.read.parquet(os.path.join(small_dir, "log_events.parquet"))
     table, ckpt = os.path.join(scratch, "entries"), os.path.join(scratch, "ckpt")
-    events = jobs.read_events(spark, small_dir, glob="log_events.parquet")
+    events = jobs.read_events(spark, f"{small_dir}/log_events.parque[t]")
     jobs.ingest_events(events, table, ckpt).awaitTermination()
     report_table = os.path.join(scratch, "report")
     jobs.maintain_balance_sync(
