@@ -64,8 +64,8 @@ def place_of(doc_id: int, places: int) -> int:
 
 
 def split_by(keys: np.ndarray, owners: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each key with its owners and hashes."""
-    order = np.argsort(keys, kind="stable")
+    """Each key with its owners, in order so that they compress well, and their hashes."""
+    order = np.lexsort((owners, keys))
     for part in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
         if len(part):
             yield int(keys[part[0]]), owners[part], hashes[part]
