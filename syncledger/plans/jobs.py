@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncledger.operators.entries import parse_entries
+from syncledger.operators.extract import is_error
 from syncledger.operators.lines import entries_from_lines
-from syncledger.plans import approx, insights, quality, reports
+from syncledger.plans import approx, histories, insights, quality, reports
 from syncledger.plans.logset import LogSet, spread
 from syncledger.session import materialize, table_dir, use_utc
 from syncledger.sources.log_objects import load_table, log_objects_from_table, read_log_folder, readable, skipped_objects
 from syncledger.sources.sinks import write_and_read, write_table
+from syncledger.streaming.events import event_entries
 
 
 def _logs(spark: SparkSession, root: str) -> LogSet:
@@ -287,6 +289,52 @@ def run_affected_users_per_month(spark: SparkSession, root: str) -> DataFrame:
     return insights.affected_users_per_month(_logs(spark, root).sync_errors("exact"))
 
 
+# Histories
+
+
+def run_affected_user_histories(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
+    """The history of each affected user, stored in buckets of users and sorted by user, so that
+    reading one user opens one bucket and skips most of it."""
+    logs = _parsed_once(spark, root)
+    rows = histories.affected_user_histories(logs.transactions("exact"), logs.sync_errors("exact"))
+    placed = rows.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
+    order = ["bucket", "user_id", "seq"]
+    placed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return write_and_read(placed, table_dir(spark, "affected_user_histories"), ["bucket"]).drop("bucket")
+
+
+def run_overdraft_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each period of negative balances per user and currency, and the sync failures before it."""
+    logs = _parsed_once(spark, root)
+    return histories.overdraft_episodes(logs.transactions("exact"), logs.sync_errors("exact"))
+
+
+def run_open_balance_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Users whose balances were still out of sync when the logs end."""
+    logs = _parsed_once(spark, root)
+    return histories.open_balance_mismatches(logs.transactions("exact"), logs.sync_errors("exact"))
+
+
+def run_loss_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Losses for every combination of month, currency and action, with all subtotals."""
+    logs = _parsed_once(spark, root)
+    return histories.loss_pivot(insights.failed_with_time(logs.transactions("exact"), logs.sync_errors("exact")))
+
+
+def run_request_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Requests by logged duration, and how often requests of their decile fail to sync."""
+    entries = _logs(spark, root).entries
+    stored = LogSet(materialize(entries.where((F.col("category") == "REPORT") | is_error())))
+    return histories.request_latency_report(stored.entries, stored.sync_errors("exact"))
+
+
+def run_merge_log_sources(spark: SparkSession, root: str) -> DataFrame:
+    """One history of exported files, large line files and delivered events, each entry once, stored as a table."""
+    events = event_entries(load_table(spark, root, "log_events").dropDuplicates(["event_id"]))
+    merged = histories.merge_entries(_logs(spark, root).entries, run_parse_log_lines(spark, root), events)
+    return write_and_read(merged, table_dir(spark, "merged_entries"))
+
+
 # Approximate forms for very large log sets
 
 

@@ -129,9 +129,14 @@ def _bucket(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
+def exact_report(records: DataFrame) -> DataFrame:
+    """The corrected balance-sync report of tagged records."""
+    return balance_sync_from_records(records, "exact")
+
+
 def maintain_balance_sync(entries: DataFrame, records_table: str, table: str, checkpoint: str,
-                          buckets: int = 64, once: bool = True) -> StreamingQuery:
-    """Keep the corrected balance-sync report current as entries arrive.
+                          buckets: int = 64, once: bool = True, report: Callable[[DataFrame], DataFrame] = exact_report) -> StreamingQuery:
+    """Keep the corrected balance-sync report, or another ``report`` on the same records, current as entries arrive.
 
     A transaction and its sync error may arrive in either order and far apart. Each
     micro-batch adds its transaction and sync-error records to ``records_table`` (bucketed by
@@ -148,7 +153,7 @@ def maintain_balance_sync(entries: DataFrame, records_table: str, table: str, ch
         append_new(records, records_table, ["event_id", "kind"], "bucket")
         users = records.select("user_id", "bucket").distinct()
         stored = touched_partitions(records, records_table, "bucket").join(users, ["user_id", "bucket"], "left_semi")
-        rows = balance_sync_from_records(stored, "exact").withColumn("bucket", _bucket("user_id", buckets))
+        rows = report(stored).withColumn("bucket", _bucket("user_id", buckets))
         upsert_partitions(rows, table, ["user_id"], "bucket")
 
     return _run(entries.writeStream.foreachBatch(write), checkpoint, once)
@@ -189,6 +194,10 @@ TRANSACTION_TABLE = (
     "transaction_id string, user_id string, type string, action string, currency string, amount decimal(20,6), "
     "old_balance decimal(20,6), new_balance decimal(20,6), request_id string, time timestamp, occurrences bigint"
 )
+BALANCE_SYNC_BY_DAY = (
+    "day date, user_id string, currency string, total_transactions bigint, total_error_transactions bigint, "
+    "total_debit_loss decimal(30,6), total_credit_loss decimal(30,6), first_error_time timestamp"
+)
 LATE_EVENTS = "log_group string, day date, events bigint, late_events bigint, max_delay_seconds double"
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from syncledger.plans.histories import balance_sync_by_day
 from syncledger.schemas import BALANCE_SYNC, ERRORS_OVER_TIME
 from syncledger.session import run_dir, use_utc
 from syncledger.streaming import jobs
@@ -65,6 +66,17 @@ def run_stream_balance_sync(spark: SparkSession, root: str) -> DataFrame:
     return read_or_empty(spark, table, BALANCE_SYNC + ", bucket int").drop("bucket")
 
 
+def run_stream_balance_sync_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The corrected balance-sync report per day; late events correct the days they belong to."""
+    base = ingest_folder(spark, root)
+    stream = jobs.read_entry_stream(spark, f"{base}/entries")
+    table = f"{base}/balance_sync_by_day"
+    jobs.maintain_balance_sync(
+        stream, f"{base}/sync_records", table, f"{base}/checkpoints/by_day", report=balance_sync_by_day
+    ).awaitTermination()
+    return read_or_empty(spark, table, f"{jobs.BALANCE_SYNC_BY_DAY}, bucket int").drop("bucket")
+
+
 def run_stream_transaction_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The latest logged version of every transaction id, kept current from the stream."""
     base = ingest_folder(spark, root)
