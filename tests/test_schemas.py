@@ -7,6 +7,12 @@ from syncledger.plans import jobs
 from syncledger.streaming import runs
 
 DECLARED = {
+    "affected_user_histories": "user_id string, seq bigint, kind string, source_file string, entry_index int, time timestamp, request_id string, transaction_id string, currency string, amount decimal(20,6), balance decimal(20,6), payment_balance decimal(20,6), failed boolean, overdraft boolean, failures_so_far bigint, overdraft_since timestamp",
+    "overdraft_episodes": "user_id string, currency string, episode bigint, start_time timestamp, end_time timestamp, transactions bigint, lowest_balance decimal(20,6), failures_before bigint, last_failure_time timestamp",
+    "open_balance_mismatches": "user_id string, failures bigint, open_since timestamp, last_failure_time timestamp, subscription_balance decimal(20,6), payment_balance decimal(20,6), difference decimal(21,6)",
+    "loss_pivot": "month string, currency string, action string, failed bigint, users bigint, debit_loss decimal(30,6), credit_loss decimal(30,6)",
+    "request_latency_report": "request_id string, duration_ms decimal(20,6), sync_errors bigint, decile int, failure_rate double",
+    "stream_balance_sync_by_day": "day date, user_id string, currency string, total_transactions bigint, total_error_transactions bigint, total_debit_loss decimal(30,6), total_credit_loss decimal(30,6), first_error_time timestamp",
     "affected_users_per_month": "month string, users bigint, sync_errors bigint",
     "approx_affected_users_per_month": "month string, users bigint, sync_errors bigint",
     "approx_loss_quantiles": "currency string, failed bigint, p50 decimal(20,6), p90 decimal(20,6), p99 decimal(20,6)",
