@@ -142,25 +142,27 @@ def balance_chains(transactions: DataFrame) -> DataFrame:
         F.col("parent").alias("target"), F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("depth"),
     )
     nodes = materialize(nodes)
+    roots, linked = nodes.where("target IS NULL"), nodes.where("target IS NOT NULL")
     while True:
-        hop = nodes.select(F.col("node").alias("target"), F.col("target").alias("next"), F.col("depth").alias("more"))
-        stepped = nodes.join(hop, "target", "left").select(
+        hop = linked.select(F.col("node").alias("target"), F.col("target").alias("next"), F.col("depth").alias("more"))
+        linked = materialize(linked.join(hop, "target", "left").select(
             "node", "user_id", "currency", "transaction_id", "time", "parent",
             F.coalesce("next", "target").alias("target"),
-            (F.col("depth") + F.when(F.col("next").isNotNull(), F.col("more")).otherwise(F.lit(0))).alias("depth"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             F.col("next").isNotNull().alias("_moved"),
-        )
-        stepped = materialize(stepped)
-        if stepped.where("_moved").isEmpty():
-            nodes = stepped.drop("_moved")
+        ))
+        moved = not linked.where("_moved").isEmpty()
+        linked = linked.drop("_moved")
+        if not moved:
             break
-        nodes = stepped.drop("_moved")
+    nodes = roots.unionByName(linked)
+
     names = tx.select(F.col("node").alias("parent"), F.col("transaction_id").alias("previous_transaction_id"))
-    roots = tx.select(F.col("node").alias("root"), F.col("transaction_id").alias("chain_root_transaction_id"))
+    starts = tx.select(F.col("node").alias("root"), F.col("transaction_id").alias("chain_root_transaction_id"))
     return (
         nodes.withColumn("root", F.coalesce("target", "node"))
         .join(names, "parent", "left")
-        .join(roots, "root", "left")
+        .join(starts, "root", "left")
         .select(
             "user_id", "currency", "transaction_id", "time", "previous_transaction_id",
             "chain_root_transaction_id", (F.col("depth") + 1).cast("long").alias("chain_position"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from syncledger.functions.columns import month_label
-from syncledger.operators.extract import extract_errors, extract_sync_errors, extract_transactions, is_error, link_records
+from syncledger.operators.extract import extract_transactions, is_error, link_records
 from syncledger.plans.reports import balance_sync_from_records
 from syncledger.session import materialize
 from syncledger.streaming.events import EVENT_ENTRY_COLUMNS, EVENTS, event_entries
@@ -95,24 +95,29 @@ def late_event_counts(entries: DataFrame, lag_seconds: int = 300) -> DataFrame:
     )
 
 
-def maintain_sync_error_windows(entries: DataFrame, table: str, checkpoint: str, minutes: int = 10, once: bool = True) -> StreamingQuery:
+def maintain_sync_error_windows(
+    entries: DataFrame, records_table: str, table: str, checkpoint: str, minutes: int = 10, once: bool = True
+) -> StreamingQuery:
     """Keep a table of sync errors per (ten-minute window, user), updated in place.
 
-    The stateful aggregation emits the new count of every changed (window, user); those rows
-    replace their old values in the day partitions they belong to.
+    Each micro-batch adds its sync errors to ``records_table`` (partitioned by day, each event
+    once) and counts the days that it touched anew from there, so no state builds up over time.
     """
-    sync = extract_sync_errors(extract_errors(entries), "exact")
-    counts = sync.groupBy(F.window("time", f"{minutes} minutes").alias("w"), "user_id").agg(
-        F.count(F.lit(1)).alias("sync_errors")
-    ).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_id", "sync_errors",
-        F.to_date("w.start").alias("day"),
-    )
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(materialize(batch), table, ["window_start", "user_id"], "day")
+        errors = materialize(
+            link_records(batch, "exact", "s", keep=("event_id",)).select("event_id", "user_id", "time", F.to_date("time").alias("day"))
+        )
+        append_new(errors, records_table, ["event_id"], "day")
+        stored = touched_partitions(errors, records_table, "day")
+        if stored is None:  # no sync error yet
+            return
+        counts = stored.groupBy("day", F.window("time", f"{minutes} minutes").alias("w"), "user_id").agg(
+            F.count(F.lit(1)).alias("sync_errors")
+        )
+        counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_id", "sync_errors", "day")
+        upsert_partitions(counts, table, ["window_start", "user_id"], "day")
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
+    return _run(entries.writeStream.foreachBatch(write), checkpoint, once)
 
 
 def windows_report(spark: SparkSession, table: str) -> DataFrame:

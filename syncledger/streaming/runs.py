@@ -53,7 +53,9 @@ def run_stream_sync_error_windows(spark: SparkSession, root: str) -> DataFrame:
     base = ingest_folder(spark, root)
     stream = jobs.read_entry_stream(spark, f"{base}/entries")
     table = f"{base}/sync_error_windows"
-    jobs.maintain_sync_error_windows(stream, table, f"{base}/checkpoints/windows").awaitTermination()
+    jobs.maintain_sync_error_windows(
+        stream, f"{base}/sync_errors", table, f"{base}/checkpoints/windows"
+    ).awaitTermination()
     return jobs.windows_report(spark, table)
 
 

@@ -139,7 +139,7 @@ def test_streams_equal_batch(spark, small_dir, scratch):
     assert _set(stream_to("late", sjobs.late_event_counts)) == _set(sjobs.late_event_counts(entries))
 
     windows = os.path.join(scratch, "windows")
-    sjobs.maintain_sync_error_windows(sjobs.read_entry_stream(spark, table), windows,
+    sjobs.maintain_sync_error_windows(sjobs.read_entry_stream(spark, table), os.path.join(scratch, "sync"), windows,
                                       os.path.join(scratch, "ckpt-w")).awaitTermination()
     sync = extract_sync_errors(extract_errors(entries), "exact").where("time is not null").collect()
     want = defaultdict(lambda: [0, set()])

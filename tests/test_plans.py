@@ -3,6 +3,7 @@
 import pytest
 
 from syncledger.plans import jobs
+from syncledger.plans.logset import LogSet
 
 BATCH_QUERIES = sorted(
     name for name in dir(jobs)
@@ -29,3 +30,13 @@ def test_log_object_filter_and_columns_reach_the_scan(spark, small_dir):
     assert len(scans) == 1
     assert "StringEndsWith(source_file,.gz)" in scans[0]
     assert "modified_at" not in scans[0]  # only the path and the text are read
+
+
+@pytest.mark.parametrize("mode", ["parity", "exact"])
+def test_all_reports_come_from_one_pass_over_the_text(spark, small_dir, mode):
+    for name, report in jobs.report_tables(LogSet.from_tables(spark, small_dir), mode).items():
+        assert "FileScan" not in _plan(report), name  # only the checkpointed records are read
+
+
+def test_lines_are_read_once(spark, small_dir):
+    assert "FileScan" not in _plan(jobs.run_parse_log_lines(spark, small_dir))
