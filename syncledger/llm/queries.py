@@ -64,11 +64,10 @@ def run_decontamination(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sentencepiece(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's ids in a public vocabulary, and the CRC-32 of the text that they decode to."""
+    """Every document's ids in a public vocabulary, and whether they decode to its text again."""
     vocabulary = subwords.Vocabulary.load(subwords.model_path())
     encoded = subwords.encode(read_table(spark, root, "documents"), vocabulary)
-    decoded = subwords.decode(encoded, vocabulary)
-    return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
+    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", "round_trip")
 
 
 def run_toxicity(spark: SparkSession, root: str) -> DataFrame:

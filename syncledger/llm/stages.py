@@ -40,4 +40,4 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, ids``: every document in a public vocabulary, ready for training."""
-    return subwords.encode(docs, subwords.Vocabulary.load(subwords.model_path()))
+    return subwords.encode(docs, subwords.Vocabulary.load(subwords.model_path())).select("doc_id", "ids")

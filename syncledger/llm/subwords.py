@@ -189,9 +189,11 @@ class Encoder(dict):
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id, ids`` for every document: the ids that the vocabulary's own library gives.
+    """``doc_id, ids, round_trip`` for every document: the ids that the vocabulary's own library
+    gives, and whether they decode to the same text again.
 
-    A NULL text has NULL ids, an empty one an empty list. Repeated rows get a row each.
+    Only a text with the character that marks spaces in pieces comes back changed. A NULL text
+    has NULL ids, an empty one an empty list. Repeated rows get a row each.
     """
     texts = identified_texts(documents, id_column, text_column)
     table = encode_units(most_common(count_units(texts), COMMON_UNITS), vocabulary).toArrow()
@@ -202,25 +204,38 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, id_column: str = "do
         for unit, first, after in zip(table["unit"].to_pylist(), ends.tolist(), ends[1:].tolist(), strict=False)
     }
 
+    schema = pa.schema([("ids", pa.list_(pa.int32())), ("round_trip", pa.bool_())])
+
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(common, vocabulary.model)
+        encoder, decoder = Encoder(common, vocabulary.model), Decoder(vocabulary.texts)
         for batch in batches:
-            found = pa.array([encoder.encode(text) for text in batch["text"].to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], found], ["doc_id", "ids"])
+            own = batch["text"].to_pylist()
+            ids = [encoder.encode(text) for text in own]
+            same = [None if text is None else decoder.decode(found) == text for text, found in zip(own, ids, strict=True)]
+            found = batch_of(schema, ids, same)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *found.columns], ["doc_id", *schema.names])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return in_batches(texts).mapInArrow(encoded, f"doc_id {kind}, ids array<int>")
+    return in_batches(texts).mapInArrow(encoded, f"doc_id {kind}, ids array<int>, round_trip boolean")
+
+
+class Decoder:
+    """Texts of ids."""
+
+    def __init__(self, texts: list[bytes]) -> None:
+        self.texts = np.array(texts, dtype=object)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of the ids, without the space that encoding puts before it."""
+        return b"".join(self.texts[ids].tolist())[1:].decode("utf-8", "replace")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
     """``encoded`` with the text of its ids; NULL ids give a NULL text."""
-    texts = np.array(vocabulary.texts, dtype=object)
+    texts = vocabulary.texts
 
-    def joined(ids: pa.Array) -> pa.Array:
-        found = []
-        for row in ids:
-            parts = texts[np.asarray(row.values)].tolist() if row.is_valid else None
-            found.append(None if parts is None else b"".join(parts)[1:].decode("utf-8", "replace"))
-        return pa.array(found, pa.string())
+    def decoded(ids: pa.Array) -> pa.Array:
+        decoder = Decoder(texts)
+        return pa.array([decoder.decode(np.asarray(row.values)) if row.is_valid else None for row in ids], pa.string())
 
-    return encoded.withColumn(text_column, F.arrow_udf(joined, "string")(F.col(ids_column)))
+    return encoded.withColumn(text_column, F.arrow_udf(decoded, "string")(F.col(ids_column)))
