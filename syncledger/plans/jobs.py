@@ -18,7 +18,7 @@ from syncledger.operators.extract import is_error
 from syncledger.operators.lines import entries_from_lines
 from syncledger.plans import approx, histories, insights, quality, reports
 from syncledger.plans.logset import LogSet, spread
-from syncledger.session import materialize, table_dir, use_utc
+from syncledger.session import materialize, run_dir, table_dir, use_utc
 from syncledger.sources.log_objects import load_table, log_objects_from_table, read_log_folder, readable, skipped_objects
 from syncledger.sources.sinks import write_and_read, write_table
 from syncledger.streaming.events import event_entries
@@ -79,7 +79,8 @@ def run_entry_count(spark: SparkSession, root: str) -> DataFrame:
 
 def run_sorted_entries(spark: SparkSession, root: str) -> DataFrame:
     """All entries in time order (NULL times last, then file and position) with a 1-based position."""
-    return quality.sorted_entries(_logs(spark, root).entries)
+    # a distributed sort reads its input twice: the text is parsed once before it
+    return quality.sorted_entries(write_and_read(_logs(spark, root).entries, run_dir(spark, "entries")))
 
 
 def run_quarantine_unparsed_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -465,7 +466,6 @@ def run_export_log_folder_round_trip(spark: SparkSession, root: str, output_dir:
     the files again and compare: per object, entries, entries equal in all ten columns, ok."""
     from syncledger.operators.render import entry_text
     from syncledger.schemas import ENTRY_COLUMNS
-    from syncledger.session import run_dir
 
     use_utc(spark)
     out = (output_dir or run_dir(spark, "export")).rstrip("/")
@@ -565,7 +565,6 @@ def run_balance_chain_reconstruction(spark: SparkSession, root: str) -> DataFram
 def run_incremental_file_ingest(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the log objects in two runs, the older half first, into the entries table under
     ``output_dir``; objects that earlier calls took into the same folder are not read again."""
-    from syncledger.session import run_dir
     from syncledger.streaming.incremental import ingest_new_objects, ingested_entries
 
     use_utc(spark)

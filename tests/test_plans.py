@@ -7,7 +7,7 @@ from syncledger.plans.logset import LogSet
 
 BATCH_QUERIES = sorted(
     name for name in dir(jobs)
-    if name.startswith("run_") and name not in ("run_reports", "run_write_parsed_tables",
+    if name.startswith("run_") and name not in ("run_dir", "run_reports", "run_write_parsed_tables",
                                                  "run_export_log_folder_round_trip", "run_incremental_file_ingest")
 )
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
