@@ -616,6 +616,99 @@ FROM tx t JOIN links l USING (node) JOIN ends e USING (node)
 LEFT JOIN tx p ON p.node = l.parent LEFT JOIN tx r ON r.node = e.root"""
 
 # Query name -> reference SQL, for the queries whose result SQL can state.
+IN_ORDER = "time NULLS LAST, source_file, entry_index"
+FAILED_KEYS = "SELECT DISTINCT request_id, user_id FROM sync_exact WHERE request_id IS NOT NULL"
+
+AFFECTED_USER_HISTORIES_SQL = WITH + f""",
+failed AS ({FAILED_KEYS}),
+both_kinds AS (
+  SELECT t.user_id, 'transaction' AS kind, source_file, entry_index, time, t.request_id, transaction_id, currency, amount,
+         new_balance AS balance, payment_balance, f.user_id IS NOT NULL AS failed
+  FROM tx_exact t LEFT JOIN failed f ON t.request_id = f.request_id AND t.user_id = f.user_id
+  WHERE t.user_id IN (SELECT user_id FROM sync_exact)
+  UNION ALL
+  SELECT user_id, 'sync_error', source_file, entry_index, time, request_id, NULL, NULL, NULL, subscription_balance, payment_balance, true
+  FROM sync_exact
+),
+flagged AS (SELECT *, coalesce(balance < 0, false) OR coalesce(payment_balance < 0, false) AS overdraft FROM both_kinds),
+numbered AS (
+  SELECT *, row_number() OVER w AS seq, count(*) FILTER (WHERE kind = 'sync_error') OVER w AS failures_so_far
+  FROM flagged WINDOW w AS (PARTITION BY user_id ORDER BY {IN_ORDER}, kind = 'sync_error')
+),
+onsets AS (SELECT user_id, min(seq) AS seq FROM numbered WHERE overdraft GROUP BY user_id),
+first_times AS (SELECT n.user_id, n.seq, n.time FROM numbered n JOIN onsets USING (user_id, seq))
+SELECT n.user_id, n.seq, kind, source_file, entry_index, n.time, request_id, transaction_id, currency, amount, balance, payment_balance,
+       failed, overdraft, failures_so_far, o.time AS overdraft_since
+FROM numbered n LEFT JOIN first_times o ON n.user_id = o.user_id AND n.seq >= o.seq"""
+
+OVERDRAFT_EPISODES_SQL = WITH + f""",
+tx AS (
+  SELECT *, coalesce(currency, 'UNKNOWN') AS cur FROM tx_exact WHERE user_id IS NOT NULL AND new_balance IS NOT NULL
+),
+steps AS (
+  SELECT *, new_balance < 0 AND coalesce(lag(new_balance) OVER w, 0) >= 0 AS starts, lead(time) OVER w AS next_time,
+         coalesce(lead(new_balance) OVER w, 0) >= 0 AS ends, row_number() OVER w AS n
+  FROM tx WINDOW w AS (PARTITION BY user_id, cur ORDER BY {IN_ORDER})
+),
+runs AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY user_id, cur ORDER BY n) AS episode FROM steps),
+firsts AS (SELECT * FROM runs WHERE starts),
+totals AS (
+  SELECT user_id, cur, episode, count(*) AS transactions, min(new_balance) AS lowest_balance, max(next_time) FILTER (WHERE ends) AS end_time
+  FROM runs WHERE new_balance < 0 GROUP BY ALL
+),
+before AS (
+  SELECT f.user_id, f.cur, f.episode, count(s.user_id) AS failures_before,
+         last(s.time ORDER BY s.time NULLS LAST, s.source_file, s.entry_index) AS last_failure_time
+  FROM firsts f LEFT JOIN sync_exact s ON f.user_id = s.user_id
+   AND (s.time IS NULL, coalesce(s.time, TIMESTAMP '1970-01-01'), s.source_file, s.entry_index)
+     < (f.time IS NULL, coalesce(f.time, TIMESTAMP '1970-01-01'), f.source_file, f.entry_index)
+  GROUP BY ALL
+)
+SELECT user_id, cur AS currency, episode, f.time AS start_time, end_time, transactions, lowest_balance, failures_before, last_failure_time
+FROM firsts f JOIN totals USING (user_id, cur, episode) JOIN before USING (user_id, cur, episode)"""
+
+OPEN_BALANCE_MISMATCHES_SQL = WITH + f""",
+failed AS ({FAILED_KEYS}),
+events AS (
+  SELECT user_id, time, source_file, entry_index, 0 AS after, NULL AS subscription_balance, NULL AS payment_balance
+  FROM tx_exact t WHERE payment_balance = new_balance AND NOT EXISTS (
+    SELECT 1 FROM failed f WHERE f.request_id = t.request_id AND f.user_id = t.user_id)
+  UNION ALL
+  SELECT user_id, time, source_file, entry_index, 1, subscription_balance, payment_balance FROM sync_exact
+),
+placed AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {IN_ORDER}, after) AS n FROM events),
+settled AS (SELECT user_id, max(n) AS n FROM placed WHERE after = 0 GROUP BY user_id),
+open AS (SELECT p.* FROM placed p LEFT JOIN settled s USING (user_id) WHERE p.after = 1 AND p.n > coalesce(s.n, 0)),
+ends AS (SELECT user_id, min(n) AS lo, max(n) AS hi, count(*) AS failures FROM open GROUP BY user_id)
+SELECT e.user_id, failures, a.time AS open_since, z.time AS last_failure_time, z.subscription_balance, z.payment_balance,
+       CAST(z.subscription_balance - z.payment_balance AS DECIMAL(21,6)) AS difference
+FROM ends e JOIN open a ON a.user_id = e.user_id AND a.n = lo JOIN open z ON z.user_id = e.user_id AND z.n = hi"""
+
+LOSS_PIVOT_SQL = WITH + f""",
+failed AS ({FAILED_KEYS}),
+known AS (
+  SELECT coalesce(strftime(time, '%Y-%m'), 'UNKNOWN') AS month, coalesce(currency, 'UNKNOWN') AS currency,
+         coalesce(action, 'UNKNOWN') AS action, user_id, type, amount
+  FROM tx_exact JOIN failed USING (request_id, user_id)
+)
+SELECT month, currency, action, count(*) AS failed, count(DISTINCT user_id) AS users,
+       CAST(coalesce(sum(amount) FILTER (WHERE type = 'DEBIT'), 0) AS DECIMAL(30,6)) AS debit_loss,
+       CAST(coalesce(sum(amount) FILTER (WHERE type = 'CREDIT'), 0) AS DECIMAL(30,6)) AS credit_loss
+FROM known GROUP BY CUBE (month, currency, action) HAVING count(*) > 0"""
+
+REQUEST_LATENCY_REPORT_SQL = WITH + """,
+durations AS (
+  SELECT req_id AS request_id, max(CAST(regexp_extract(message, '^: *([0-9.]+) ms', 1) AS DECIMAL(20,6))) AS duration_ms
+  FROM entries WHERE category = 'REPORT' AND secondary_req_id = 'Duration' AND req_id IS NOT NULL GROUP BY req_id
+),
+requests AS (
+  SELECT request_id, duration_ms, (SELECT count(*) FROM sync_exact s WHERE s.request_id = d.request_id) AS sync_errors FROM durations d
+),
+ranked AS (
+  SELECT *, CAST(10 * (rank() OVER (ORDER BY duration_ms) - 1) // count(*) OVER () + 1 AS INTEGER) AS decile FROM requests
+)
+SELECT *, avg(CAST(sync_errors > 0 AS INTEGER)) OVER (PARTITION BY decile) AS failure_rate FROM ranked"""
+
 REFERENCE_SQL = {
     "parse_entries": PARSE_ENTRIES_SQL,
     "read_log_folder": READ_LOG_FOLDER_SQL,
@@ -645,6 +738,11 @@ REFERENCE_SQL = {
     "overdraft_events": OVERDRAFT_EVENTS_SQL,
     "overdraft_timeline": OVERDRAFT_TIMELINE_SQL,
     "failed_transactions": FAILED_TRANSACTIONS_SQL,
+    "affected_user_histories": AFFECTED_USER_HISTORIES_SQL,
+    "overdraft_episodes": OVERDRAFT_EPISODES_SQL,
+    "open_balance_mismatches": OPEN_BALANCE_MISMATCHES_SQL,
+    "loss_pivot": LOSS_PIVOT_SQL,
+    "request_latency_report": REQUEST_LATENCY_REPORT_SQL,
     "errors_by_reason": ERRORS_BY_REASON_SQL,
     "payment_trends": PAYMENT_TRENDS_SQL,
     "transaction_sync_links": TRANSACTION_SYNC_LINKS_SQL,
