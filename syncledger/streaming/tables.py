@@ -1,4 +1,8 @@
-"""Idempotent writes into tables that streaming jobs keep current."""
+"""Idempotent writes into tables that streaming jobs keep current.
+
+Rows are rebalanced by their partition before they are written, so that a partition gets few
+files, and a large one is still written by several tasks.
+"""
 
 from __future__ import annotations
 
@@ -64,7 +68,7 @@ def upsert_partitions(rows: DataFrame, path: str, keys: Sequence[str], partition
         merged = kept.unionByName(rows.select(*existing.columns))
         merged = materialize(merged)
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", F.col(partition_col)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -81,4 +85,4 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_col: s
     existing = touched_partitions(rows, path, partition_col)
     if existing is not None:
         fresh = without_keys(fresh, existing, [partition_col, *keys])
-    fresh.write.mode("append").partitionBy(partition_col).parquet(path)
+    fresh.hint("rebalance", F.col(partition_col)).write.mode("append").partitionBy(partition_col).parquet(path)
