@@ -3,8 +3,8 @@
 Beside three patterns (assigned values, access keys, long hexadecimal strings), every long
 mixed string near a word such as "key" or "auth" is weighed by compression: the compressor
 is primed with common identifiers, and the string's price is the number of bytes it adds to
-its compressed surroundings. Names and repeated values are cheap; a random string costs
-nearly its full length and is reported.
+its compressed surroundings, copies of the string left out. Common names are cheap; a random
+string costs nearly its full length and is reported wherever it stands.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ CANDIDATE = re.compile(r"(?=[a-zA-Z+/_=-]*[0-9])(?=[0-9+/_=-]*[a-zA-Z])[A-Za-z0-
 REST = re.compile(r"[A-Za-z0-9+/_=-]*")
 REACH = 64
 SURROUNDINGS = 256
+LEAST_COPIED = 16
 LEAST_PRICE = 0.45
 
 # Names and values that are common in source code and settings.
@@ -43,6 +44,20 @@ IDENTIFIERS = (
 )
 
 
+def blank_copies(around: str, string: str) -> str:
+    """``around`` with NUL for every character of a stretch of ``LEAST_COPIED`` or more that ``string`` has too."""
+    size = min(LEAST_COPIED, len(string))
+    stretches = [around[i : i + size] for i in range(len(around) - size + 1)]
+    shared = set(stretches).intersection(string[i : i + size] for i in range(len(string) - size + 1))
+    if not shared:
+        return around
+    left = list(around)
+    for i, stretch in enumerate(stretches):
+        if stretch in shared:
+            left[i : i + size] = "\0" * size
+    return "".join(left)
+
+
 class Prices:
     """What strings cost beside their surroundings, as compressed bytes for each of their characters."""
 
@@ -51,8 +66,11 @@ class Prices:
         self.compressor = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False)
 
     def price(self, text: str, start: int, end: int) -> float:
-        around = (text[max(0, start - SURROUNDINGS) : start] + text[end : end + SURROUNDINGS]).encode()
-        added = len(self.compressor.compress(around + text[start:end].encode())) - len(self.compressor.compress(around))
+        string, reach = text[start:end], SURROUNDINGS + LEAST_COPIED
+        before = blank_copies(text[max(0, start - reach) : start], string)[-SURROUNDINGS:]
+        after = blank_copies(text[end : end + reach], string)[:SURROUNDINGS]
+        around = (before + after).replace("\0", "").encode()
+        added = len(self.compressor.compress(around + string.encode())) - len(self.compressor.compress(around))
         return added / (end - start)
 
 
