@@ -1,15 +1,17 @@
 """Finding secrets in texts: known patterns, and strings that compression finds new.
 
 Beside three patterns (assigned values, access keys, long hexadecimal strings), every long
-mixed string near a word such as "key" or "auth" is weighed by compression: the compressor
-is primed with common identifiers, and the string's price is the number of bytes it adds to
-its compressed surroundings, copies of the string left out. Common names are cheap; a random
-string costs nearly its full length and is reported wherever it stands.
+string near a word such as "token" or "auth", before or after it, and every string of a
+private key block is weighed by compression: its price is the number of bytes it adds to its
+compressed surroundings and a list of common identifiers, copies of the string left out.
+Common names are cheap; a random string costs nearly its full length and is reported wherever
+it stands. Long words cost more than names, so a string without digits must cost more, too.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,12 +28,16 @@ KINDS = ("assign", "access", "hex", "novel")
 LEAST_ASSIGNED = 8
 
 SENSITIVE = re.compile(r"passw|secret|token|api.?key|private.?key|credential|auth|bearer|passphrase", re.I | re.A)
-CANDIDATE = re.compile(r"(?=[a-zA-Z+/_=-]*[0-9])(?=[0-9+/_=-]*[a-zA-Z])[A-Za-z0-9+/_=-]{16,}")
-REST = re.compile(r"[A-Za-z0-9+/_=-]*")
+LONG = 16
+STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{LONG},}}")
+KEY_BEGIN = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----")
+KEY_END = "-----END"
+KEY_STRING = re.compile(r"\\[nr]|[A-Za-z0-9+/=]+")
+DIGIT = re.compile(r"[0-9]")
 REACH = 64
 SURROUNDINGS = 256
-LEAST_COPIED = 16
 LEAST_PRICE = 0.45
+LEAST_PRICE_OF_LETTERS = 0.7
 
 # Names and values that are common in source code and settings.
 IDENTIFIERS = (
@@ -45,8 +51,8 @@ IDENTIFIERS = (
 
 
 def blank_copies(around: str, string: str) -> str:
-    """``around`` with NUL for every character of a stretch of ``LEAST_COPIED`` or more that ``string`` has too."""
-    size = min(LEAST_COPIED, len(string))
+    """``around`` with NUL for every character of a stretch of ``LONG`` or more that ``string`` has too."""
+    size = min(LONG, len(string))
     stretches = [around[i : i + size] for i in range(len(around) - size + 1)]
     shared = set(stretches).intersection(string[i : i + size] for i in range(len(string) - size + 1))
     if not shared:
@@ -62,31 +68,73 @@ class Prices:
     """What strings cost beside their surroundings, as compressed bytes for each of their characters."""
 
     def __init__(self) -> None:
-        known = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False)
+        self.compressor = zstandard.ZstdCompressor(level=9, write_content_size=False)
 
     def price(self, text: str, start: int, end: int) -> float:
-        string, reach = text[start:end], SURROUNDINGS + LEAST_COPIED
+        string, reach = text[start:end], SURROUNDINGS + LONG
         before = blank_copies(text[max(0, start - reach) : start], string)[-SURROUNDINGS:]
         after = blank_copies(text[end : end + reach], string)[:SURROUNDINGS]
-        around = (before + after).replace("\0", "").encode()
+        around = (IDENTIFIERS + " " + (before + after).replace("\0", "")).encode()
         added = len(self.compressor.compress(around + string.encode())) - len(self.compressor.compress(around))
         return added / (end - start)
 
 
+def key_strings(text: str) -> list[tuple[int, int]]:
+    """Places of the strings in private key blocks: all long ones, and the short rest of the key after them."""
+    places, after = [], 0
+    for begin in KEY_BEGIN.finditer(text):
+        if begin.start() < after:
+            continue
+        end = text.find(KEY_END, begin.end())
+        after = end if end >= 0 else len(text)
+        strings = [m.span() for m in KEY_STRING.finditer(text, begin.end(), after) if m[0][0] != "\\"]
+        full = [k for k, (a, b) in enumerate(strings) if b - a >= LONG]
+        places += [strings[k] for k in full]
+        rest = strings[full[-1] + 1 :] if full else []
+        if end >= 0 or len(rest) == 1:
+            places += rest
+    return places
+
+
+def sensitive_strings(text: str, keys: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Places of all long strings with a sensitive word in them or near them, except those of key blocks."""
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    ends = [end for _, end in words]
+    places = []
+    for m in STRING.finditer(text):
+        word = bisect_left(ends, m.start() - REACH)
+        if word < len(words) and words[word][0] <= m.end() + REACH and not overlaps(keys, *m.span()):
+            places.append(m.span())
+    return places
+
+
+def overlaps(places: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether any of the places, which are in order and apart, shares a character with ``start`` to ``end``."""
+    before = bisect_left(places, (end,)) - 1
+    return before >= 0 and places[before][1] > start
+
+
+def union(found: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """The stretches covered by what was found, in order and apart."""
+    stretches: list[tuple[int, int]] = []
+    for start, end, _ in sorted(found):
+        if stretches and start <= stretches[-1][1]:
+            stretches[-1] = (stretches[-1][0], max(end, stretches[-1][1]))
+        else:
+            stretches.append((start, end))
+    return stretches
+
+
 def secrets_of(text: str, prices: Prices) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of every secret in order of start; positions count characters."""
     found = [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     if SENSITIVE.search(text):
         found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
-        known, checked = sorted(found), 0
-        for word in SENSITIVE.finditer(text):
-            for m in CANDIDATE.finditer(text, max(word.start(), checked), word.end() + REACH):
-                start, end = m.start(), REST.match(text, m.end()).end()
-                checked = end
-                if not any(a < end and start < b for a, b, _ in known) and prices.price(text, start, end) >= LEAST_PRICE:
-                    found.append((start, end, "novel"))
+        known, keys = union(found), key_strings(text)
+        least = [(place, LEAST_PRICE) for place in keys]
+        least += [(place, LEAST_PRICE if DIGIT.search(text, *place) else LEAST_PRICE_OF_LETTERS) for place in sensitive_strings(text, keys)]
+        found += [(*place, "novel") for place, price in least if not overlaps(known, *place) and prices.price(text, *place) >= price]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
