@@ -1,6 +1,6 @@
 """Licence detection: notices compared with templates, and inheritance down the directory tree.
 
-Every line of a file that speaks of a licence is compared, together with what follows it,
+Every passage of a file around a word that speaks of a licence, wherever it begins, is compared
 with the notices of common licences by the cosine of their TF-IDF vectors; the inverse
 document frequencies are counted over all files. A file without a notice of its own takes
 the licence of the nearest directory above it that has a licence file.
@@ -9,6 +9,7 @@ the licence of the nearest directory above it that has a licence file.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -41,7 +42,6 @@ CUE = re.compile(r"licen[sc]e|redistribut|permission is|public domain", re.I)
 TERM = re.compile(r"[^\W_]+")
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying)([.-][^/]*)?$"
 LEAST_COSINE = 0.8
-REACH = 400
 
 
 def terms_of(text: str) -> list[str]:
@@ -58,35 +58,46 @@ class Templates:
         self.column = {term: k for k, term in enumerate(sorted(set().union(*counts)))}
         self.idf = np.array([np.log((1 + documents) / (1 + frequency.get(term, 0))) + 1 for term in self.column])
         self.other = float(np.log(1 + documents) + 1) / 2
-        self.rows = np.array([self.vector(count)[0] for count in counts])
-
-    def vector(self, counts: Counter[str]) -> tuple[np.ndarray, float]:
-        """The counts' part in the notices' terms, scaled so that the whole vector has length one."""
-        found = np.zeros(len(self.column))
-        beside = 0.0
-        for term, n in counts.items():
-            if term in self.column:
-                found[self.column[term]] = n
-            else:
-                beside += (n * self.other) ** 2
-        found *= self.idf
-        length = np.sqrt((found**2).sum() + beside)
-        return (found / length if length else found), length
+        self.rows = np.zeros((len(counts), len(self.column)))
+        for row, count in zip(self.rows, counts, strict=True):
+            for term, n in count.items():
+                row[self.column[term]] = n * self.idf[self.column[term]]
+        self.rows /= np.linalg.norm(self.rows, axis=1, keepdims=True)
+        # What one occurrence of each term adds to the product with each notice; the last column is for any other term.
+        self.shares = np.hstack([self.rows * self.idf, np.zeros((len(counts), 1))])
+
+    def cosines(self, words: list[str]) -> Iterator[np.ndarray]:
+        """For every length of a notice: the cosine of each notice (row) with each passage of that length (column)."""
+        columns = np.array([self.column.get(word, -1) for word in words])
+        numbers: dict[str, int] = {}
+        terms = np.array([numbers.setdefault(word, len(numbers)) for word in words])
+        weights = np.where(columns >= 0, self.idf[columns], self.other)
+        products = np.zeros((len(self.rows), len(words) + 1))
+        np.cumsum(self.shares[:, columns], axis=1, out=products[:, 1:])
+        # A passage's squared length is the sum of squared weights over all pairs of equal words in it.
+        pairs = np.zeros((len(words) + 1, len(words) + 1))
+        pairs[1:, 1:] = np.where(terms[:, None] == terms, weights**2, 0).cumsum(axis=0).cumsum(axis=1)
+        for size in sorted({min(size, len(words)) for size in self.lengths}):
+            first = np.arange(len(words) - size + 1)
+            after = first + size
+            squares = pairs[after, after] - 2 * pairs[first, after] + pairs[first, first]
+            yield (products[:, size:] - products[:, : len(first)]) / np.sqrt(squares)
 
     def best(self, text: str) -> tuple[str | None, float]:
         """The notice most like any passage of the text, and the cosine; None below ``LEAST_COSINE``."""
-        name, most, done = None, 0.0, -1
-        for cue in CUE.finditer(text):
-            start = text.rfind("\n", max(0, cue.start() - REACH), cue.start()) + 1 or max(0, cue.start() - REACH)
-            if start == done:
-                continue
-            done = start
-            words = terms_of(text[start : start + 2 * REACH])
-            for size in sorted(set(self.lengths)):
-                cosines = self.rows @ self.vector(Counter(words[:size]))[0]
-                k = int(cosines.argmax())
-                if cosines[k] > most:
-                    name, most = self.names[k], float(cosines[k])
+        name, most = None, 0.0
+        text = text.lower()
+        cues = [cue.start() for cue in CUE.finditer(text)]
+        if not cues:
+            return name, most
+        found = [(m.start(), m[0]) for m in TERM.finditer(text)]
+        starts, words = [start for start, _ in found], [word for _, word in found]
+        reach = max(self.lengths)
+        for at in sorted({bisect_right(starts, cue) - 1 for cue in cues}):
+            for cosines in self.cosines(words[max(0, at - reach + 1) : at + reach]):
+                k = int(cosines.max(axis=1).argmax())
+                if cosines[k].max() > most:
+                    name, most = self.names[k], float(cosines[k].max())
         return (name, most) if most >= LEAST_COSINE else (None, most)
 
 
