@@ -2,7 +2,8 @@
 
 Every passage of a file around a word that speaks of a licence, wherever it begins, is compared
 with the notices of common licences by the cosine of their TF-IDF vectors; the inverse
-document frequencies are counted over all files. A file without a notice of its own takes
+document frequencies are counted over all files. A passage must also have the words that name
+the licence, if the notice has them. An SPDX line names its licence outright. A file without a notice of its own takes
 the licence of the nearest directory above it that has a licence file.
 """
 
@@ -22,23 +23,85 @@ from pyspark.sql import functions as F
 from syncledger.llm.frames import batch_of, in_batches
 from syncledger.session import materialize
 
+# Words that tell a licence from others; a passage like a notice that has them must have them, too.
+NAMING = {
+    "MIT": "mit", "Apache-2.0": "apache 2", "GPL-3.0": "general 3", "GPL-2.0": "general 2", "LGPL-3.0": "lesser 3", "LGPL-2.1": "lesser 2 1",
+    "AGPL-3.0": "affero 3", "BSD-3-Clause": "bsd", "BSD-2-Clause": "bsd 2", "MPL-2.0": "mozilla 2", "EPL-2.0": "eclipse 2",
+    "BSL-1.0": "boost", "ISC": "isc", "Zlib": "zlib", "Artistic-2.0": "artistic 2", "CC0-1.0": "cc0", "CC-BY-4.0": "by 4",
+    "CC-BY-SA-4.0": "sa sharealike 4", "CC-BY-NC-4.0": "nc noncommercial 4", "CC-BY-ND-4.0": "nd noderivatives 4",
+    "CC-BY-NC-SA-4.0": "nc sa noncommercial sharealike 4", "CC-BY-NC-ND-4.0": "nc nd noncommercial noderivatives 4",
+}
+NAMES = [
+    ("MIT", "MIT License"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("GPL-3.0", "GNU General Public License, version 3"),
+    ("GPL-2.0", "GNU General Public License, version 2"),
+    ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
+    ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
+    ("AGPL-3.0", "GNU Affero General Public License, version 3"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("EPL-2.0", "Eclipse Public License, version 2.0"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("ISC", "ISC License"),
+    ("Zlib", "zlib License"),
+    ("Artistic-2.0", "Artistic License 2.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+]
+GNU = (
+    "{} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+    "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+PERMISSION = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
 # Notices by SPDX identifier, as they stand in file headers and at the start of licence files.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
+    *[(licence, f"{verb} under the {name}.") for licence, name in NAMES for verb in ("Released", "This work is licensed")],
+    *[(f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0.") for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")],
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MIT", "MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("MIT", "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0", GNU.format("This program", "General", 3)),
+    ("GPL-2.0", GNU.format("This program", "General", 2)),
+    *[("LGPL-3.0", GNU.format(work, "Lesser General", 3)) for work in ("This library", "This program")],
+    *[("LGPL-2.1", GNU.format(work, "Lesser General", 2.1)) for work in ("This library", "This program")],
+    ("AGPL-3.0", GNU.format("This program", "Affero General", 3)),
     ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
     ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    (
+        "BSD-2-Clause",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+        "in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS",
+    ),
     ("MPL-2.0", "This source code is subject to the terms of the Mozilla Public License, version 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("ISC", f"{PERMISSION}, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", f"{PERMISSION}. THE SOFTWARE IS PROVIDED AS IS AND THE AUTHOR DISCLAIMS ALL WARRANTIES"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
-CUE = re.compile(r"licen[sc]e|redistribut|permission is|public domain", re.I)
+CUE = re.compile(r"licen[sc]e|redistribut|permission (?:is|to)\b|public domain|creative commons", re.I)
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)", re.I)
+GNU_SUFFIX = re.compile(r"(GPL-[\d.]+)(?:-only|-or-later|\+)")
 TERM = re.compile(r"[^\W_]+")
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying)([.-][^/]*)?$"
 LEAST_COSINE = 0.8
@@ -55,6 +118,7 @@ class Templates:
         self.names = [name for name, _ in NOTICES]
         counts = [Counter(terms_of(notice)) for _, notice in NOTICES]
         self.lengths = [len(terms_of(notice)) for _, notice in NOTICES]
+        self.naming = [set(terms_of(NAMING.get(name, ""))) & set(count) for name, count in zip(self.names, counts, strict=True)]
         self.column = {term: k for k, term in enumerate(sorted(set().union(*counts)))}
         self.idf = np.array([np.log((1 + documents) / (1 + frequency.get(term, 0))) + 1 for term in self.column])
         self.other = float(np.log(1 + documents) + 1) / 2
@@ -66,7 +130,7 @@ class Templates:
         # What one occurrence of each term adds to the product with each notice; the last column is for any other term.
         self.shares = np.hstack([self.rows * self.idf, np.zeros((len(counts), 1))])
 
-    def cosines(self, words: list[str]) -> Iterator[np.ndarray]:
+    def cosines(self, words: list[str]) -> Iterator[tuple[int, np.ndarray]]:
         """For every length of a notice: the cosine of each notice (row) with each passage of that length (column)."""
         columns = np.array([self.column.get(word, -1) for word in words])
         numbers: dict[str, int] = {}
@@ -81,24 +145,31 @@ class Templates:
             first = np.arange(len(words) - size + 1)
             after = first + size
             squares = pairs[after, after] - 2 * pairs[first, after] + pairs[first, first]
-            yield (products[:, size:] - products[:, : len(first)]) / np.sqrt(squares)
+            yield size, (products[:, size:] - products[:, : len(first)]) / np.sqrt(squares)
 
     def best(self, text: str) -> tuple[str | None, float]:
-        """The notice most like any passage of the text, and the cosine; None below ``LEAST_COSINE``."""
-        name, most = None, 0.0
+        """The licence of an SPDX line, else of the notice most like any passage, and the cosine; None below ``LEAST_COSINE``."""
+        stated = SPDX.search(text)
+        if stated:
+            return GNU_SUFFIX.sub(r"\1", stated[1]), 1.0
         text = text.lower()
         cues = [cue.start() for cue in CUE.finditer(text)]
         if not cues:
-            return name, most
+            return None, 0.0
         found = [(m.start(), m[0]) for m in TERM.finditer(text)]
         starts, words = [start for start, _ in found], [word for _, word in found]
         reach = max(self.lengths)
+        name, best, most = None, (0.0, 0), 0.0
         for at in sorted({bisect_right(starts, cue) - 1 for cue in cues}):
-            for cosines in self.cosines(words[max(0, at - reach + 1) : at + reach]):
-                k = int(cosines.max(axis=1).argmax())
-                if cosines[k].max() > most:
-                    name, most = self.names[k], float(cosines[k].max())
-        return (name, most) if most >= LEAST_COSINE else (None, most)
+            around = words[max(0, at - reach + 1) : at + reach]
+            for size, cosines in self.cosines(around):
+                most = max(most, float(cosines.max()))
+                for k, first in np.argwhere(cosines >= max(LEAST_COSINE, best[0] - 1e-9)).tolist():
+                    # Of equally similar notices, the longest says most.
+                    rank = (round(float(cosines[k, first]), 9), self.lengths[k])
+                    if rank > best and self.naming[k].issubset(around[first : first + size]):
+                        name, best = self.names[k], rank
+        return (name, best[0]) if name else (None, most)
 
 
 def term_frequencies(texts: DataFrame) -> tuple[int, dict[str, int]]:
