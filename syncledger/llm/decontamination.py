@@ -138,14 +138,16 @@ class Postings:
 
 def lookup(phrases: Phrases, near_words: int):
     """A column function: where phrases occur in a document's postings, and which items occur only loosely."""
-    key_rows = np.unique(phrases.item, return_index=True)[1] if len(phrases.item) else phrases.item
-    key_rows = key_rows[np.argsort(phrases.terms[key_rows, 0], kind="stable")]
+    # Neighbouring windows of an item mostly share their rarest terms; one of them is enough for the loose search.
+    tells_more = np.zeros(len(phrases.item), dtype=bool)
+    tells_more[np.unique(np.column_stack([phrases.item, phrases.terms[:, :NEAR_TERMS]]), axis=0, return_index=True)[1]] = True
 
     def find(indexed: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for terms, counts, positions in zip(indexed["terms"], indexed["counts"], indexed["positions"], strict=True):
             document = Postings(terms, counts, positions)
             window, position = document.candidates(phrases.terms[:, 0])
+            row, near = window[tells_more[window]], position[tells_more[window]]
             start = position - phrases.offsets[window, 0]
             for k in range(1, phrases.terms.shape[1]):
                 if not len(window):
@@ -161,13 +163,11 @@ def lookup(phrases: Phrases, near_words: int):
                     spans.append((first, after))
             exact = set(phrases.item[window].tolist())
 
-            row, position = document.candidates(phrases.terms[key_rows, 0])
-            row = key_rows[row]
             for k in range(1, min(NEAR_TERMS, phrases.terms.shape[1])):
                 if not len(row):
                     break
-                kept = document.within(phrases.terms[row, k], position - near_words, position + near_words)
-                row, position = row[kept], position[kept]
+                kept = document.within(phrases.terms[row, k], near - near_words, near + near_words)
+                row, near = row[kept], near[kept]
             loose = set(phrases.item[row].tolist()) - exact
             names = phrases.names
             rows.append((
@@ -210,7 +210,7 @@ def find_contamination(
     Returns ``doc_id, n_words, spans, n_hit, items, near_items``: the document's words, the
     stretches of words inside any occurrence of ``window`` consecutive item words (of a
     shorter item: all its words), their number of words, the ids of the items found so, and
-    those of items of which only the rarest words stand within ``near_words`` of each other.
+    those of items of which only the rarest words of a window stand within ``near_words`` of each other.
     A NULL or empty text has no words, an item without words is never found, one without an
     id is found but not named. Repeated rows get a row each.
 

@@ -47,6 +47,14 @@ def test_words_that_only_stand_near_each_other_are_told_apart(spark, make_docume
     assert found == {1: ([], ["1"]), 2: (["1"], []), 3: ([], [])}
 
 
+def test_an_edited_passage_from_any_part_of_an_item_is_near(spark, make_documents):
+    words = [f"word{k}" for k in range(60)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id int, text string")
+    rows = [(start, " ".join(reversed(words[start : start + 13]))) for start in (0, 20, 47)] + [(100, "word1 word30 word59")]
+    found = {r["doc_id"]: (r["items"], r["near_items"]) for r in find_contamination(make_documents(rows), benchmark).collect()}
+    assert found == {0: ([], ["1"]), 20: ([], ["1"]), 47: ([], ["1"]), 100: ([], [])}
+
+
 def test_an_empty_benchmark_finds_nothing(spark, documents):
     benchmark = spark.createDataFrame([], "item_id int, text string")
     assert {r["n_hit"] for r in find_contamination(documents, benchmark).collect()} == {0}
