@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncledger.llm import decontamination, exact_dedup, language_id, secrets, sharding, simhash, substring_dedup, subwords, toxicity
+from syncledger.llm import decontamination, exact_dedup, language_id, phrases, secrets, sharding, simhash, substring_dedup, subwords, toxicity
 from syncledger.llm.frames import read_table
 
 
@@ -96,3 +96,8 @@ def run_substring_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages of 13 or more words that a document with a smaller id has."""
     cut = substring_dedup.remove_repeats(read_table(spark, root, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 phrases that stick together most."""
+    return phrases.mine_phrases(read_table(spark, root, "documents"))
