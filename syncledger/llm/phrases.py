@@ -30,7 +30,9 @@ FOLDED = bytes(range(65, 91)) + BREAKS + b"\t"
 TRANSLATED = bytes.maketrans(FOLDED, FOLDED[:26].lower() + b"." * len(BREAKS) + b" ")
 WORDS_PER_PART = 2_000_000
 NAMES_HELD = 500_000
+ROWS_SENT = 65_536
 SAMPLE = 16
+PARTS = 64
 LEAST_BITS, MOST_BITS = 20, 29
 BITS_PER_ROW = 32_768
 COUNTS = pa.schema([
@@ -177,7 +179,12 @@ def count_phrases(texts: DataFrame, now: Proposals | None, before: Sequence[Prop
         if parts:
             yield from count(np.concatenate(parts), names)
 
-    counted = in_batches(texts.select("lang", "text")).mapInArrow(read, COUNT_COLUMNS)
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in read(batches):
+            for start in range(0, len(batch), ROWS_SENT):
+                yield batch.slice(start, ROWS_SENT)
+
+    counted = in_batches(texts.select("lang", "text")).mapInArrow(in_slices, COUNT_COLUMNS)
     return counted.groupBy("a", "b", "c", "lang", "word", "proposed").agg(F.sum("n").alias("n"))
 
 
@@ -244,9 +251,12 @@ def mine_phrases(
             cut(F.col("whole"), 1, F.col("n_first"), F.col("n_end")), cut(F.col("whole"), 2, F.col("n_start"), F.col("n_third")),
         ).alias("cut"),
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    # the best of each language are among the best of each part of its phrases
+    found = left_pairs.unionByName(longer).withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        best = Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     totals = counts.where("a = 0").select("lang", "n")
-    ranked = left_pairs.unionByName(longer).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-    return ranked.join(totals, "lang").select(
+    return found.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", F.col("cut.score").cast("long").alias("score")
     )
