@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from syncledger.operators.entries import parse_entries
 from syncledger.operators.extract import is_error
 from syncledger.operators.lines import entries_from_lines
-from syncledger.plans import approx, histories, insights, quality, reports
+from syncledger.plans import approx, causes, families, histories, incidents, insights, quality, reports
 from syncledger.plans.logset import LogSet, spread
 from syncledger.session import materialize, run_dir, table_dir, use_utc
 from syncledger.sources.log_objects import load_table, log_objects_from_table, read_log_folder, readable, skipped_objects
@@ -534,12 +534,29 @@ def run_custom_header_parse(
 
 
 def run_error_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
-    """Errors per hour scored against the same hour of the week; anomalous hours flagged."""
+    """Errors per hour scored against the same hour of other weeks; anomalous hours flagged."""
     from syncledger.plans import models
 
     return models.hourly_error_model(_logs(spark, root).errors)
 
 
+def run_error_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Periods with far more errors than usual, per log group of the delivered events, each event once."""
+    use_utc(spark)
+    return incidents.error_incidents(event_entries(load_table(spark, root, "log_events").dropDuplicates(["event_id"])))
+
+
+def run_failure_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of type, source, action, currency and hour that fail far more often than the rest."""
+    logs = _parsed_once(spark, root)
+    return causes.failure_causes(logs.transactions("exact"), logs.sync_errors("exact"))
+
+
+def run_failure_precursors(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered sequences of log entries that precede failed syncs, and how often each ends in one."""
+    return causes.failure_precursors(_logs(spark, root).entries)
+
+
 def run_user_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """Users scored by how unusual their failures, overdrafts and failure rate are."""
     from syncledger.plans import models
@@ -549,10 +566,8 @@ def run_user_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_error_message_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Error families: reason lines with ids, strings and numbers masked."""
-    from syncledger.plans import models
-
-    return models.error_message_clusters(_logs(spark, root).errors)
+    """Error families: messages that differ only in free words."""
+    return families.error_message_families(_logs(spark, root).errors)
 
 
 def run_balance_chain_reconstruction(spark: SparkSession, root: str) -> DataFrame:

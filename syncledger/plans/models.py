@@ -1,5 +1,4 @@
-"""Models learned from the logs: unusual error volume, unusual users, message families and
-balance chains. Their outputs are scores and groupings rather than fixed counts."""
+"""Models learned from the logs: unusual error volume, unusual users and balance chains. Their outputs are scores and groupings rather than fixed counts."""
 
 from __future__ import annotations
 
@@ -8,17 +7,20 @@ from pyspark.sql import functions as F
 
 from syncledger.functions.columns import order_key
 from syncledger.operators.ordered import running, time_segments
-from syncledger.plans.insights import CHAIN_COLUMNS, error_reason, first_copy_per_transaction
+from syncledger.plans.insights import CHAIN_COLUMNS, first_copy_per_transaction
 from syncledger.plans.reports import UNKNOWN
 from syncledger.session import materialize
 
 
-def hourly_error_model(errors: DataFrame, threshold: float = 3.0) -> DataFrame:
+def hourly_error_model(errors: DataFrame, threshold: float = 3.0, least_spread: float = 2.0, few_weeks: int = 4) -> DataFrame:
     """Errors per UTC hour against what is normal for that hour of the week.
 
-    Every hour from the first to the last error is present (0 when quiet). The normal level
-    of an hour is the mean and population deviation of all hours with the same weekday and
-    hour of day; an hour is anomalous when its z-score reaches ``threshold``. The hour table grows with the time span, not with the data.
+    Every hour from the first to the last error is present (0 when quiet). It is compared with the
+    same hour of all other weeks, never with itself, and if those are fewer than ``few_weeks``, also with the
+    hours before and after it in all weeks. The score is its distance from their mean in spreads: their
+    population deviation, but no less than chance alone gives (the root of the mean) nor than ``least_spread``.
+    An hour is anomalous from ``threshold`` on; without other hours it has no score. The hour
+    table grows with the time span, not with the data.
     """
     timed = errors.where(F.col("time").isNotNull())
     counts = materialize(
@@ -28,17 +30,27 @@ def hourly_error_model(errors: DataFrame, threshold: float = 3.0) -> DataFrame:
     hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 hour"))).alias("hour"))
     filled = hours.join(counts, "hour", "left").select(
         "hour", F.coalesce("error_count", F.lit(0)).cast("long").alias("error_count"),
-        F.dayofweek("hour").alias("weekday"), F.hour("hour").alias("hour_of_day"),
+        ((F.dayofweek("hour") - 1) * 24 + F.hour("hour")).alias("slot"),
     )
-    baseline = filled.groupBy("weekday", "hour_of_day").agg(
-        F.avg("error_count").alias("expected"), F.stddev_pop("error_count").alias("spread")
+    sums = {"n": F.lit(1), "total": F.col("error_count"), "squares": F.col("error_count") * F.col("error_count")}
+    seen = filled.withColumn("shift", F.explode(F.array(*map(F.lit, (-1, 0, 1))))).groupBy(
+        F.pmod(F.col("slot") + F.col("shift"), F.lit(168)).alias("slot")
+    ).agg(*[
+        F.sum(F.when(F.col("shift") == 0, value) if kind == "same" else value).alias(f"{kind}_{name}")
+        for kind in ("same", "near") for name, value in sums.items()
+    ])
+    kind = F.col("same_n") - 1 < few_weeks
+    others = {name: F.when(kind, F.col(f"near_{name}")).otherwise(F.col(f"same_{name}")) - own for name, own in sums.items()}
+    known = filled.join(seen, "slot").select(
+        "hour", "error_count", others["n"].alias("n"), others["total"].alias("total"), others["squares"].alias("squares")
     )
-    scored = filled.join(baseline, ["weekday", "hour_of_day"]).withColumn(
-        "z_score", F.when(F.col("spread") > 0, (F.col("error_count") - F.col("expected")) / F.col("spread"))
-    )
-    return scored.select(
-        "hour", "error_count", F.col("expected").cast("double"), F.col("z_score").cast("double"),
-        F.coalesce(F.col("z_score") >= threshold, F.lit(False)).alias("anomaly"),
+    expected = F.when(F.col("n") > 0, F.col("total") / F.col("n"))
+    variance = F.greatest(F.col("squares") / F.nullif("n", F.lit(0)) - expected * expected, expected, F.lit(least_spread**2))
+    z_score = (F.col("error_count") - expected) / F.sqrt(variance)
+    return known.select(
+        "hour", "error_count", expected.cast("double").alias("expected"),
+        F.when(F.col("n") > 0, z_score).cast("double").alias("z_score"),
+        F.coalesce((F.col("n") > 0) & (z_score >= threshold), F.lit(False)).alias("anomaly"),
     )
 
 
@@ -77,36 +89,6 @@ def user_anomaly_scores(transactions: DataFrame, sync_errors: DataFrame) -> Data
     return users.withColumn("score", score.cast("double"))
 
 
-# Variable parts of an error line, masked to find its family: UUIDs, long hex ids,
-# quoted strings, file positions and numbers.
-MASKS = (
-    (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", "<uuid>"),
-    (r"\b[0-9a-fA-F]{16,}\b", "<hex>"),
-    (r"'[^']*'", "<str>"),
-    (r"\"[^\"]*\"", "<str>"),
-    (r"(?U)\b\d+(?:\.\d+)?\b", "<num>"),
-)
-
-
-def message_template(message) -> F.Column:
-    """An error's first line with its variable parts masked."""
-    t = error_reason(message)
-    for pattern, token in MASKS:
-        t = F.regexp_replace(t, pattern, token)
-    return t
-
-
-def error_message_clusters(errors: DataFrame) -> DataFrame:
-    """Group errors into families of messages that differ only in ids, strings and numbers."""
-    return errors.groupBy(message_template(F.col("message")).alias("template")).agg(
-        F.count(F.lit(1)).alias("errors"),
-        F.count_distinct(error_reason(F.col("message"))).alias("variants"),
-        F.min_by(error_reason(F.col("message")), order_key()).alias("example"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
-    ).withColumn("family_id", F.md5("template"))
-
-
 def balance_chains(transactions: DataFrame) -> DataFrame:
     """Rebuild each user's balance chains.
 

@@ -512,23 +512,6 @@ SELECT regexp_replace(regexp_replace(split_part(message, chr(10), 1), ' \\{$', '
        count(*) AS errors
 FROM errors GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20"""
 
-ERROR_ANOMALY_MODEL_SQL = WITH + """,
-hourly AS (SELECT date_trunc('hour', time) AS hour, count(*) AS n FROM errors WHERE time IS NOT NULL GROUP BY 1),
-bounds AS (SELECT min(hour) AS lo, max(hour) AS hi FROM hourly),
-hours AS (SELECT h AS hour FROM bounds, generate_series(lo, hi, INTERVAL 1 HOUR) AS g(h)),
-filled AS (
-  SELECT hours.hour, coalesce(hourly.n, 0) AS error_count, dayofweek(hours.hour) AS weekday, hour(hours.hour) AS hour_of_day
-  FROM hours LEFT JOIN hourly USING (hour)
-),
-scored AS (
-  SELECT *, avg(error_count) OVER w AS expected, stddev_pop(error_count) OVER w AS spread
-  FROM filled WINDOW w AS (PARTITION BY weekday, hour_of_day)
-)
-SELECT hour, error_count, CAST(expected AS DOUBLE) AS expected,
-       CASE WHEN spread > 0 THEN (error_count - expected) / spread END AS z_score,
-       coalesce(CASE WHEN spread > 0 THEN (error_count - expected) / spread END >= 3.0, false) AS anomaly
-FROM scored"""
-
 # The application-line grammar of the custom header example: the second timestamp is the
 # secondary time. Groups: time, secondary_time, category, req_id, ver, secondary_req_id, level.
 APPLICATION_HEADER = (
@@ -573,20 +556,6 @@ FROM users, stats"""
 
 # Error families: the reason line with UUIDs, long hex ids, quoted strings and numbers masked.
 _REASON = "regexp_replace(regexp_replace(split_part(message, chr(10), 1), ' \\{$', ''), '^\\s+|\\s+$', '', 'g')"
-_TEMPLATE = _REASON
-for _pattern, _token in (
-    (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", "<uuid>"),
-    (r"\b[0-9a-fA-F]{16,}\b", "<hex>"),
-    (r"'[^']*'", "<str>"),
-    (r'"[^"]*"', "<str>"),
-    (r"\b\d+(?:\.\d+)?\b", "<num>"),
-):
-    _TEMPLATE = f"regexp_replace({_TEMPLATE}, {_q(_pattern)}, {_q(_token)}, 'g')"
-ERROR_MESSAGE_CLUSTERS_SQL = WITH + f"""
-SELECT {_TEMPLATE} AS template, count(*) AS errors, count(DISTINCT {_REASON}) AS variants,
-       first({_REASON} ORDER BY time NULLS LAST, source_file, entry_index) AS example,
-       min(time) AS first_time, max(time) AS last_time, md5({_TEMPLATE}) AS family_id
-FROM errors GROUP BY 1"""
 
 BALANCE_CHAIN_RECONSTRUCTION_SQL = "WITH RECURSIVE " + PARSED + """,
 firsts AS (
@@ -760,10 +729,8 @@ REFERENCE_SQL = {
     "export_log_folder_round_trip": EXPORT_LOG_FOLDER_ROUND_TRIP_SQL,
     "incremental_file_ingest": INCREMENTAL_FILE_INGEST_SQL,
     "approx_top_error_reasons": APPROX_TOP_ERROR_REASONS_SQL,
-    "error_anomaly_model": ERROR_ANOMALY_MODEL_SQL,
     "custom_header_parse": CUSTOM_HEADER_PARSE_SQL,
     "user_anomaly_scores": USER_ANOMALY_SCORES_SQL,
-    "error_message_clusters": ERROR_MESSAGE_CLUSTERS_SQL,
     "balance_chain_reconstruction": BALANCE_CHAIN_RECONSTRUCTION_SQL,
     "ingest_log_events": INGEST_LOG_EVENTS_SQL,
     "stream_errors_over_time": STREAM_ERRORS_OVER_TIME_SQL,

@@ -157,8 +157,10 @@ def maintain_balance_sync(entries: DataFrame, records_table: str, table: str, ch
         )
         append_new(records, records_table, ["event_id", "kind"], "bucket")
         users = records.select("user_id", "bucket").distinct()
-        stored = touched_partitions(records, records_table, "bucket").join(users, ["user_id", "bucket"], "left_semi")
-        rows = report(stored).withColumn("bucket", _bucket("user_id", buckets))
+        stored = touched_partitions(records, records_table, "bucket")
+        if stored is None:  # no transaction or sync error yet
+            return
+        rows = report(stored.join(users, ["user_id", "bucket"], "left_semi")).withColumn("bucket", _bucket("user_id", buckets))
         upsert_partitions(rows, table, ["user_id"], "bucket")
 
     return _run(entries.writeStream.foreachBatch(write), checkpoint, once)
@@ -181,8 +183,10 @@ def maintain_transactions(entries: DataFrame, versions_table: str, table: str, c
         )
         append_new(versions, versions_table, ["event_id"], "bucket")
         ids = versions.select("transaction_id", "bucket").distinct()
-        stored = touched_partitions(versions, versions_table, "bucket").join(ids, ["transaction_id", "bucket"], "left_semi")
-        latest = stored.groupBy("transaction_id").agg(
+        stored = touched_partitions(versions, versions_table, "bucket")
+        if stored is None:  # no transaction yet
+            return
+        latest = stored.join(ids, ["transaction_id", "bucket"], "left_semi").groupBy("transaction_id").agg(
             F.max_by(F.struct(*TRANSACTION_STATE[1:]), F.struct("time", "event_id")).alias("v"),
             F.count(F.lit(1)).alias("occurrences"),
         ).select("transaction_id", "v.*", "occurrences").withColumn("bucket", _bucket("transaction_id", buckets))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncledger.operators.extract import extract_errors, extract_sync_errors, extract_transactions
-from syncledger.plans import approx, insights, jobs, models, quality
+from syncledger.plans import approx, families, insights, jobs, models, quality
 from syncledger.plans.logset import LogSet
 from syncledger.streaming import jobs as sjobs
 from syncledger.streaming.events import event_entries
@@ -173,7 +173,7 @@ def test_quality_shapes_cover_all_entries(logs):
 def test_models_run(logs):
     hourly = models.hourly_error_model(logs.errors)
     assert hourly.agg(F.sum("error_count")).first()[0] == logs.errors.where("time is not null").count()
-    clusters = models.error_message_clusters(logs.errors)
+    clusters = families.error_message_families(logs.errors)
     assert clusters.agg(F.sum("errors")).first()[0] == logs.errors.count()
     scores = models.user_anomaly_scores(logs.transactions("exact"), logs.sync_errors("exact"))
     assert scores.where("score < 0").count() == 0

@@ -56,7 +56,6 @@ QUERIES = {
     "export_log_folder_round_trip": jobs.run_export_log_folder_round_trip,
     "incremental_file_ingest": jobs.run_incremental_file_ingest,
     "approx_top_error_reasons": jobs.run_approx_top_error_reasons,
-    "error_anomaly_model": jobs.run_error_anomaly_model,
     "affected_user_histories": jobs.run_affected_user_histories,
     "overdraft_episodes": jobs.run_overdraft_episodes,
     "open_balance_mismatches": jobs.run_open_balance_mismatches,
@@ -64,7 +63,6 @@ QUERIES = {
     "request_latency_report": jobs.run_request_latency_report,
     "custom_header_parse": jobs.run_custom_header_parse,
     "user_anomaly_scores": jobs.run_user_anomaly_scores,
-    "error_message_clusters": jobs.run_error_message_clusters,
     "balance_chain_reconstruction": jobs.run_balance_chain_reconstruction,
     "ingest_log_events": runs.run_ingest_log_events,
     "stream_errors_over_time": runs.run_stream_errors_over_time,
