@@ -19,6 +19,7 @@ from syncledger.operators.lines import entries_from_lines
 from syncledger.plans import approx, causes, families, histories, incidents, insights, quality, reports
 from syncledger.plans.logset import LogSet, spread
 from syncledger.session import materialize, run_dir, table_dir, use_utc
+from syncledger.sources.large_files import read_large_log_files
 from syncledger.sources.log_objects import load_table, log_objects_from_table, read_log_folder, readable, skipped_objects
 from syncledger.sources.sinks import write_and_read, write_table
 from syncledger.streaming.events import event_entries
@@ -425,6 +426,14 @@ def report_log_folder(spark: SparkSession, folder: str, output_dir: str, mode: s
     return skipped_objects(spark, folder, objects)
 
 
+def read_large_log_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The entries of the gzipped logs under ``folder``, whatever size they unpack to, and the files
+    that had to be skipped (``source_file``, relative to ``folder``, and ``damage``)."""
+    use_utc(spark)
+    lines, skipped = read_large_log_files(spark, folder)
+    return entries_from_lines(lines), skipped
+
+
 PARSED_TABLES = ("read_log_folder", "extract_transactions_exact", "extract_errors", "extract_sync_errors_exact")
 
 

@@ -5,7 +5,9 @@ import os
 
 import bruteforce as bf
 
+from syncledger.plans.jobs import read_large_log_folder
 from syncledger.plans.logset import LogSet
+from syncledger.sources import large_files
 from syncledger.sources.log_objects import read_log_folder, skipped_objects
 from test_parse import SAMPLE
 
@@ -66,3 +68,32 @@ def test_streaming_folder_ingest_picks_up_new_objects_once(spark, scratch):
     expected = len(bf.parse_text("x", SAMPLE))
     assert first == expected and stored.count() == 2 * expected
     assert stored.select("source_file", "entry_index").distinct().count() == 2 * expected
+
+
+def test_large_files_are_read_in_parts(spark, scratch, monkeypatch):
+    """The same entries as from whole texts, however the parts fall; a damaged file gives none, and is reported."""
+    root = os.path.join(scratch, "large logs")
+    texts = {
+        "a/[$LATEST]0+1 %20.gz": SAMPLE * 40, "b/no-suffix": SAMPLE.replace("\n", "\r\n"), "ends.gz": SAMPLE + "\n\n\n",
+        "empty.gz": "", "accents.gz": SAMPLE + "é€𝄞 " * 50, "two.gz": SAMPLE + SAMPLE,
+    }
+    for path, text in texts.items():
+        os.makedirs(os.path.dirname(os.path.join(root, path)), exist_ok=True)
+        half = len(text) // 2 if path == "two.gz" else len(text)  # a file of two members
+        with open(os.path.join(root, path), "wb") as f:
+            f.write(gzip.compress(text[:half].encode()) + (gzip.compress(text[half:].encode()) if text[half:] else b""))
+    packed = gzip.compress((SAMPLE * 40).encode())
+    # deliberately damaged for the test: cut short, a wrong byte, not gzipped, not UTF-8
+    damaged = {"cut.gz": packed[: len(packed) // 2], "sum.gz": packed[:-6] + b"xx" + packed[-4:], "plain.gz": b"text", "latin.gz": gzip.compress(b"caf\xe9")}
+    for path, data in damaged.items():
+        with open(os.path.join(root, path), "wb") as f:
+            f.write(data)
+    monkeypatch.setattr(large_files, "PART", 1_000)
+    entries, skipped = read_large_log_folder(spark, root)
+    assert {r["source_file"] for r in skipped.collect()} == set(damaged)
+    found = {}
+    for r in entries.orderBy("source_file", "entry_index").collect():
+        found.setdefault(r["source_file"], []).append((r["time"], r["message"], r["entry_index"]))
+    expected = {path: [(e["time"], e["message"], e["entry_index"]) for e in bf.parse_text(path, text)] for path, text in texts.items() if text}
+    assert found == expected
+    assert [t.count() for t in read_large_log_folder(spark, os.path.join(scratch, "nowhere"))] == [0, 0]
