@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from syncledger.operators.entries import parse_entries
 from syncledger.operators.extract import is_error
 from syncledger.operators.lines import entries_from_lines
-from syncledger.plans import approx, causes, families, histories, incidents, insights, quality, reports
+from syncledger.plans import approx, causes, families, histories, history_rules, incidents, insights, quality, reports
 from syncledger.plans.logset import LogSet, spread
 from syncledger.session import materialize, run_dir, table_dir, use_utc
 from syncledger.sources.large_files import read_large_log_files
@@ -305,6 +305,12 @@ def run_affected_user_histories(spark: SparkSession, root: str, buckets: int = 6
     return write_and_read(placed, table_dir(spark, "affected_user_histories"), ["bucket"]).drop("bucket")
 
 
+def run_history_pattern_matches(spark: SparkSession, root: str, rules: str = history_rules.DEFAULT_RULES) -> DataFrame:
+    """Stretches of users' histories that follow an overdraft rule; ``rules`` is JSON text."""
+    logs = _parsed_once(spark, root)
+    return history_rules.history_pattern_matches(logs.transactions("exact"), logs.sync_errors("exact"), rules)
+
+
 def run_overdraft_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Each period of negative balances per user and currency, and the sync failures before it."""
     logs = _parsed_once(spark, root)
