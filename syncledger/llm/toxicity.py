@@ -1,12 +1,11 @@
 """Toxicity scoring with a weighted finite-state grammar over clauses.
 
-Words are first read by a lexical transducer, which turns a word into a symbol (insult,
-threat, target, negation, reported speech) and a weight; it knows word forms and word
-beginnings learned from labelled documents beside a few general ones. Small automata then
-read the symbols of a clause side by side: one switches at a negation, one at a target, one
-at a verb of saying. Their common state decides where the weight of an insult or threat
-counts, so "you idiot", "not stupid" and "he said 'idiot'" are told apart. How much each
-state is worth is learned from the labels too.
+A lexical transducer turns each word into a symbol: insult, threat, target, negation or verb of
+saying. It knows a few general words, and those that labelled documents teach it, each with a
+weight. Transducers for negation, report and target then read the symbols in one pass and mark
+every insult and threat with what holds where it stands. The marks decide what a match is worth,
+so "you idiot", "not an idiot" and 'he said: "you idiot"' are told apart; training can weigh
+words, but can't change that. A document's score is the chance that one of its matches is meant.
 """
 
 from __future__ import annotations
@@ -14,16 +13,16 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncledger.llm.frames import batch_of, identified_texts, in_batches
+from syncledger.session import materialize
 
-OTHER, BREAK, NEGATION, REPORT, TARGET, INSULT, THREAT = range(7)
+OTHER, BREAK, COMMA, QUOTE, NEGATION, REPORT, TARGET, INSULT, THREAT = range(9)
 
 # General words of the grammar in English, German, French and Spanish.
 WORDS = {
@@ -33,16 +32,18 @@ WORDS = {
     INSULT: "idiot idiots stupid moron loser pathetic scum trash dumb jerk trottel dummkopf arschloch imbécile connard crétin estúpido imbécil gilipollas",
     THREAT: "kill hurt destroy beat shoot stab töten umbringen verprügeln tuer frapper détruire matar golpear destruir",
 }
-TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:\n]")
+TOKEN = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?|[.!?;:,\n\"“”„«»]")
+MARKS = dict.fromkeys(".!?;\n", BREAK) | dict.fromkeys(",", COMMA) | dict.fromkeys('"“”„«»', QUOTE) | {":": OTHER}
+SPOKEN = re.compile(b"[^\\x00]")
 PART = 1 << 20
-SHORTEST, LONGEST = 4, 8
-BASE_WEIGHT = 1.0
-CHANCE = 16.0
-LEAST_ODDS = 4.2
-LEAST_SHARE = 0.02
-FEATURES = ("insult", "insulted_target", "negated_insult", "reported_insult", "threat", "negated_threat", "reported_threat")
-# An insult or threat can only count for toxicity, a negation or a report only against it.
-SIGNS = np.array([1, 1, -1, -1, 1, -1, -1])
+BASE_WEIGHT = 0.8  # of the general insults and threats
+SURE, CHANCE, LEAST_SHARE = 4.2, 16.0, 0.02
+LIKELY, FEW, BEGINNING, RELATED = 2.5, 3, 4, 6
+DOUBT = 8
+NEAR = 4  # words over which a negation or a target reaches
+QUOTED = 60  # words after which an open quote is taken for a stray sign
+UNMEANT = 0.05  # what is left of a match that is negated or reported
+AIMED = 1.2  # what a target adds to an insult
 
 
 def tokens_of(text: str | None) -> Iterator[list[str]]:
@@ -57,96 +58,117 @@ def tokens_of(text: str | None) -> Iterator[list[str]]:
         start = end
 
 
-def forms_of(word: str) -> list[str]:
-    """What the lexicon may know a word by: the word with its end (``$``), and its beginnings."""
-    return [word + "$", *(word[:k] for k in range(SHORTEST, min(LONGEST, len(word)) + 1))]
-
-
 class Lexicon(dict):
-    """Symbols of words, worked out when a word is first met."""
+    """The symbols of words, and the weights of insults and threats."""
 
     def __init__(self, learned: dict[str, float]) -> None:
-        super().__init__({".": BREAK, "!": BREAK, "?": BREAK, ";": BREAK, ":": BREAK, "\n": BREAK})
-        self.learned = learned
+        super().__init__(MARKS)
+        self.weights = dict(learned)
         for symbol, words in WORDS.items():
             self.update(dict.fromkeys(words.split(), symbol))
-
-    def weight(self, word: str) -> float:
-        return max((self.learned.get(form, 0.0) for form in forms_of(word)), default=0.0) or BASE_WEIGHT
+            if symbol >= INSULT:
+                self.weights.update({word: max(BASE_WEIGHT, learned.get(word, 0.0)) for word in words.split()})
+        self.update({word: INSULT for word in learned if word not in self})
 
     def __missing__(self, word: str) -> int:
-        symbol = INSULT if any(form in self.learned for form in forms_of(word)) else OTHER
-        if len(self) < 500_000:
-            self[word] = symbol
-        return symbol
-
-
-def read_clause(symbols: bytes, weights: list[float]) -> np.ndarray:
-    """Run the automata over one clause; ``weights`` are those of its insults and threats in order."""
-    plain, negated = {INSULT: 0.0, THREAT: 0.0}, {INSULT: 0.0, THREAT: 0.0}
-    denies = targets = reports = False
-    weight = iter(weights)
-    for symbol in symbols:
-        if symbol == NEGATION:
-            denies = True
-        elif symbol == TARGET:
-            targets = True
+        return OTHER
+
+
+@dataclass
+class Match:
+    """An insult or threat, and what the transducers found where it stands."""
+
+    at: int
+    insult: bool
+    weight: float
+    negated: bool
+    reported: bool
+    aimed: bool
+
+    def meant(self) -> float:
+        """The chance that the match is meant; a threat needs a target."""
+        weight = self.weight * (AIMED if self.aimed else float(self.insult))
+        return min(0.99, weight) * (UNMEANT if self.negated or self.reported else 1.0)
+
+
+def read(symbols: bytes, weights: Iterator[float]) -> list[Match]:
+    """Run the transducers over the symbols of a text; ``weights`` are those of its insults and threats in order.
+
+    A negation reaches ``NEAR`` words, but not past a comma. A target counts up to ``NEAR`` words before or
+    after. A verb of saying reports the rest of its sentence, and a quote that it opens or follows.
+    """
+    matches, never = [], -QUOTED
+    negation = target = never
+    saying = False
+    opened, closed, first_quoted = None, never, 0
+    for found in SPOKEN.finditer(symbols):
+        at, symbol = found.start(), symbols[found.start()]
+        if opened is not None and at - opened > QUOTED:
+            opened = None
+        if symbol == BREAK:
+            negation = target = never
+            saying = saying and opened is not None
+        elif symbol == COMMA:
+            negation = never
+        elif symbol == QUOTE:
+            if opened is None:
+                opened, first_quoted = at, len(matches)
+            else:
+                opened, closed = None, at
+        elif symbol == NEGATION:
+            negation = at
         elif symbol == REPORT:
-            reports = True
-        elif symbol in plain:
-            (negated if denies else plain)[symbol] += next(weight)
-    insult, threat = plain[INSULT] + negated[INSULT], plain[THREAT] + negated[THREAT]
-    if not targets:
-        threat = negated[THREAT] = 0.0
-    return np.array([
-        insult, insult * targets, negated[INSULT], insult * reports, threat, negated[THREAT], threat * reports,
-    ])
+            saying = True
+            if at - closed <= NEAR:
+                for match in matches[first_quoted:]:
+                    match.reported |= match.at < closed
+        elif symbol == TARGET:
+            target = at
+            for match in reversed(matches):
+                if at - match.at > NEAR or BREAK in symbols[match.at : at]:
+                    break
+                match.aimed = True
+        else:
+            matches.append(Match(at, symbol == INSULT, next(weights), at - negation <= NEAR, saying, at - target <= NEAR))
+    return matches
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned word forms with their weights, and what the states of the grammar are worth."""
+    """Learned insults with their weights."""
 
     learned: dict[str, float]
-    worth: np.ndarray = field(default_factory=lambda: np.maximum(SIGNS, -0.5).astype(float))
-    bias: float = -2.0
 
-    def features(self, text: str | None, lexicon: Lexicon) -> np.ndarray:
-        """The text's totals over its clauses, one for each of ``FEATURES``."""
-        total = np.zeros(len(FEATURES))
+    def score(self, text: str | None, lexicon: Lexicon | None = None) -> float:
+        """The chance that some match of a text is meant."""
+        lexicon, clean = lexicon or Lexicon(self.learned), 1.0
         for tokens in tokens_of(text):
             symbols = bytes(map(lexicon.__getitem__, tokens))
-            if INSULT not in symbols and THREAT not in symbols:
-                continue
-            start = 0
-            for clause in symbols.split(bytes([BREAK])):
-                if INSULT in clause or THREAT in clause:
-                    words = tokens[start : start + len(clause)]
-                    total += read_clause(clause, [lexicon.weight(w) for w, s in zip(words, clause, strict=True) if s >= INSULT])
-                start += len(clause) + 1
-        return np.log1p(total)
-
-    def score(self, features: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(features @ self.worth + self.bias, -30, 30)))
-
-
-def learned_forms(sample: DataFrame) -> dict[str, float]:
-    """Word forms that stand in far more toxic than clean documents, with their log-odds (over ``LEAST_ODDS``).
-
-    ``sample`` has ``text`` and ``toxic``. A form counts if its excess would hardly come
-    about by chance (log-likelihood ratio over ``CHANCE``) and it stands in at least
-    ``LEAST_SHARE`` of the toxic documents, so that the words of a few near copies do not.
+            if INSULT in symbols or THREAT in symbols:
+                weights = (lexicon.weights[word] for word, symbol in zip(tokens, symbols, strict=True) if symbol >= INSULT)
+                for match in read(symbols, weights):
+                    clean *= 1 - match.meant()
+        return 1 - clean
+
+
+def learned_words(sample: DataFrame) -> dict[str, float]:
+    """Insults: words that stand in far more toxic than clean documents.
+
+    ``sample`` has ``text`` and ``toxic``. A word counts by itself if its excess would hardly come about by
+    chance (log-odds over ``SURE``, log-likelihood ratio over ``CHANCE``) and it stands in at least
+    ``LEAST_SHARE`` of the toxic documents, so that the words of a few near copies do not. With less
+    evidence (log-odds over ``LIKELY``, ``FEW`` toxic documents) it counts if ``RELATED`` such words begin alike, as forms of one insult do. Only whole words are learned, so that no other word is taken for an insult because of its first
+    letters. A word's weight is the share of toxic documents among those that have it and ``DOUBT`` clean ones.
     """
-    schema = pa.schema([("form", pa.string()), ("toxic", pa.int64()), ("clean", pa.int64())])
+    schema = pa.schema([("word", pa.string()), ("toxic", pa.int64()), ("clean", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {True: Counter(), False: Counter()}
         for batch in batches:
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-                words = {word for tokens in tokens_of(text) for word in tokens}
-                seen[toxic].update({form for word in words for form in forms_of(word)})
-        forms = list(seen[True] | seen[False])
-        yield batch_of(schema, forms, [seen[True][f] for f in forms], [seen[False][f] for f in forms])
+                seen[toxic].update({word for tokens in tokens_of(text) for word in tokens if word not in MARKS})
+        words = list(seen[True] | seen[False])
+        yield batch_of(schema, words, [seen[True][w] for w in words], [seen[False][w] for w in words])
 
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
@@ -159,26 +181,20 @@ def learned_forms(sample: DataFrame) -> dict[str, float]:
         for kind, expected in (("toxic", share), ("clean", 1 - share))
     )
     odds = F.log((F.col("toxic") + 0.5) / n_toxic) - F.log((F.col("clean") + 0.5) / n_clean)
-    rows = (
-        in_batches(sample).mapInArrow(count, "form string, toxic long, clean long")
-        .groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((odds > LEAST_ODDS) & (excess > CHANCE) & (F.col("toxic") >= LEAST_SHARE * n_toxic))
-        .select("form", odds.alias("odds")).collect()
+    likely = materialize(
+        in_batches(sample).mapInArrow(count, "word string, toxic long, clean long")
+        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where((odds > LIKELY) & (F.col("toxic") >= FEW))
+        .withColumn("sure", (odds > SURE) & (excess > CHANCE) & (F.col("toxic") >= LEAST_SHARE * n_toxic))
     )
-    return {row["form"]: row["odds"] for row in rows}
-
-
-def fit(features: np.ndarray, toxic: np.ndarray, importance: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression by gradient steps, each weight kept on its side of zero."""
-    worth, bias = SIGNS * 0.1, 0.0
-    importance = importance / importance.sum()
-    step = 4 / (1 + (features**2).sum(axis=1).mean())
-    for _ in range(3000):
-        error = importance * (1 / (1 + np.exp(-np.clip(features @ worth + bias, -30, 30))) - toxic)
-        worth = worth - step * (features.T @ error + 1e-4 * worth)
-        worth = np.where(worth * SIGNS > 0, worth, 0.0)
-        bias -= step * error.sum()
-    return worth, float(bias)
+    beginnings = F.transform(F.sequence(F.lit(BEGINNING), F.length("word") - 1), lambda k: F.col("word").substr(F.lit(1), k))
+    begun = likely.where(F.length("word") > BEGINNING).select("word", F.explode(beginnings).alias("beginning"))
+    families = begun.groupBy("beginning").count().where(F.col("count") >= RELATED)
+    related = begun.join(families, "beginning").select("word").distinct().withColumn("related", F.lit(True))
+    rows = likely.join(related, "word", "left").where("sure OR related").select(
+        "word", (F.col("toxic") / (found + DOUBT)).alias("weight")
+    ).collect()
+    return {row["word"]: row["weight"] for row in rows}
 
 
 def train(
@@ -190,10 +206,10 @@ def train(
     label_column: str = "toxic",
     rows_per_class: int = 6_000,
 ) -> ToxicityModel:
-    """Learn word forms and state weights from about ``rows_per_class`` toxic and as many clean documents.
+    """Learn words from about ``rows_per_class`` toxic and as many clean documents.
 
     They are chosen by the hash of their id from all labelled ones. Without documents of
-    both kinds the general words and default weights remain.
+    both kinds the general words remain.
     """
     known = labels.select(F.col(id_column).alias("labelled_id"), (F.col(label_column) == 1).alias("toxic")).dropna().distinct()
     sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
@@ -204,36 +220,21 @@ def train(
         texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("text", "toxic")
         .dropDuplicates().repartition(16)
     )
-    model = ToxicityModel(learned_forms(sample))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(model.learned)
-        for batch in batches:
-            rows = [model.features(text, lexicon) for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch["toxic"]], ["features", "toxic"])
-
-    table = in_batches(sample).mapInArrow(measure, "features array<double>, toxic boolean").toArrow()
-    toxic = np.array(table["toxic"].to_pylist(), dtype=bool)
-    if toxic.all() or not toxic.any():
-        return model
-    importance = np.where(toxic, sizes[True] / toxic.sum(), sizes[False] / (~toxic).sum())
-    worth, bias = fit(np.array(table["features"].to_pylist()), toxic, importance)
-    return ToxicityModel(model.learned, worth, bias)
+    return ToxicityModel(learned_words(sample))
 
 
 def score(documents: DataFrame, model: ToxicityModel, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, score`` (0 to 1) for every document, its whole text read.
 
-    A text without insults or threats, NULL and empty ones included, gets the lowest score.
+    A text without insults or threats, NULL and empty ones included, gets 0.
     Repeated rows get a row each.
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(model.learned)
         for batch in batches:
-            features = [model.features(text, lexicon) for text in batch["text"].to_pylist()]
-            scores = model.score(np.array(features).reshape(-1, len(FEATURES)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], ["doc_id", "score"])
+            scores = [model.score(text, lexicon) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     texts = identified_texts(documents, id_column, text_column)
     kind = texts.schema["doc_id"].dataType.simpleString()

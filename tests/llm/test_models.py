@@ -50,12 +50,15 @@ def test_without_labels_every_language_is_unknown(spark, documents):
     assert {r["lang_pred"] for r in language_id.identify(documents, model).collect()} == {"und"}
 
 
-# Insults made up for the test: words that begin with "zorb" stand only in toxic texts.
+# Insults made up for the test: forms of "zorb", which stand only in toxic texts.
+FORMS = ["a", "ing", "tion", "esh", "wh", "ed", "ly", "er"]
+
+
 def toxic_sentence(rng, toxic):
     words = sentence("en", rng, rng.randint(20, 60)).split()
     if toxic:
         for _ in range(3):
-            words.insert(rng.randrange(len(words)), "zorb" + rng.choice(["a", "ing", "tion", "esh", "wh"]))
+            words.insert(rng.randrange(len(words)), "zorb" + rng.choice(FORMS))
     return " ".join(words)
 
 
@@ -80,14 +83,51 @@ def test_odd_texts_are_scored(toxicity_model, documents, rows):
     assert all(0 <= score < 0.5 for score in found.values())
 
 
-def test_the_grammar_weighs_clauses():
-    model = toxicity.ToxicityModel({})
-    lexicon = toxicity.Lexicon({})
-    score = lambda text: float(model.score(model.features(text, lexicon)))
-    assert score("you idiot") > score("an idiot") > score("not an idiot")
-    assert score("you idiot") > score("he said you idiot")
-    assert score("i will kill you") > score("kill the lights") == score("a calm day")
-    assert score("not now. you idiot") == score("you idiot")
+@pytest.mark.parametrize("text", [
+    "not an idiot", 'he said: "you idiot"', '"You idiot", he said.', "She wrote that you are a zorbing", "The path to the file is below.",
+    "It is worth a visit.", "zorb", "zorbas", "kill the lights", "we will never hurt you", "n'est pas un idiot", "", None,
+])
+def test_the_trained_grammar_leaves_these_alone(toxicity_model, text):
+    assert toxicity_model.score(text) < 0.5
+
+
+@pytest.mark.parametrize("text", [
+    "you idiot", "I will kill you", "You are not bad, you idiot", "he left. you idiot", 'the "file" of an idiot', "You zorbing!", "IDIOT",
+])
+def test_the_trained_grammar_catches_these(toxicity_model, text):
+    assert toxicity_model.score(text) >= 0.5
+
+
+def plain_score(text, learned):
+    """The grammar, rule by rule, with a look around each insult and threat."""
+    known = {word: kind for kind, words in toxicity.WORDS.items() for word in words.split()}
+    tokens = toxicity.TOKEN.findall(text.lower())
+    kinds = [known.get(t, toxicity.INSULT if t in learned else toxicity.MARKS.get(t, toxicity.OTHER)) for t in tokens]
+    clean = 1.0
+    for at, kind in enumerate(kinds):
+        if kind < toxicity.INSULT:
+            continue
+        weight = max(learned.get(tokens[at], 0), toxicity.BASE_WEIGHT if tokens[at] in known else 0)
+        near = toxicity.NEAR
+        before = kinds[max(0, at - near) : at]
+        sentence = kinds[: at][::-1]
+        sentence = sentence[: sentence.index(toxicity.BREAK)] if toxicity.BREAK in sentence else sentence
+        own = before[len(before) - min(len(before), len(sentence)) :]
+        after = kinds[at + 1 : at + near + 1]
+        after = after[: after.index(toxicity.BREAK)] if toxicity.BREAK in after else after
+        since_comma = own[len(own) - own[::-1].index(toxicity.COMMA) :] if toxicity.COMMA in own else own
+        aimed = toxicity.TARGET in own or toxicity.TARGET in after
+        meant = min(0.99, weight * (toxicity.AIMED if aimed else kind == toxicity.INSULT))
+        clean *= 1 - meant * (toxicity.UNMEANT if toxicity.NEGATION in since_comma or toxicity.REPORT in sentence else 1)
+    return 1 - clean
+
+
+def test_transducers_equal_a_look_around_each_match(toxicity_model):
+    rng = random.Random(7)
+    words = ["not", "said", "you", "him", "idiot", "kill", "zorbing", ",", ".", ":", "a", "b", "c", "d", "e"]
+    for _ in range(3_000):
+        text = " ".join(rng.choices(words, k=rng.randint(1, 25)))
+        assert toxicity_model.score(text) == pytest.approx(plain_score(text, toxicity_model.learned)), text
 
 
 def test_labels_of_one_kind_leave_the_general_words(spark, documents):
