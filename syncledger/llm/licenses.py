@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -130,7 +130,7 @@ class Templates:
         # What one occurrence of each term adds to the product with each notice; the last column is for any other term.
         self.shares = np.hstack([self.rows * self.idf, np.zeros((len(counts), 1))])
 
-    def cosines(self, words: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+    def cosines(self, words: Sequence[str]) -> Iterator[tuple[int, np.ndarray]]:
         """For every length of a notice: the cosine of each notice (row) with each passage of that length (column)."""
         columns = np.array([self.column.get(word, -1) for word in words])
         numbers: dict[str, int] = {}
@@ -160,8 +160,14 @@ class Templates:
         starts, words = [start for start, _ in found], [word for _, word in found]
         reach = max(self.lengths)
         name, best, most = None, (0.0, 0), 0.0
+        stretches: list[list[int]] = []
         for at in sorted({bisect_right(starts, cue) - 1 for cue in cues}):
-            around = words[max(0, at - reach + 1) : at + reach]
+            if stretches and at <= stretches[-1][0] + reach:
+                stretches[-1][1] = at
+            else:
+                stretches.append([at, at])
+        # neighbouring cues share a passage, and a passage that repeats is compared once
+        for around in {tuple(words[max(0, start - reach + 1) : end + reach]) for start, end in stretches}:
             for size, cosines in self.cosines(around):
                 most = max(most, float(cosines.max()))
                 for k, first in np.argwhere(cosines >= max(LEAST_COSINE, best[0] - 1e-9)).tolist():
@@ -208,8 +214,8 @@ def inherited(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_licenses(files: DataFrame, *, path_column: str = "path", text_column: str = "text") -> DataFrame:
-    """``path, licence, origin, similarity`` of every file.
+def scan_licenses(files: DataFrame, *, path_column: str = "path", text_column: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """``path, licence, origin, similarity`` of every file, after those of its own columns that ``keep`` names.
 
     ``origin`` is ``notice`` for a licence named in the file, ``directory`` for one taken
     from the nearest licence file above (``LICENSE``, ``COPYING`` and the like), else NULL
@@ -217,7 +223,8 @@ def scan_licenses(files: DataFrame, *, path_column: str = "path", text_column: s
     NULL and empty texts have no notice; a NULL path inherits nothing; repeated rows get a
     row each.
     """
-    texts = files.select(F.col(path_column).alias("path"), F.col(text_column).alias("text"))
+    kept = F.struct(F.lit(0).alias("_"), *keep).alias("kept")
+    texts = files.select(F.col(path_column).alias("path"), F.col(text_column).alias("text"), kept)
     templates = Templates(*term_frequencies(texts))
 
     def match(texts: pd.Series) -> pd.DataFrame:
@@ -227,11 +234,12 @@ def scan_licenses(files: DataFrame, *, path_column: str = "path", text_column: s
     matched = materialize(
         in_batches(texts).withColumn("found", F.pandas_udf(match, "own string, similarity double")("text"))
         .select(
-            "path", "found.own", "found.similarity",
+            "path", "kept", "found.own", "found.similarity",
             F.regexp_replace("path", "/?[^/]*$", "").alias("directory"), name.rlike(LICENCE_FILE).alias("is_licence"),
         )
     )
     return matched.join(inherited(matched), F.col("directory") == F.col("below"), "left").select(
+        *[F.col("kept")[name].alias(name) for name in keep],
         "path",
         F.coalesce("own", "above").alias("licence"),
         F.when(F.col("own").isNotNull(), "notice").when(F.col("above").isNotNull(), "directory").alias("origin"),

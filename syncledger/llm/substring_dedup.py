@@ -85,7 +85,8 @@ def repeated_windows(texts: DataFrame, window: int, shards: int) -> DataFrame:
         owners, hashes = owners[order], hashes[order]
         later = owners > first
         if later.any():
-            yield rows(int(hashes[0] % np.uint64(shards)), True, owners[later], hashes[later])
+            # tasks that share their passages still send these to different shards
+            yield rows(place_of(ids[0], shards), True, owners[later], hashes[later])
         new = np.concatenate(([True], hashes[1:] != hashes[:-1]))
         owners, hashes = owners[new], hashes[new]
         for shard, own, part in split_by(hashes % np.uint64(shards), owners, hashes):
