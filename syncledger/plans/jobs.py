@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from syncledger.operators.entries import parse_entries
 from syncledger.operators.extract import is_error
 from syncledger.operators.lines import entries_from_lines
-from syncledger.plans import approx, causes, families, histories, history_rules, incidents, insights, quality, reports
+from syncledger.plans import approx, causes, daily, families, histories, history_rules, incidents, insights, quality, reports
 from syncledger.plans.logset import LogSet, spread
 from syncledger.session import materialize, run_dir, table_dir, use_utc
 from syncledger.sources.large_files import read_large_log_files
 from syncledger.sources.log_objects import load_table, log_objects_from_table, read_log_folder, readable, skipped_objects
 from syncledger.sources.sinks import write_and_read, write_table
 from syncledger.streaming.events import event_entries
+from syncledger.streaming.tables import read_or_empty
 
 
 def _logs(spark: SparkSession, root: str) -> LogSet:
@@ -343,6 +344,35 @@ def run_merge_log_sources(spark: SparkSession, root: str) -> DataFrame:
     return write_and_read(merged, table_dir(spark, "merged_entries"))
 
 
+# Accounts
+
+
+def run_day_range_totals(spark: SparkSession, root: str, ranges: DataFrame | None = None) -> DataFrame:
+    """Users, failing users and typical amounts for ranges of days (by default the 1, 7 and 30 days up to
+    each day), answered from the stored daily summaries; a day summarised again replaces its summary."""
+    logs = _parsed_once(spark, root)
+    path = table_dir(spark, "day_summaries")
+    found = materialize(daily.day_summaries(logs.transactions("exact"), logs.sync_errors("exact")))
+    daily.store_days(found, path)
+    # other runs may have stored further days; this run's log set covers its own
+    days = read_or_empty(spark, path, daily.DAY_SUMMARIES).join(found.select("day"), "day", "left_semi")
+    return daily.range_totals(days, ranges if ranges is not None else daily.trailing_ranges(days))
+
+
+def run_wallet_liability_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """What was owed to users and what they had overdrawn at the end of each day, stored as a table."""
+    table = daily.wallet_liability_by_day(_logs(spark, root).transactions("exact"))
+    return write_and_read(table, table_dir(spark, "wallet_liability_by_day"))
+
+
+def run_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each wallet's logged balance against its replayed transactions, stored as a table; transactions
+    that can't be replayed are stored in a table of their own."""
+    transactions = materialize(_logs(spark, root).transactions("exact"))
+    write_table(daily.incomplete_transactions(transactions), table_dir(spark, "incomplete_transactions"))
+    return write_and_read(daily.ledger_reconciliation(transactions), table_dir(spark, "ledger_reconciliation"))
+
+
 # Approximate forms for very large log sets
 
 
