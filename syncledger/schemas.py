@@ -7,11 +7,6 @@ ENTRIES = (
     "secondary_req_id string, level string, message string, source_file string, entry_index int"
 )
 
-BALANCE_SYNC = (
-    "user_id string, total_transactions bigint, currency string, total_error_transactions bigint, "
-    "total_debit_loss decimal(30,6), total_credit_loss decimal(30,6), first_error_time timestamp"
-)
-
 ERRORS_OVER_TIME = "month string, error_count bigint"
 
 

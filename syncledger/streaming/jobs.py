@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from syncledger.functions.columns import month_label
-from syncledger.operators.extract import extract_transactions, is_error, link_records
-from syncledger.plans.reports import balance_sync_from_records
+from syncledger.operators.extract import is_error, link_records
 from syncledger.session import materialize
 from syncledger.streaming.events import EVENT_ENTRY_COLUMNS, EVENTS, event_entries
 from syncledger.streaming.tables import append_new, read_or_empty, touched_partitions, upsert_partitions
@@ -130,83 +129,6 @@ def windows_report(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def _bucket(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
-def exact_report(records: DataFrame) -> DataFrame:
-    """The corrected balance-sync report of tagged records."""
-    return balance_sync_from_records(records, "exact")
-
-
-def maintain_balance_sync(entries: DataFrame, records_table: str, table: str, checkpoint: str,
-                          buckets: int = 64, once: bool = True, report: Callable[[DataFrame], DataFrame] = exact_report) -> StreamingQuery:
-    """Keep the corrected balance-sync report, or another ``report`` on the same records, current as entries arrive.
-
-    A transaction and its sync error may arrive in either order and far apart. Each
-    micro-batch adds its transaction and sync-error records to ``records_table`` (bucketed by
-    user, each event's record once), then recomputes the report rows of the users it touched
-    from their buckets only, and replaces those users' rows in ``table``.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        records = materialize(
-            link_records(batch, "exact", "ts", keep=("event_id",))
-            .where(F.col("user_id").isNotNull())
-            .withColumn("bucket", _bucket("user_id", buckets))
-        )
-        append_new(records, records_table, ["event_id", "kind"], "bucket")
-        users = records.select("user_id", "bucket").distinct()
-        stored = touched_partitions(records, records_table, "bucket")
-        if stored is None:  # no transaction or sync error yet
-            return
-        rows = report(stored.join(users, ["user_id", "bucket"], "left_semi")).withColumn("bucket", _bucket("user_id", buckets))
-        upsert_partitions(rows, table, ["user_id"], "bucket")
-
-    return _run(entries.writeStream.foreachBatch(write), checkpoint, once)
-
-
-def maintain_transactions(entries: DataFrame, versions_table: str, table: str, checkpoint: str,
-                          buckets: int = 64, once: bool = True) -> StreamingQuery:
-    """Keep a table with the latest logged version of every transaction id.
-
-    Each micro-batch adds its transaction versions to ``versions_table`` (bucketed by id,
-    each event once); for the ids it touched, the version with the greatest (event time,
-    event id) wins and ``occurrences`` counts the versions, read from their buckets only.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        versions = materialize(
-            extract_transactions(batch, "exact", keep=("event_id",))
-            .where(F.col("transaction_id") != "")
-            .withColumn("bucket", _bucket("transaction_id", buckets))
-        )
-        append_new(versions, versions_table, ["event_id"], "bucket")
-        ids = versions.select("transaction_id", "bucket").distinct()
-        stored = touched_partitions(versions, versions_table, "bucket")
-        if stored is None:  # no transaction yet
-            return
-        latest = stored.join(ids, ["transaction_id", "bucket"], "left_semi").groupBy("transaction_id").agg(
-            F.max_by(F.struct(*TRANSACTION_STATE[1:]), F.struct("time", "event_id")).alias("v"),
-            F.count(F.lit(1)).alias("occurrences"),
-        ).select("transaction_id", "v.*", "occurrences").withColumn("bucket", _bucket("transaction_id", buckets))
-        upsert_partitions(latest, table, ["transaction_id"], "bucket")
-
-    return _run(entries.writeStream.foreachBatch(write), checkpoint, once)
-
-
-TRANSACTION_STATE = (
-    "transaction_id", "user_id", "type", "action", "currency", "amount", "old_balance", "new_balance",
-    "request_id", "time",
-)
-TRANSACTION_TABLE = (
-    "transaction_id string, user_id string, type string, action string, currency string, amount decimal(20,6), "
-    "old_balance decimal(20,6), new_balance decimal(20,6), request_id string, time timestamp, occurrences bigint"
-)
-BALANCE_SYNC_BY_DAY = (
-    "day date, user_id string, currency string, total_transactions bigint, total_error_transactions bigint, "
-    "total_debit_loss decimal(30,6), total_credit_loss decimal(30,6), first_error_time timestamp"
-)
 LATE_EVENTS = "log_group string, day date, events bigint, late_events bigint, max_delay_seconds double"
 
 

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from syncledger.plans.histories import balance_sync_by_day
-from syncledger.schemas import BALANCE_SYNC, ERRORS_OVER_TIME
+from syncledger.schemas import ERRORS_OVER_TIME
 from syncledger.session import run_dir, use_utc
-from syncledger.streaming import jobs
+from syncledger.streaming import accounts, jobs
 from syncledger.streaming.tables import read_or_empty
 
 
@@ -59,30 +58,29 @@ def run_stream_sync_error_windows(spark: SparkSession, root: str) -> DataFrame:
     return jobs.windows_report(spark, table)
 
 
-def run_stream_balance_sync(spark: SparkSession, root: str) -> DataFrame:
-    """The corrected balance-sync report kept current from the event stream."""
+def _balance_changes(spark: SparkSession, root: str) -> str:
+    """Stream the events into a new table of changes to the balance-sync report; returns its folder."""
     base = ingest_folder(spark, root)
     stream = jobs.read_entry_stream(spark, f"{base}/entries")
-    table = f"{base}/balance_sync"
-    jobs.maintain_balance_sync(stream, f"{base}/sync_records", table, f"{base}/checkpoints/balance").awaitTermination()
-    return read_or_empty(spark, table, BALANCE_SYNC + ", bucket int").drop("bucket")
+    accounts.maintain_balance_sync(stream, f"{base}/balance_changes", f"{base}/checkpoints/balance").awaitTermination()
+    return f"{base}/balance_changes"
+
+
+def run_stream_balance_sync(spark: SparkSession, root: str) -> DataFrame:
+    """The corrected balance-sync report kept current from the event stream."""
+    return accounts.balance_sync_report(spark, _balance_changes(spark, root)).select(
+        "user_id", "total_transactions", "currency", "total_error_transactions", "total_debit_loss", "total_credit_loss", "first_error_time"
+    )
 
 
 def run_stream_balance_sync_by_day(spark: SparkSession, root: str) -> DataFrame:
     """The corrected balance-sync report per day; late events correct the days they belong to."""
-    base = ingest_folder(spark, root)
-    stream = jobs.read_entry_stream(spark, f"{base}/entries")
-    table = f"{base}/balance_sync_by_day"
-    jobs.maintain_balance_sync(
-        stream, f"{base}/sync_records", table, f"{base}/checkpoints/by_day", report=balance_sync_by_day
-    ).awaitTermination()
-    return read_or_empty(spark, table, f"{jobs.BALANCE_SYNC_BY_DAY}, bucket int").drop("bucket")
+    return accounts.balance_sync_report(spark, _balance_changes(spark, root), by_day=True)
 
 
 def run_stream_transaction_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The latest logged version of every transaction id, kept current from the stream."""
     base = ingest_folder(spark, root)
     stream = jobs.read_entry_stream(spark, f"{base}/entries")
-    table = f"{base}/transactions"
-    jobs.maintain_transactions(stream, f"{base}/transaction_versions", table, f"{base}/checkpoints/transactions").awaitTermination()
-    return read_or_empty(spark, table, jobs.TRANSACTION_TABLE + ", bucket int").drop("bucket")
+    accounts.maintain_transactions(stream, f"{base}/transaction_versions", f"{base}/checkpoints/transactions").awaitTermination()
+    return accounts.latest_transactions(spark, f"{base}/transaction_versions")

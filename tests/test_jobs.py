@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from syncledger.operators.extract import extract_errors, extract_sync_errors, extract_transactions
 from syncledger.plans import approx, families, insights, jobs, models, quality
 from syncledger.plans.logset import LogSet
+from syncledger.streaming import accounts
 from syncledger.streaming import jobs as sjobs
 from syncledger.streaming.events import event_entries
 from syncledger.streaming.incremental import ingest_new_objects, ingested_entries
@@ -151,8 +152,7 @@ def test_streams_equal_batch(spark, small_dir, scratch):
     assert got == {k: (v[0], len(v[1])) for k, v in want.items()}
 
     upserts = os.path.join(scratch, "transactions")
-    sjobs.maintain_transactions(sjobs.read_entry_stream(spark, table), os.path.join(scratch, "versions"), upserts,
-                                os.path.join(scratch, "ckpt-t")).awaitTermination()
+    accounts.maintain_transactions(sjobs.read_entry_stream(spark, table), upserts, os.path.join(scratch, "ckpt-t")).awaitTermination()
     tx = extract_transactions(entries, "exact", keep=("event_id",)).where("transaction_id != ''").collect()
     latest = {}
     seen = Counter()
@@ -160,7 +160,7 @@ def test_streams_equal_batch(spark, small_dir, scratch):
         seen[r.transaction_id] += 1
         if r.transaction_id not in latest or (r.time, r.event_id) > (latest[r.transaction_id].time, latest[r.transaction_id].event_id):
             latest[r.transaction_id] = r
-    got = {r.transaction_id: (r.new_balance, r.occurrences) for r in spark.read.parquet(upserts).collect()}
+    got = {r.transaction_id: (r.new_balance, r.occurrences) for r in accounts.latest_transactions(spark, upserts).collect()}
     assert got == {k: (v.new_balance, seen[k]) for k, v in latest.items()}
 
 

@@ -5,11 +5,11 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from syncledger.operators.extract import extract_errors, extract_sync_errors, extract_transactions
-from syncledger.plans.reports import balance_sync_report
-from syncledger.streaming import jobs
+from syncledger.operators.extract import extract_errors, extract_sync_errors, extract_transactions, link_records
+from syncledger.plans.histories import balance_sync_by_day
+from syncledger.plans.reports import balance_sync_from_records, balance_sync_report
+from syncledger.streaming import accounts, jobs
 from syncledger.streaming.events import event_entries
-from syncledger.streaming.tables import read_or_empty
 
 
 def _event(n, minute, message):
@@ -33,19 +33,19 @@ def _write(spark, rows, folder, name):
 def test_ingest_survives_restart_and_redelivery(spark, scratch):
     source = os.path.join(scratch, "events")
     table, ckpt = os.path.join(scratch, "entries"), os.path.join(scratch, "ckpt")
-    report, records, report_ckpt = (os.path.join(scratch, n) for n in ("report", "records", "ckpt-report"))
+    changes, report_ckpt = (os.path.join(scratch, n) for n in ("changes", "ckpt-report"))
 
     def run():
         jobs.ingest_events(jobs.read_events(spark, source + "/*"), table, ckpt).awaitTermination()
-        jobs.maintain_balance_sync(jobs.read_entry_stream(spark, table), records, report, report_ckpt).awaitTermination()
+        accounts.maintain_balance_sync(jobs.read_entry_stream(spark, table), changes, report_ckpt).awaitTermination()
 
     _write(spark, EVENTS[:2], source, "part1")
     run()
-    assert read_or_empty(spark, report, "user_id string").count() == 0
+    assert accounts.balance_sync_report(spark, changes).count() == 0
     # a second delivery repeats an event and adds the rest; both jobs restart from their checkpoints
     _write(spark, [EVENTS[1]] + EVENTS[2:] + [EVENTS[3]], source, "part2")
     run()
-    row = spark.read.parquet(report).first()
+    row = accounts.balance_sync_report(spark, changes).first()
     assert (row.user_id, row.currency, row.total_transactions, row.total_error_transactions) == ("u1", "SAR", 1, 1)
     assert str(row.total_debit_loss) == "5.000000"
     stored = jobs.entries_report(spark, table)
@@ -59,18 +59,57 @@ def test_stream_report_equals_batch_report(spark, small_dir, scratch):
     table, ckpt = os.path.join(scratch, "entries"), os.path.join(scratch, "ckpt")
     events = jobs.read_events(spark, f"{small_dir}/log_events.parque[t]")
     jobs.ingest_events(events, table, ckpt).awaitTermination()
-    report_table = os.path.join(scratch, "report")
-    jobs.maintain_balance_sync(
-        jobs.read_entry_stream(spark, table), os.path.join(scratch, "records"), report_table, os.path.join(scratch, "ckpt2")
-    ).awaitTermination()
-    streamed = spark.read.parquet(report_table).drop("bucket")
+    changes = os.path.join(scratch, "changes")
+    accounts.maintain_balance_sync(jobs.read_entry_stream(spark, table), changes, os.path.join(scratch, "ckpt2")).awaitTermination()
     entries = event_entries(source.dropDuplicates(["event_id"]))
     batch = balance_sync_report(
         extract_transactions(entries, "exact"), extract_sync_errors(extract_errors(entries), "exact"), "exact"
     )
-    assert sorted(streamed.collect()) == sorted(batch.collect())
+    assert sorted(accounts.balance_sync_report(spark, changes).select(batch.columns).collect()) == sorted(batch.collect())
     assert stored_count(spark, table) == source.select("event_id").distinct().count()
 
 
 def stored_count(spark, table):
     return spark.read.parquet(table).select(F.countDistinct("event_id")).first()[0]
+
+
+def folder_sizes(path):
+    return {d: sum(os.path.getsize(os.path.join(path, d, f)) for f in os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("batch=")}
+
+
+def entry_rows(spark, events):
+    return event_entries(spark.createDataFrame(events, jobs.EVENTS)).withColumn("day", F.to_date("time"))
+
+
+def test_a_batch_writes_only_what_it_changes(spark, scratch):
+    """A quiet start, a large history, then small batches: in any order of arrival the report equals a batch run over everything."""
+    table, changes, versions = (os.path.join(scratch, n) for n in ("entries", "changes", "versions"))
+    transaction = "2030-01-01T00:02:00.000Z\t{}\tINFO\tStart {{ id: '{}', type: 'DEBIT', userId: '{}', amount: 5.5, currency: 'SAR' }}"
+    failure = "2030-01-01T00:03:00.000Z\t{}\tERROR\tBalances are not in sync {{ userId: '{}', subscriptionBalance: -2.5, paymentBalance: 1 }}"
+    history = [_event(1000 + k, k % 50, transaction.format(f"r{k}", f"t{k}", f"u{k % 900}")) for k in range(6_000)]
+    history += [_event(9000 + k, 55, failure.format(f"r{k * 7}", f"u{k * 7 % 900}")) for k in range(700)]
+    batches = [
+        [_event(1, 1, "START RequestId: r1 Version: $LATEST"), _event(2, 2, "END RequestId: r1")],
+        history,
+        [_event(20, 4, failure.format("r1", "u1")), _event(21, 5, transaction.format("r1", "t1", "u1")), _event(22, 1, failure.format("late", "u9"))],
+        [_event(30, 6, transaction.format("late", "t9999", "u9")), _event(31, 2, failure.format("r1", "u1")), _event(32, 2, failure.format("r2", "nobody"))],
+    ]
+    for k, events in enumerate(batches):
+        entry_rows(spark, events).write.mode("append").partitionBy("day").parquet(table)
+        stream = lambda: jobs.read_entry_stream(spark, table)
+        accounts.maintain_balance_sync(stream(), changes, os.path.join(scratch, "ckpt-changes")).awaitTermination()
+        accounts.maintain_transactions(stream(), versions, os.path.join(scratch, "ckpt-versions")).awaitTermination()
+        if k == 0:
+            assert accounts.balance_sync_report(spark, changes).count() == accounts.latest_transactions(spark, versions).count() == 0
+    for path in (changes, versions):
+        sizes = [size for _, size in sorted(folder_sizes(path).items())]
+        assert len(sizes) == 4 and max(sizes[2:]) < sizes[1] / 4
+    entries = entry_rows(spark, [event for batch in batches for event in batch])
+    records = link_records(entries, "exact", "ts")
+    columns = ["user_id", "currency", "total_transactions", "total_error_transactions", "total_debit_loss", "total_credit_loss", "first_error_time"]
+    expected = balance_sync_from_records(records, "exact").select(columns).collect()
+    assert sorted(accounts.balance_sync_report(spark, changes).select(columns).collect()) == sorted(expected) and len(expected) > 500
+    by_day = balance_sync_by_day(records).select("day", *columns).collect()
+    assert sorted(accounts.balance_sync_report(spark, changes, by_day=True).select("day", *columns).collect()) == sorted(by_day)
+    again = accounts.latest_transactions(spark, versions).where("transaction_id = 't1'").first()
+    assert again["occurrences"] == 2 and again["time"] == datetime(2030, 1, 1, 0, 5)
