@@ -86,10 +86,11 @@ def maintain_balance_sync(entries: DataFrame, table: str, checkpoint: str, once:
         )
         summed.select(*[F.col(f.name).cast(f.dataType) for f in batch.schema]).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    return _start(changes.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
+    return start(changes.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
 
 
-def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
+def start(writer, checkpoint: str, once: bool) -> StreamingQuery:
+    """Start a stream that remembers its progress in ``checkpoint``: up to what is there now, or for good."""
     writer = writer.option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")).start()
 
@@ -126,7 +127,7 @@ def maintain_transactions(entries: DataFrame, table: str, checkpoint: str, once:
         )
         _latest_versions(versions, F.count(F.lit(1))).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    return _start(entries.writeStream.foreachBatch(write), checkpoint, once)
+    return start(entries.writeStream.foreachBatch(write), checkpoint, once)
 
 
 def latest_transactions(spark: SparkSession, table: str) -> DataFrame:

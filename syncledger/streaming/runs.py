@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from syncledger.schemas import ERRORS_OVER_TIME
 from syncledger.session import run_dir, use_utc
-from syncledger.streaming import accounts, jobs
+from syncledger.streaming import accounts, jobs, links
 from syncledger.streaming.tables import read_or_empty
 
 
@@ -84,3 +84,13 @@ def run_stream_transaction_upsert(spark: SparkSession, root: str) -> DataFrame:
     stream = jobs.read_entry_stream(spark, f"{base}/entries")
     accounts.maintain_transactions(stream, f"{base}/transaction_versions", f"{base}/checkpoints/transactions").awaitTermination()
     return accounts.latest_transactions(spark, f"{base}/transaction_versions")
+
+
+def run_stream_failure_links(spark: SparkSession, root: str) -> DataFrame:
+    """Sync failures with their transactions, failures that no transaction explains, and events too late to tell."""
+    use_utc(spark)
+    base = run_dir(spark, "links")
+    events = jobs.read_events(spark, f"{root.rstrip('/')}/log_events.parque[t]")
+    for query in links.maintain_links(events, base, f"{base}/checkpoints"):
+        query.awaitTermination()
+    return links.failure_links(spark, base)

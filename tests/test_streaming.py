@@ -1,14 +1,14 @@
 """Streaming ingest: restarts, redelivered events, and the streamed report against batch."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from syncledger.operators.extract import extract_errors, extract_sync_errors, extract_transactions, link_records
 from syncledger.plans.histories import balance_sync_by_day
 from syncledger.plans.reports import balance_sync_from_records, balance_sync_report
-from syncledger.streaming import accounts, jobs
+from syncledger.streaming import accounts, jobs, links
 from syncledger.streaming.events import event_entries
 
 
@@ -113,3 +113,46 @@ def test_a_batch_writes_only_what_it_changes(spark, scratch):
     assert sorted(accounts.balance_sync_report(spark, changes, by_day=True).select("day", *columns).collect()) == sorted(by_day)
     again = accounts.latest_transactions(spark, versions).where("transaction_id = 't1'").first()
     assert again["occurrences"] == 2 and again["time"] == datetime(2030, 1, 1, 0, 5)
+
+
+EVENT_COLUMNS = [part.split()[0] for part in jobs.EVENTS.split(", ")]
+
+
+def plain_links(entries, bound, lateness):
+    """Every pair, then what is left, from the event entries as one list."""
+    arrived = {r["event_id"]: (r["ingest_time"] - r["time"]).total_seconds() > lateness for r in entries.collect()}
+    records = link_records(entries, "exact", "ts", keep=("event_id",)).collect()
+    sides = {kind: [r for r in records if r["kind"] == kind] for kind in "ts"}
+    found = {
+        ("link", s["event_id"], t["event_id"], s["user_id"], s["request_id"], s["time"])
+        for s in sides["s"] for t in sides["t"]
+        if s["request_id"] and s["request_id"] == t["request_id"] and s["user_id"] == t["user_id"]
+        and abs((s["time"] - t["time"]).total_seconds()) <= bound and not arrived[s["event_id"]] and not arrived[t["event_id"]]
+    }
+    linked = {row[1] for row in found}
+    found |= {("unmatched", s["event_id"], None, s["user_id"], s["request_id"], s["time"]) for s in sides["s"] if s["event_id"] not in linked and not arrived[s["event_id"]]}
+    ids = {kind: {r["event_id"] for r in rows} for kind, rows in sides.items()}
+    return found | {("late", i if i in ids["s"] else None, i if i in ids["t"] else None, None, None, None) for i in ids["s"] | ids["t"] if arrived[i]}
+
+
+def test_failures_are_linked_as_they_arrive(spark, small_dir, scratch):
+    """In three deliveries, each followed by a restart: the same links as over all events at once."""
+    stored = spark.read.parquet(os.path.join(small_dir, "log_events.parquet"))
+    latest = stored.agg(F.max("ingest_time")).first()[0]
+    failure = "2030-01-01T00:03:00.000Z\tr-{}\tERROR\tBalances are not in sync {{ userId: 'u', subscriptionBalance: 1, paymentBalance: 2 }}"
+    # made-up failures: one that no transaction explains, delivered twice, and one that comes two days late
+    alone = ("alone", "/fn/sync", "s", latest - timedelta(hours=3), latest - timedelta(hours=3), failure.format("alone"))
+    late = ("late", "/fn/sync", "s", latest - timedelta(days=2, hours=1), latest - timedelta(hours=1), failure.format("late"))
+    source = stored.select(*EVENT_COLUMNS).union(spark.createDataFrame([alone, alone, late], jobs.EVENTS))
+    cuts = [r[0] for r in source.select("ingest_time").orderBy("ingest_time").collect()]
+    third = len(cuts) // 3
+    parts = [source.where(F.col("ingest_time") < cuts[third]), source.where(F.col("ingest_time").between(cuts[third], cuts[2 * third])), source.where(F.col("ingest_time") > cuts[2 * third])]
+    folder, incoming = os.path.join(scratch, "links"), os.path.join(scratch, "incoming")
+    for k, part in enumerate(parts):
+        part.coalesce(1).write.parquet(os.path.join(incoming, f"part{k}"))
+        for query in links.maintain_links(jobs.read_events(spark, incoming + "/*"), folder, os.path.join(scratch, "ckpt")):
+            query.awaitTermination()
+    rows = [tuple(r) for r in links.failure_links(spark, folder).collect()]
+    expected = plain_links(event_entries(source.dropDuplicates(["event_id"])), 600, 86_400)
+    assert set(rows) == expected and len(rows) == len(expected)
+    assert {row[0] for row in rows} == {"link", "unmatched", "late"}
