@@ -28,7 +28,7 @@ def test_jobs_on_logs_without_content(spark, scratch, text):
     root = folder_of(spark, scratch, [("a/1.gz", text, None)] if text else [])
     for name, columns in DECLARED.items():
         job = getattr(jobs, f"run_{name}", None)
-        if job and name != "parse_log_lines":
+        if job and name not in ("parse_log_lines", "error_incidents"):  # these read other tables
             result = job(spark, root)
             assert result.dtypes == spark.createDataFrame([], columns).dtypes, name
             result.collect()

@@ -66,6 +66,14 @@ DECLARED = {
     "users_in_overdraft": "user_id string, currency string, balance decimal(20,6), time timestamp, negative_since timestamp",
     "validate_transactions": "source_file string, entry_index int, reason string, transaction_id string, user_id string",
     "write_parsed_tables": "table_name string, day date, rows bigint",
+    "error_incidents": "log_group string, start_time timestamp, end_time timestamp, errors bigint, level double, sync_errors bigint, users bigint",
+    "failure_causes": "type string, source string, action string, currency string, hour string, transactions bigint, failed bigint, failure_rate double, lift double",
+    "failure_precursors": "sequence string, failed bigint, succeeded bigint, failure_rate double",
+    "history_pattern_matches": "rule string, user_id string, match bigint, start_time timestamp, end_time timestamp, events bigint",
+    "day_range_totals": "first_day date, last_day date, transactions bigint, users bigint, failed_users bigint, median_amount decimal(20,6)",
+    "wallet_liability_by_day": "day date, currency string, users bigint, owed decimal(30,6), overdrawn decimal(30,6), overdrawn_users bigint",
+    "ledger_reconciliation": "user_id string, currency string, transactions bigint, opening_balance decimal(20,6), movements decimal(30,6), expected_balance decimal(30,6), closing_balance decimal(20,6), drift decimal(30,6), stale_drift decimal(30,6), drift_since timestamp",
+    "stream_failure_links": "kind string, error_event_id string, transaction_event_id string, user_id string, request_id string, error_time timestamp",
 }
 
 
