@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from syncledger.operators.entries import parse_entries
 from syncledger.operators.extract import is_error
 from syncledger.operators.lines import entries_from_lines
-from syncledger.plans import approx, causes, daily, families, histories, history_rules, incidents, insights, quality, reports
+from syncledger.plans import approx, bursts, causes, daily, families, histories, history_rules, incidents, insights, quality, reports
 from syncledger.plans.logset import LogSet, spread
 from syncledger.session import materialize, run_dir, table_dir, use_utc
 from syncledger.sources.large_files import read_large_log_files
@@ -602,6 +602,11 @@ def run_failure_precursors(spark: SparkSession, root: str) -> DataFrame:
     return causes.failure_precursors(_logs(spark, root).entries)
 
 
+def run_failure_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's runs of sync failures, and how many others failed at the same time."""
+    return bursts.failure_bursts(_logs(spark, root).sync_errors("exact"))
+
+
 def run_user_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """Users scored by how unusual their failures, overdrafts and failure rate are."""
     from syncledger.plans import models

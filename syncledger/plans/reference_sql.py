@@ -678,7 +678,24 @@ ranked AS (
 )
 SELECT *, avg(CAST(sync_errors > 0 AS INTEGER)) OVER (PARTITION BY decile) AS failure_rate FROM ranked"""
 
+FAILURE_BURSTS_SQL = WITH + """,
+timed AS (
+  SELECT user_id, time, time - lag(time) OVER (PARTITION BY user_id ORDER BY time) <= INTERVAL 30 MINUTE AS goes_on
+  FROM sync_exact WHERE time IS NOT NULL
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE goes_on IS NOT TRUE) OVER (PARTITION BY user_id ORDER BY time ROWS UNBOUNDED PRECEDING) AS burst FROM timed
+),
+bursts AS (
+  SELECT user_id, min(time) AS start_time, max(time) AS end_time, count(*) AS failures FROM numbered GROUP BY user_id, burst
+)
+SELECT b.*, CAST(epoch_us(end_time) - epoch_us(start_time) AS DOUBLE) / 1000000 AS duration_seconds,
+       (SELECT count(DISTINCT t.user_id) FROM timed t WHERE t.user_id <> b.user_id
+          AND t.time BETWEEN b.start_time - INTERVAL 30 MINUTE AND b.end_time + INTERVAL 30 MINUTE) AS other_users
+FROM bursts b"""
+
 REFERENCE_SQL = {
+    "failure_bursts": FAILURE_BURSTS_SQL,
     "parse_entries": PARSE_ENTRIES_SQL,
     "read_log_folder": READ_LOG_FOLDER_SQL,
     "parse_log_lines": PARSE_LOG_LINES_SQL,
