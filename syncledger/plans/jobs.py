@@ -9,6 +9,7 @@ DataFrame. Jobs that store a table write it under the session's shared folder
 from __future__ import annotations
 
 from functools import reduce
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from syncledger.operators.entries import parse_entries
 from syncledger.operators.extract import is_error
 from syncledger.operators.lines import entries_from_lines
-from syncledger.plans import approx, bursts, causes, daily, families, histories, history_rules, incidents, insights, quality, reports
+from syncledger.plans import approx, bursts, causes, daily, families, histories, history_rules, incidents, insights, pseudonyms, quality, reports
 from syncledger.plans.logset import LogSet, spread
 from syncledger.session import materialize, run_dir, table_dir, use_utc
 from syncledger.sources.large_files import read_large_log_files
@@ -550,6 +551,21 @@ def run_export_log_folder_round_trip(spark: SparkSession, root: str, output_dir:
     )
 
 
+def run_pseudonymized_logs(spark: SparkSession, root: str, output_dir: str | None = None, secret: str | None = None) -> DataFrame:
+    """A copy of the gzipped log objects without user ids, as a table and as one gzipped file per object under ``output_dir``.
+
+    The same ``secret`` (or session setting ``spark.syncledger.pseudonyms.secret``) gives the same pseudonyms; without
+    one, a random secret is used and forgotten.
+    """
+    use_utc(spark)
+    out = (output_dir or run_dir(spark, "pseudonymized")).rstrip("/")
+    secret = secret or spark.conf.get("spark.syncledger.pseudonyms.secret", None) or token_hex(32)
+    objects = spread(log_objects_from_table(load_table(spark, root, "log_files")))
+    stored = write_and_read(pseudonyms.pseudonymized(objects, secret), f"{out}/table")
+    pseudonyms.write_log_files(stored, f"{out}/files")
+    return stored
+
+
 # A caller-supplied header grammar: the application line's second timestamp is read as the
 # secondary time instead of the category. Groups: time, secondary_time, category, req_id,
 # ver, secondary_req_id, level.

@@ -124,29 +124,31 @@ SYNC_PARITY = r"(?s)userId:\s*'([^']+)'.*?subscriptionBalance:\s*(\d+).*?payment
 SYNC_EXACT = r"(?s)userId:\s*'([^']+)'.*?subscriptionBalance:\s*(-?\d+(?:\.\d+)?).*?paymentBalance:\s*(-?\d+(?:\.\d+)?)"
 
 
-def _sync_cte(name: str, pattern: str) -> str:
+def _sync_cte(name: str, pattern: str, extra: str = "") -> str:
     p = _q(pattern)
     return f"""
 {name} AS (
   SELECT request_id, regexp_extract(message, {p}, 1) AS user_id,
          try_cast(regexp_extract(message, {p}, 2) AS DECIMAL(20,6)) AS subscription_balance,
          try_cast(regexp_extract(message, {p}, 3) AS DECIMAL(20,6)) AS payment_balance,
-         time, source_file, entry_index
+         time, source_file, entry_index{extra}
   FROM errors WHERE regexp_matches(message, {p})
 )"""
 
 
-ERRORS_CTE = """
+def _errors_cte(extra: str = "") -> str:
+    return f"""
 errors AS (
-  SELECT time, secondary_req_id AS request_id, message, source_file, entry_index
+  SELECT time, secondary_req_id AS request_id, message, source_file, entry_index{extra}
   FROM entries WHERE upper(coalesce(level, '')) = 'ERROR' OR regexp_matches(message, '(?i)\\berror\\b')
 )"""
 
+
 PARSED = ",".join([
     ENTRIES_OF_LOG_OBJECTS,
     _transactions_cte("tx_parity", False),
     _transactions_cte("tx_exact", True),
-    ERRORS_CTE,
+    _errors_cte(),
     _sync_cte("sync_parity", SYNC_PARITY),
     _sync_cte("sync_exact", SYNC_EXACT),
 ])
@@ -412,7 +414,7 @@ FROM ranked k JOIN run n USING (user_id, currency) WHERE k.back = 1 AND k.new_ba
 EVENTS_WITH = "WITH " + ",".join([
     EVENT_ENTRIES,
     _transactions_cte("tx_exact", True, ", event_id"),
-    ERRORS_CTE,
+    _errors_cte(),
     _sync_cte("sync_exact", SYNC_EXACT),
 ])
 
@@ -694,7 +696,31 @@ SELECT b.*, CAST(epoch_us(end_time) - epoch_us(start_time) AS DOUBLE) / 1000000
           AND t.time BETWEEN b.start_time - INTERVAL 30 MINUTE AND b.end_time + INTERVAL 30 MINUTE) AS other_users
 FROM bursts b"""
 
+STREAM_UNRESOLVED_FAILURES_SQL = "WITH " + ",".join([
+    EVENT_ENTRIES,
+    _transactions_cte("tx_exact", True, ", event_id"),
+    _errors_cte(", event_id"),
+    _sync_cte("sync_exact", SYNC_EXACT, ", event_id"),
+]) + """,
+signs AS (
+  SELECT user_id, time, event_id, 1 AS failed FROM sync_exact
+  UNION ALL
+  SELECT user_id, time, event_id, 0 FROM tx_exact t
+  WHERE payment_balance = new_balance AND NOT EXISTS (FROM sync_exact s WHERE s.user_id = t.user_id AND s.request_id = t.request_id)
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE failed = 0) OVER (PARTITION BY user_id ORDER BY time, event_id, failed ROWS UNBOUNDED PRECEDING) - (1 - failed) AS outage
+  FROM signs
+),
+outages AS (
+  SELECT user_id, min(time) FILTER (WHERE failed = 1) AS start_time, max(time) FILTER (WHERE failed = 0) AS end_time, sum(failed)::BIGINT AS failures
+  FROM numbered GROUP BY user_id, outage HAVING sum(failed) > 0
+)
+SELECT user_id, start_time, start_time + INTERVAL 1 HOUR AS alert_time, end_time, failures FROM outages
+WHERE coalesce(end_time, (SELECT max(time) FROM entries)) >= start_time + INTERVAL 1 HOUR"""
+
 REFERENCE_SQL = {
+    "stream_unresolved_failures": STREAM_UNRESOLVED_FAILURES_SQL,
     "failure_bursts": FAILURE_BURSTS_SQL,
     "parse_entries": PARSE_ENTRIES_SQL,
     "read_log_folder": READ_LOG_FOLDER_SQL,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from syncledger.schemas import ERRORS_OVER_TIME
 from syncledger.session import run_dir, use_utc
-from syncledger.streaming import accounts, jobs, links
+from syncledger.streaming import accounts, jobs, links, outages
 from syncledger.streaming.tables import read_or_empty
 
 
@@ -94,3 +94,13 @@ def run_stream_failure_links(spark: SparkSession, root: str) -> DataFrame:
     for query in links.maintain_links(events, base, f"{base}/checkpoints"):
         query.awaitTermination()
     return links.failure_links(spark, base)
+
+
+def run_stream_unresolved_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Users whose balances stayed out of sync for an hour or more; each alert is logged once."""
+    base = ingest_folder(spark, root)
+    stream = jobs.read_entry_stream(spark, f"{base}/entries")
+    for query in outages.maintain_outages(stream, f"{base}/outages", f"{base}/checkpoints/outages"):
+        query.awaitTermination()
+    outages.publish_alerts(spark, f"{base}/outages")
+    return outages.unresolved_failures(spark, f"{base}/outages")

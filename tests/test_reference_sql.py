@@ -11,6 +11,7 @@ from syncledger.plans.reference_sql import REFERENCE_SQL
 from syncledger.streaming import runs
 
 QUERIES = {
+    "stream_unresolved_failures": runs.run_stream_unresolved_failures,
     "failure_bursts": jobs.run_failure_bursts,
     "parse_entries": jobs.run_parse_entries,
     "read_log_folder": jobs.run_read_log_folder,

@@ -7,6 +7,8 @@ from syncledger.plans import jobs
 from syncledger.streaming import runs
 
 DECLARED = {
+    "stream_unresolved_failures": "user_id string, start_time timestamp, alert_time timestamp, end_time timestamp, failures bigint",
+    "pseudonymized_logs": "source_file string, text string",
     "failure_bursts": "user_id string, start_time timestamp, end_time timestamp, failures bigint, duration_seconds double, other_users bigint",
     "affected_user_histories": "user_id string, seq bigint, kind string, source_file string, entry_index int, time timestamp, request_id string, transaction_id string, currency string, amount decimal(20,6), balance decimal(20,6), payment_balance decimal(20,6), failed boolean, overdraft boolean, failures_so_far bigint, overdraft_since timestamp",
     "overdraft_episodes": "user_id string, currency string, episode bigint, start_time timestamp, end_time timestamp, transactions bigint, lowest_balance decimal(20,6), failures_before bigint, last_failure_time timestamp",
