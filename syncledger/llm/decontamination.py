@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncledger.llm.frames import batch_of, in_batches
+from syncledger.llm.frames import batch_of, identified_texts, in_batches
 from syncledger.llm.words import plain_words
 from syncledger.session import materialize
 
@@ -194,6 +195,15 @@ def covered(spans: Column) -> Column:
     )
 
 
+def search_block(texts: DataFrame, phrases: Phrases, near_words: int) -> DataFrame:
+    """``texts`` with ``n_words``, and the ``spans``, ``items`` and ``near`` items that these phrases have there."""
+    carried = [c for c in texts.columns if c != "text"]
+    index = materialize(in_batches(texts).select(*carried, postings(phrases.vocabulary)("text").alias("indexed")))
+    ranked = phrases.rarest_first(term_frequencies(index, "indexed", len(phrases.vocabulary)))
+    found = in_batches(index).select(*carried, F.col("indexed.n_words").alias("n_words"), lookup(ranked, near_words)("indexed").alias("found"))
+    return found.select(*carried, "n_words", "found.*")
+
+
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -214,32 +224,32 @@ def find_contamination(
     A NULL or empty text has no words, an item without words is never found, one without an
     id is found but not named. Repeated rows get a row each.
 
-    The benchmark is searched in blocks of at most ``BLOCK_BYTES`` of text, each small
-    enough for every task; only its texts pass through the driver, never documents.
+    A benchmark of more than ``BLOCK_BYTES`` of text is searched in blocks of about that size, one
+    after another: the matches of a block are stored before the next one is loaded.
     """
-    items = benchmark.select(F.col(item_column).cast("string").alias("name"), F.col(item_text_column).alias("words")).where("words IS NOT NULL")
+    items = benchmark.select(F.col(item_column).cast("string").alias("name"), F.col(item_text_column).alias("words")).where("words IS NOT NULL").distinct()
     size = items.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     n_blocks = size // BLOCK_BYTES + 1
-    block_of = F.pmod(F.xxhash64("name", "words"), F.lit(n_blocks))
-    blocks = [
-        Phrases.of([tuple(row) for row in items.where(block_of == k).collect()], window) for k in range(n_blocks)
-    ]
-    index = materialize(in_batches(documents).select(
-        F.col(id_column).alias("doc_id"),
-        *[postings(block.vocabulary)(F.col(text_column)).alias(f"block{k}") for k, block in enumerate(blocks)],
-    ))
-    found = [
-        lookup(block.rarest_first(term_frequencies(index, f"block{k}", len(block.vocabulary))), near_words)(f"block{k}")
-        for k, block in enumerate(blocks)
-    ]
-    joined = in_batches(index).select("doc_id", F.col("block0.n_words").alias("n_words"), F.array(*found).alias("found"))
-    return joined.select(
-        "doc_id",
-        "n_words",
-        F.flatten("found.spans").alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten("found.items"))).alias("items"),
-        F.array_sort(F.array_except(F.flatten("found.near"), F.flatten("found.items"))).alias("near_items"),
-    ).select("doc_id", "n_words", "spans", covered(F.col("spans")).alias("n_hit"), "items", "near_items")
+    texts = identified_texts(documents, id_column, text_column)
+
+    def search(rows: DataFrame, number: int) -> DataFrame:
+        block = items.where(F.pmod(F.xxhash64("name", "words"), F.lit(n_blocks)) == number)
+        return search_block(rows, Phrases.of([tuple(row) for row in block.collect()], window), near_words)
+
+    if n_blocks == 1:
+        found = search(texts, 0)
+    else:
+        rows = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
+        # every document has a row in the first block's matches, and in others only if something was found
+        stored = [materialize(search(rows, k).where(F.lit(k == 0) | (F.size("items") + F.size("near") + F.size("spans") > 0))) for k in range(n_blocks)]
+        found = reduce(DataFrame.unionByName, stored).groupBy("row").agg(
+            F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
+            *[F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items", "near")],
+        )
+    return found.select(
+        "doc_id", "n_words", "spans", covered(F.col("spans")).alias("n_hit"),
+        F.array_sort(F.array_distinct("items")).alias("items"), F.array_sort(F.array_except("near", "items")).alias("near_items"),
+    )
 
 
 def is_contaminated(share: int = 20) -> Column:
