@@ -2,6 +2,7 @@
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 
 from syncledger.llm import decontamination, exact_dedup, language_id, licenses, secrets, sharding, simhash, substring_dedup, toxicity
 from tests.llm.conftest import prose
@@ -29,6 +30,18 @@ def test_only_clean_documents_arrive(spark, root):
     assert set(range(20)) - set(ids) == {3} and not gone & set(ids) and 100 in ids
 
 
+def test_stages_decide_by_row(spark, root):
+    """Copies without an id go, and of two texts under one id only the copy goes."""
+    a, b, c, item = prose(1, 90), prose(2, 90), prose(3, 90), prose(50, 30)
+    docs = spark.createDataFrame([(1, a), (1, b), (2, a), (None, b), (None, c), (None, c), (3, item), (3, c + " " + a), (4, "?"), (4, a + " " + b)], "doc_id long, text string")
+    texts = lambda df: sorted((r["doc_id"] or 0, r["text"]) for r in df.collect())
+    named, exact, near, clean = (stage for _, stage in corpus_pipeline.STAGES[:4])
+    assert texts(docs) == sorted([*texts(named(spark, docs.withColumn("lang", F.lit("en")), root)), (4, "?")])
+    assert texts(exact(spark, docs, root)) == sorted([(1, b), (2, a), (0, c), (3, item), (3, c + " " + a), (4, "?"), (4, a + " " + b)])
+    assert texts(near(spark, docs, root)) == sorted([(1, a), (1, b), (0, c), (3, item), (3, c + " " + a), (4, "?"), (4, a + " " + b)])
+    assert texts(clean(spark, docs, root)) == [row for row in texts(docs) if row != (3, item)]
+
+
 def test_stages_keep_the_columns(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
