@@ -6,6 +6,10 @@ every phrase that was not proposed although all its parts were. If a border phra
 be frequent, phrases that contain it were not counted, and a further pass counts those, until
 no such phrase is left. The proposals are held as one bit each of a table of hashes, whose
 size is bounded: a bit set by chance makes a pass count a phrase too many, never one too few.
+
+Most counted phrases are rare, so a pass has about as many counts as words. Tasks send them as
+arrays, one for each slot of hashes, and each slot's arrays are summed where they meet; only
+frequent phrases become rows.
 """
 
 from __future__ import annotations
@@ -13,9 +17,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +36,8 @@ FOLDED = bytes(range(65, 91)) + BREAKS + b"\t"
 TRANSLATED = bytes.maketrans(FOLDED, FOLDED[:26].lower() + b"." * len(BREAKS) + b" ")
 WORDS_PER_PART = 2_000_000
 NAMES_HELD = 500_000
-ROWS_SENT = 65_536
+ROWS_SENT = 256
+SLOT_BITS = 11
 SAMPLE = 16
 PARTS = 64
 LEAST_BITS, MOST_BITS = 20, 29
@@ -40,6 +47,10 @@ COUNTS = pa.schema([
     ("proposed", pa.bool_()), ("n", pa.int64()),
 ])
 COUNT_COLUMNS = "a long, b long, c long, lang string, word string, proposed boolean, n long"
+PACKED = pa.schema([
+    ("slot", pa.int32()), ("size", pa.int32()), ("lang", pa.string()), ("words", pa.binary()), ("numbers", pa.binary()),
+])
+PACKED_COLUMNS = "slot int, size int, lang string, words binary, numbers binary"
 
 
 def pair_key(a, b):
@@ -100,25 +111,51 @@ def words_of(text: str, names: Names) -> Iterator[np.ndarray]:
         yield np.zeros(1, np.uint64)
 
 
-def tallied(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct rows of ``columns``, told apart by ``keys``, and how often each occurs."""
-    order = np.argsort(keys)
-    columns = tuple(column[order] for column in columns)
-    new = np.zeros(len(keys), bool)
-    new[:1] = True
-    for column in columns:
-        new[1:] |= column[1:] != column[:-1]
-    starts = np.flatnonzero(new)
-    return *(column[starts] for column in columns), np.diff(np.append(starts, len(keys)))
+def key_of(phrases: Sequence[np.ndarray]) -> np.ndarray:
+    """A hash of each phrase, from the arrays of its words' hashes."""
+    return reduce(pair_key, phrases)
 
 
-def split_last(columns: tuple) -> tuple[tuple, np.ndarray]:
-    """All columns but the last, and the last."""
-    return columns[:-1], columns[-1]
+def tallied(phrases: Sequence[np.ndarray], counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct phrase first stands, in order of their hashes, and the sum of its ``counts`` (1 for each place)."""
+    keys = key_of(phrases)
+    order = np.argsort(keys)
 
+    def starts(*columns: np.ndarray) -> np.ndarray:
+        new = np.zeros(len(order), bool)
+        new[:1] = True
+        for column in columns:
+            ordered = column[order]
+            new[1:] |= ordered[1:] != ordered[:-1]
+        return np.flatnonzero(new)
+
+    at = starts(*phrases)
+    if len(phrases) > 1 and len(at) != len(starts(keys)):  # two phrases share a hash
+        order = np.lexsort((*phrases, keys))
+        at = starts(*phrases)
+    if counts is None:
+        return order[at], np.diff(np.append(at, len(order)))
+    return order[at], np.add.reduceat(counts[order], at) if len(at) else counts
+
+
+def packed(phrases: Sequence[np.ndarray], counts: np.ndarray, lang: str | None = None, written: Sequence[bytes] = ()) -> Iterator[pa.RecordBatch]:
+    """Phrases in order of their hashes, and their counts, as one row of ``PACKED`` for each slot; words also as they are written."""
+    numbers = np.stack([*phrases, counts.astype(np.uint64)])
+    limits = np.arange(1, 1 << SLOT_BITS, dtype=np.uint64) << np.uint64(64 - SLOT_BITS)
+    ends = [0, *np.searchsorted(key_of(phrases), limits).tolist(), len(counts)]
+    filled = [(slot, start, end) for slot, (start, end) in enumerate(pairwise(ends)) if end > start]
+    for k in range(0, len(filled), ROWS_SENT):
+        rows = filled[k : k + ROWS_SENT]
+        yield batch_of(
+            PACKED, [slot for slot, _, _ in rows], [len(phrases)] * len(rows), [lang] * len(rows),
+            [b"\n".join(written[start:end]) for _, start, end in rows], [numbers[:, start:end].tobytes() for _, start, end in rows],
+        )
 
-def count_phrases(texts: DataFrame, now: Proposals | None, before: Sequence[Proposals] = (), longest: int = 3) -> DataFrame:
-    """Exact counts of all phrases whose parts are all in ``now``, but not all in one of ``before``.
+
+def count_phrases(
+    texts: DataFrame, now: Proposals | None, before: Sequence[Proposals] = (), longest: int = 3, min_count: int = 1
+) -> DataFrame:
+    """Exact counts, from ``min_count`` on, of all phrases whose parts are all in ``now``, but not all in one of ``before``.
 
     Without ``now`` every phrase of up to ``longest`` words counts; without ``before`` so does every
     word. A phrase has its words' hashes in ``a, b, c``, 0 for none; a word also its ``lang`` and
@@ -135,35 +172,28 @@ def count_phrases(texts: DataFrame, now: Proposals | None, before: Sequence[Prop
             wanted &= ~both(earlier.has(parts))
         return np.flatnonzero(wanted)
 
-    def rows(columns: tuple[np.ndarray, ...], counts: np.ndarray, proposed: np.ndarray | None = None) -> pa.RecordBatch:
-        hashes = [column.view(np.int64) for column in columns] + [np.zeros(len(counts), np.int64)] * (3 - len(columns))
-        unnamed = pa.nulls(len(counts), pa.string())
-        return batch_of(COUNTS, *hashes, unnamed, unnamed, np.zeros(len(counts), bool) if proposed is None else proposed, counts)
-
     def word_rows(words: np.ndarray, names: dict[str, Names]) -> Iterator[pa.RecordBatch]:
-        found, counts = np.unique(words[words != 0], return_counts=True)
+        found, counts = np.unique(words, return_counts=True)
         for lang, held in names.items():
-            keys = np.fromiter(held.values(), np.uint64, len(held))
-            at = np.minimum(np.searchsorted(found, keys), max(0, len(found) - 1))
-            here = np.flatnonzero(found[at] == keys) if len(found) else at[:0]
-            n, none = counts[at[here]], np.zeros(len(here), np.int64)
-            written = list(held)
-            written = [written[k].decode() for k in here.tolist()]
-            proposed = now.has(keys[here]) if now else none.astype(bool)
-            yield batch_of(COUNTS, keys[here].view(np.int64), none, none, [lang] * len(here), written, proposed, n)
-            yield batch_of(COUNTS, [0], [0], [0], [lang], [None], [True], [int(n.sum())])
+            written, keys = list(held), np.fromiter(held.values(), np.uint64, len(held))
+            order = np.argsort(keys)
+            order = order[keys[order] != 0]
+            n = counts[np.searchsorted(found, keys[order])]
+            yield from packed([keys[order]], n, lang, [written[k] for k in order.tolist()])
+            yield from packed([np.array([held[b""]], np.uint64)], n.sum(keepdims=True), lang, [b""])  # all words of the language
+
+    def places(words: np.ndarray, at: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+        phrases = [words[at + k] for k in range(size)]
+        first, counts = tallied(phrases)
+        yield from packed([column[first] for column in phrases], counts)
 
     def count(words: np.ndarray, names: dict[str, Names]) -> Iterator[pa.RecordBatch]:
         if not before:
             yield from word_rows(words, names)
         real = both(words != 0)
-        at = new(words, real)
-        a, b, counts = tallied(pair_key(words[at], words[at + 1]), words[at], words[at + 1])
-        yield rows((a, b), counts, now.has(pair_key(a, b)) if now else None)
+        yield from places(words, new(words, real), 2)
         if longest > 2:
-            pairs = pair_key(words[:-1], words[1:])
-            at = new(pairs, both(real))
-            yield rows(*split_last(tallied(pair_key(pairs[at], words[at + 2]), words[at], words[at + 1], words[at + 2])))
+            yield from places(words, new(pair_key(words[:-1], words[1:]), both(real)), 3)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, parts, held = {}, [], 0
@@ -179,22 +209,38 @@ def count_phrases(texts: DataFrame, now: Proposals | None, before: Sequence[Prop
         if parts:
             yield from count(np.concatenate(parts), names)
 
-    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in read(batches):
-            for start in range(0, len(batch), ROWS_SENT):
-                yield batch.slice(start, ROWS_SENT)
-
-    counted = in_batches(texts.select("lang", "text")).mapInArrow(in_slices, COUNT_COLUMNS)
-    return counted.groupBy("a", "b", "c", "lang", "word", "proposed").agg(F.sum("n").alias("n"))
+    def summed(slot: pa.Table) -> pa.Table:
+        """The frequent phrases of a slot."""
+        found = []
+        for size in (1, 2, 3):
+            rows = slot.filter(pc.equal(slot["size"], size))
+            if not len(rows):
+                continue
+            numbers = [np.frombuffer(row, np.uint64).reshape(size + 1, -1) for row in rows["numbers"].to_pylist()]
+            *phrases, counts = np.concatenate(numbers, axis=1)
+            first, n = tallied(phrases, counts)
+            lang = word = pa.nulls(len(first), pa.string())
+            if size == 1:
+                lang = rows["lang"].take(np.repeat(np.arange(len(rows)), [row.shape[1] for row in numbers])[first]).combine_chunks()
+                written = b"\n".join(rows["words"].to_pylist()).split(b"\n")
+                word = pa.array([written[k].decode() for k in first.tolist()], pa.string())
+            phrases = [column[first] for column in phrases]
+            total = pc.equal(word, "").fill_null(False).to_numpy(zero_copy_only=False)
+            proposed = total | now.has(key_of(phrases)) if now and size < 3 else total
+            hashes = [np.where(total, 0, column.view(np.int64)) for column in phrases] + [np.zeros(len(first), np.int64)] * (3 - size)
+            batch = batch_of(COUNTS, *hashes, lang, word, proposed, n.astype(np.int64))
+            found.append(batch.filter(pa.array((n >= min_count) | total)))
+        return pa.Table.from_batches(found, COUNTS)
+
+    return in_batches(texts.select("lang", "text")).mapInArrow(read, PACKED_COLUMNS).groupBy("slot").applyInArrow(summed, COUNT_COLUMNS)
 
 
 def frequent_phrases(texts: DataFrame, sampled: Column, min_count: int) -> DataFrame:
     """The counts, as ``count_phrases`` returns them, of every phrase that occurs ``min_count`` times, and of all words of each language."""
-    sample = count_phrases(texts.where(sampled), None, longest=2)
-    now, before, passes = Proposals.of(materialize(sample.where((F.col("a") != 0) & (F.col("n") >= min(2, min_count))))), [], []
+    sample = count_phrases(texts.where(sampled), None, longest=2, min_count=min(2, min_count))
+    now, before, passes = Proposals.of(materialize(sample.where("a <> 0"))), [], []
     while True:
-        counts = count_phrases(texts, now, before)
-        passes.append(materialize(counts.where((F.col("n") >= min_count) | (F.col("a") == 0))))
+        passes.append(materialize(count_phrases(texts, now, before, min_count=min_count)))
         if passes[-1].where(~F.col("proposed") & (F.col("c") == 0)).isEmpty():
             return reduce(DataFrame.unionByName, passes)
         before.append(now)

@@ -6,6 +6,7 @@ from collections import Counter
 from fractions import Fraction
 from math import floor
 
+import numpy as np
 import pytest
 
 from syncledger.llm import phrases
@@ -57,3 +58,21 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, sample, part):
 
 def test_no_documents_have_no_phrases(spark):
     assert mine_phrases(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_counts_are_sent_by_slot():
+    """A task sends a row for each slot, however many phrases it counted."""
+    words = np.random.default_rng(1).integers(1, 2**63, (2, 50_000), np.uint64)
+    twice = [np.tile(column, 2) for column in words]
+    first, counts = phrases.tallied(twice)
+    sent = [row for batch in phrases.packed([column[first] for column in twice], counts) for row in batch.to_pylist()]
+    assert len(sent) == len({row["slot"] for row in sent}) <= 1 << phrases.SLOT_BITS
+    found = np.concatenate([np.frombuffer(row["numbers"], np.uint64).reshape(3, -1) for row in sent], axis=1)
+    assert set(zip(*found.tolist())) == {(a, b, 2) for a, b in zip(*words.tolist())}
+
+
+def test_phrases_that_share_a_hash_are_told_apart():
+    a, b = np.array([5, 6, 5, 6], np.uint64), np.array([9, 1, 9, 1], np.uint64)
+    a[1::2] = phrases.pair_key(phrases.pair_key(a[:1], b[:1]), b[1:2])  # made up so that both pairs have one hash
+    first, counts = phrases.tallied([a, b], np.array([1, 2, 3, 4], np.uint64))
+    assert {(int(b[k]), int(n)) for k, n in zip(first, counts)} == {(9, 4), (1, 6)}
