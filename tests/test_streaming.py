@@ -115,6 +115,17 @@ def test_a_batch_writes_only_what_it_changes(spark, scratch):
     assert again["occurrences"] == 2 and again["time"] == datetime(2030, 1, 1, 0, 5)
 
 
+def test_balances_are_linked_by_joins(spark, scratch):
+    """Spark's own joins hold the state; a Python call for each request and user would take most of the time."""
+    entry_rows(spark, EVENTS).write.partitionBy("day").parquet(f"{scratch}/entries")
+    stream = jobs.read_entry_stream(spark, f"{scratch}/entries")
+    query = accounts.maintain_balance_sync(stream, f"{scratch}/changes", f"{scratch}/ckpt")
+    query.awaitTermination()
+    operators = {operator["operatorName"] for progress in query.recentProgress for operator in progress["stateOperators"]}
+    assert operators == {"dedupe", "symmetricHashJoin"}
+    assert accounts.balance_sync_report(spark, f"{scratch}/changes").count() == 1
+
+
 EVENT_COLUMNS = [part.split()[0] for part in jobs.EVENTS.split(", ")]
 
 
