@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,9 +38,16 @@ def test_jobs_on_logs_without_content(spark, scratch, text):
 
 def test_event_tables_of_several_files(spark, small_dir, scratch):
     events = spark.read.parquet(f"{small_dir}/log_events.parquet")
-    events.repartition(4).write.parquet(f"{scratch}/log_events.parquet")
+    # a quiet last event, made up for the test: what is out of sync in the end has been so for hours
+    later = {c: F.col(c) + F.expr("INTERVAL 3 HOURS") for c in ("event_time", "ingest_time")}
+    last = events.orderBy(F.desc("event_time")).limit(1).withColumns({"event_id": F.lit("last"), "message": F.lit("nothing to report"), **later})
+    events = events.union(last)
+    events.coalesce(1).write.parquet(f"{scratch}/written")
+    events.repartition(4).write.parquet(f"{scratch}/many/log_events.parquet")
+    os.makedirs(f"{scratch}/one")
+    shutil.copy(next(f"{scratch}/written/{n}" for n in os.listdir(f"{scratch}/written") if n.endswith(".parquet")), f"{scratch}/one/log_events.parquet")
     for name in [n for n in dir(runs) if n.startswith(("run_ingest", "run_stream"))]:
-        one, many = (sorted(map(repr, getattr(runs, name)(spark, root).collect())) for root in (small_dir, scratch))
+        one, many = (sorted(map(repr, getattr(runs, name)(spark, f"{scratch}/{form}").collect())) for form in ("one", "many"))
         assert one == many and one, name
 
 
